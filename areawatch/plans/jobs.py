@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areawatch.operators import cleaning, filters, panel as panel_ops, risk, summaries
+from areawatch.operators import cleaning, features, filters, logistic, panel as panel_ops, risk, summaries
+from areawatch.plans import risk_models
 from areawatch.session import run_folder
 from areawatch.sources import documents, stages
 from areawatch.sources import tables as T
@@ -270,3 +271,112 @@ def count_based_risk(spark, tables_dir):
 
 def reduction_scenario(spark, tables_dir, pct: float = 0):
     return risk.reduction_scenario(panel(spark, tables_dir), pct)
+
+
+# ---------------------------------------------------------------- models
+
+def stored_panel(spark, tables_dir, label: str = "panel") -> DataFrame:
+    """The panel computed once and stored, so model steps read it instead of the raw feed."""
+    out = run_folder(spark, label)
+    return stages.write_and_read(panel(spark, tables_dir), f"{out}/panel")
+
+
+def high_risk_label(spark, tables_dir):
+    return features.high_risk_label(stored_panel(spark, tables_dir))
+
+
+def lag_features(spark, tables_dir):
+    return features.lag_features(stored_panel(spark, tables_dir))
+
+
+def feature_table(spark, tables_dir):
+    return features.feature_table(stored_panel(spark, tables_dir))
+
+
+def split_random(spark, tables_dir):
+    rows = features.split_random(features.feature_table(stored_panel(spark, tables_dir)))
+    return rows.select("community_area", "month_start", "split")
+
+
+def split_stratified(spark, tables_dir):
+    rows = features.split_stratified(features.feature_table(stored_panel(spark, tables_dir)))
+    return rows.select("community_area", "month_start", "high_risk", "split")
+
+
+def standardize_features(spark, tables_dir):
+    p = stored_panel(spark, tables_dir)
+    split = risk_models.split_features(p)
+    return features.standardize_features(split.where(F.col("split") == "train"), features.feature_names(p))
+
+
+def logistic_weights(spark, tables_dir):
+    fit = risk_models.fit_logistic(stored_panel(spark, tables_dir))
+    return logistic.weights_table(spark, fit.features, fit.weights)
+
+
+def logistic_predict(spark, tables_dir):
+    fit = risk_models.fit_logistic(stored_panel(spark, tables_dir))
+    return risk_models.logistic_predictions(fit)
+
+
+def classification_metrics(spark, tables_dir):
+    fit = risk_models.fit_logistic(stored_panel(spark, tables_dir))
+    return logistic.classification_metrics(risk_models.logistic_predictions(fit))
+
+
+def logistic_lbfgs_risk(spark, tables_dir):
+    fit = risk_models.fit_logistic(stored_panel(spark, tables_dir), solver="lbfgs")
+    return logistic.weights_table(spark, fit.features, fit.weights)
+
+
+METRICS_SCHEMA = "accuracy double, precision double, recall double, f1 double"
+
+
+def train_logistic_risk(spark, tables_dir):
+    """Fit, store the test metrics as JSON and the ranking as a table; return the stored ranking."""
+    out = run_folder(spark, "train_logistic_risk")
+    p = stored_panel(spark, tables_dir)
+    fit = risk_models.fit_logistic(p)
+    metrics = logistic.classification_metrics(risk_models.logistic_predictions(fit))
+    stages.write_json_record(metrics.select("accuracy", "precision", "recall", "f1"), f"{out}/metrics")
+    return stages.write_and_read(risk_models.logistic_ranking(p, fit), f"{out}/ranking")
+
+
+def logistic_risk_ranking_history(spark, tables_dir):
+    p = stored_panel(spark, tables_dir)
+    fit = risk_models.fit_logistic(p)
+    return risk_models.logistic_ranking(p, fit, lags="history")
+
+
+def top_risk_areas(spark, tables_dir, ranking: str = "logistic"):
+    if ranking == "count":
+        r = risk.count_based_risk(panel(spark, tables_dir))
+    else:
+        p = stored_panel(spark, tables_dir)
+        r = risk_models.logistic_ranking(p, risk_models.fit_logistic(p))
+    return risk.top_risk_areas(r)
+
+
+def forest_accuracy(spark, tables_dir):
+    return risk_models.forest_accuracy(risk_models.fit_forest(stored_panel(spark, tables_dir)))
+
+
+def forest_risk_scores(spark, tables_dir):
+    p = stored_panel(spark, tables_dir)
+    return risk_models.forest_risk_scores(p, risk_models.fit_forest(p))
+
+
+def train_forest_risk(spark, tables_dir):
+    """Fit the forest, report its accuracy, and rewrite the stored panel with rf_risk_score.
+
+    The scored panel is first written beside the panel and then copied over
+    it, so no table is overwritten while it is being read.
+    """
+    out = run_folder(spark, "train_forest_risk")
+    panel_path = f"{out}/panel"
+    p = stages.write_and_read(panel(spark, tables_dir), panel_path)
+    fit = risk_models.fit_forest(p)
+    stages.write_json_record(risk_models.forest_accuracy(fit), f"{out}/forest_metrics")
+    scored = risk.attach_forest_scores(p, risk_models.forest_risk_scores(p, fit))
+    staged = stages.write_and_read(scored, f"{out}/panel_scored")
+    return stages.write_and_read(staged, panel_path)
