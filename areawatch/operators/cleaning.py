@@ -138,9 +138,11 @@ def clean_incidents(records: DataFrame, dedup: bool = True, short_booleans: bool
     its latest event time, ties going to the later ``fetched_at``. The flag is
     derived after deduplication, so the latest version of a record decides it.
     """
-    parsed = with_event_time(records.select(*FEED_COLUMNS, "fetched_at"))
+    has_fetch = "fetched_at" in records.columns
+    parsed = with_event_time(records.select(*FEED_COLUMNS, *(["fetched_at"] if has_fetch else [])))
     if dedup:
-        parsed = latest_version(parsed, [F.col("date").desc(), F.col("fetched_at").desc()])
+        order = [F.col("date").desc()] + ([F.col("fetched_at").desc()] if has_fetch else [])
+        parsed = latest_version(parsed, order)
     typed = parsed.select(*typed_columns(short_booleans))
     return typed.select("*", *derived_columns())
 
@@ -166,10 +168,13 @@ def window_bounds(start, end, as_of=None) -> tuple[Column, Column]:
     return _ntz(start), _ntz(end)
 
 
-def extract_incident_window(records: DataFrame, start=None, end=None, as_of=None) -> DataFrame:
+def extract_incident_window(records: DataFrame, start=None, end=None, as_of=None,
+                            keep_fetch_time: bool = False) -> DataFrame:
     """Raw records whose event time lies in the window, flags normalized.
 
-    Text columns are copied unchanged; ``fetched_at`` is not carried.
+    Text columns are copied unchanged. ``fetched_at`` is carried only with
+    ``keep_fetch_time``, which a stored raw stage needs so that a later
+    deduplication can still break ties between versions with the same date.
     """
     lo, hi = window_bounds(start, end, as_of)
     t = parse_time("date")
@@ -177,6 +182,8 @@ def extract_incident_window(records: DataFrame, start=None, end=None, as_of=None
         F.col(c) if c not in ("arrest", "domestic") else normalize_boolean(c).alias(c)
         for c in FEED_COLUMNS
     ]
+    if keep_fetch_time:
+        cols.append(F.col("fetched_at"))
     return records.where(t.isNotNull() & t.between(lo, hi)).select(*cols)
 
 

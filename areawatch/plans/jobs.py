@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areawatch.operators import cleaning, features, filters, logistic, panel as panel_ops, risk, summaries
-from areawatch.plans import risk_models
+from areawatch.operators import (cleaning, dashboard, features, filters, logistic, panel as panel_ops, risk,
+                                 sketches, spatial, summaries)
+from areawatch.plans import refresh, report, risk_models
 from areawatch.session import run_folder
 from areawatch.sources import documents, stages
 from areawatch.sources import tables as T
@@ -380,3 +381,129 @@ def train_forest_risk(spark, tables_dir):
     scored = risk.attach_forest_scores(p, risk_models.forest_risk_scores(p, fit))
     staged = stages.write_and_read(scored, f"{out}/panel_scored")
     return stages.write_and_read(staged, panel_path)
+
+
+# ---------------------------------------------------------------- maps and dashboard views
+
+def area_totals_with_boundaries(spark, tables_dir):
+    """Area totals matched to boundary geometries."""
+    return spatial.area_totals_with_boundaries(summaries.area_totals(panel(spark, tables_dir)),
+                                               T.boundary_documents(spark, tables_dir))
+
+
+def _dashboard_inputs(spark, tables_dir):
+    """Stored panel and stored flagged incidents, shared by every request of a view."""
+    out = run_folder(spark, "dashboard")
+    c = stages.write_and_read(clean(spark, tables_dir), f"{out}/clean", partition_by="month_start")
+    f = cleaning.filter_gun_related(c)
+    p = stages.write_and_read(panel_ops.area_month_panel(c, indicators(spark, tables_dir)), f"{out}/panel")
+    return T.view_requests(spark, tables_dir), p, f
+
+
+def dashboard_view_kpis(spark, tables_dir):
+    """KPI cards for every dashboard request."""
+    return dashboard.view_kpis(*_dashboard_inputs(spark, tables_dir))
+
+
+def dashboard_view_trend(spark, tables_dir):
+    """Monthly flagged counts for every dashboard request."""
+    return dashboard.view_trend(*_dashboard_inputs(spark, tables_dir))
+
+
+def dashboard_view_hotspots(spark, tables_dir):
+    """Grid-cell point counts for every dashboard request."""
+    return dashboard.view_hotspots(*_dashboard_inputs(spark, tables_dir))
+
+
+def dashboard_view_scenario(spark, tables_dir):
+    """What-if table for every dashboard request."""
+    return dashboard.view_scenario(*_dashboard_inputs(spark, tables_dir))
+
+
+def dashboard_view_area_map(spark, tables_dir):
+    """Choropleth totals for every dashboard request, limited to areas with a feature."""
+    requests, p, f = _dashboard_inputs(spark, tables_dir)
+    matched = spatial.feature_areas(T.boundary_documents(spark, tables_dir))
+    return dashboard.view_area_map(requests, p, f, matched)
+
+
+def dashboard_filter_options(spark, tables_dir):
+    """Type choices, area choices and default window of the dashboard."""
+    c = clean(spark, tables_dir)
+    return dashboard.filter_options(panel_ops.area_month_panel(c, indicators(spark, tables_dir)),
+                                    cleaning.filter_gun_related(c))
+
+
+# ---------------------------------------------------------------- sketches, charts and report
+
+def approx_distinct_ids_by_area_month(spark, tables_dir):
+    """Estimated distinct incident ids per area and month."""
+    return sketches.approx_distinct_ids_by_area_month(clean(spark, tables_dir))
+
+
+def approx_top_hotspot_cells(spark, tables_dir):
+    """Estimated twenty densest hotspot cells."""
+    return sketches.approx_top_hotspot_cells(flagged(spark, tables_dir))
+
+
+def exploration_tables(spark, tables_dir):
+    """Exploration chart data, each chart stored on its own; returns all charts."""
+    out = run_folder(spark, "exploration_tables")
+    c = stages.write_and_read(clean(spark, tables_dir), f"{out}/clean", partition_by="month_start")
+    p = stages.write_and_read(panel_ops.area_month_panel(c, indicators(spark, tables_dir)), f"{out}/panel")
+    charts = summaries.exploration_charts(cleaning.filter_gun_related(c), p)
+    stored = [stages.write_and_read(df, f"{out}/charts/{name}") for name, df in charts.items()]
+    result = stored[0]
+    for df in stored[1:]:
+        result = result.unionByName(df)
+    return result
+
+
+def final_report_figures(spark, tables_dir):
+    """Report figures, with the report document written beside them."""
+    out = run_folder(spark, "final_report_figures")
+    c = stages.write_and_read(clean(spark, tables_dir), f"{out}/clean", partition_by="month_start")
+    p = stages.write_and_read(panel_ops.area_month_panel(c, indicators(spark, tables_dir)), f"{out}/panel")
+    fit = risk_models.fit_logistic(p)
+    ranking = stages.write_and_read(risk_models.logistic_ranking(p, fit), f"{out}/ranking")
+    metrics = logistic.classification_metrics(risk_models.logistic_predictions(fit))
+    figures = report.report_figures(spark, cleaning.filter_gun_related(c), ranking, metrics,
+                                    risk_models.forest_accuracy(risk_models.fit_forest(p)))
+    report.write_report(figures, f"{out}/report")
+    return spark.read.parquet(f"{out}/report/figures")
+
+
+def full_refresh(spark, tables_dir, start="1900-01-01 00:00:00", end="2999-12-31 23:59:59", as_of=None):
+    """The whole refresh into a fresh folder; one row per stage with its stored row count."""
+    return refresh.run_refresh(spark, tables_dir, run_folder(spark, "full_refresh"), start, end, as_of)
+
+
+# ---------------------------------------------------------------- stage storage
+
+def write_stage_table(spark, tables_dir, older: DataFrame | None = None):
+    """Overwrite a stage path that holds an older table with the panel; store metrics as JSON.
+
+    ``older`` is the table first stored at the path; by default the monthly
+    counts without indicators, a different table with a different schema.
+    """
+    out = run_folder(spark, "write_stage_table")
+    path = f"{out}/panel"
+    if older is None:
+        older = panel_ops.monthly_area_metrics(clean(spark, tables_dir))
+    stages.write_stage(older, path)
+    p = panel(spark, tables_dir)
+    stages.write_stage(p, path)
+    stages.write_stage(spark.read.parquet(path).cache(), f"{out}/panel_again")
+    metrics = p.agg(F.count("*").cast("double").alias("accuracy"), F.lit(0.5).alias("precision"),
+                    F.lit(0.25).alias("recall"), F.lit(1.0 / 3.0).alias("f1"))
+    stages.write_json_record(metrics, f"{out}/metrics")
+    stages.read_json_record(spark, f"{out}/metrics", metrics.schema).collect()
+    return stages.read_stage(spark, path, p.schema)
+
+
+def scan_stage_csv(spark, tables_dir):
+    """The clean stage stored as headed CSV and read back by column name."""
+    out = run_folder(spark, "scan_stage_csv")
+    c = clean(spark, tables_dir)
+    stages.write_csv_stage(c, f"{out}/clean_csv")
+    return stages.read_csv_stage(spark, f"{out}/clean_csv", c.schema)
