@@ -507,3 +507,32 @@ def scan_stage_csv(spark, tables_dir):
     c = clean(spark, tables_dir)
     stages.write_csv_stage(c, f"{out}/clean_csv")
     return stages.read_csv_stage(spark, f"{out}/clean_csv", c.schema)
+
+
+# ---------------------------------------------------------------- dashboard source
+
+SOURCE_COLUMNS = ("id", "date", "primary_type", "description", "arrest", "domestic", "community_area",
+                  "latitude", "longitude", "month_start", "gun_related")
+
+
+def first_available_source(spark, tables_dir, clean_path: str | None = None):
+    """Incidents for the dashboard from the first source with rows: stored clean table, feed, bulk export.
+
+    A missing or empty source is skipped; other read errors are raised. The
+    feed is cleaned as the batch path does; the bulk export follows the
+    dashboard path (no deduplication, one-letter flags accepted).
+    """
+    if clean_path is None:
+        clean_path = f"{run_folder(spark, 'first_available_source')}/clean"
+    if stages.stage_has_rows(spark, clean_path):
+        chosen, source = spark.read.parquet(clean_path), 1
+    else:
+        recs = records(spark, tables_dir)
+        if not recs.isEmpty():
+            chosen, source = cleaning.clean_incidents(recs), 2
+        else:
+            bulk = T.bulk_export_rows(spark, tables_dir)
+            if bulk.isEmpty():
+                return clean(spark, tables_dir).select(*SOURCE_COLUMNS, F.lit(0).alias("source")).limit(0)
+            chosen, source = cleaning.clean_like_dashboard(bulk, "case_number"), 3
+    return chosen.select(*SOURCE_COLUMNS, F.lit(source).alias("source"))

@@ -112,3 +112,27 @@ def recount_months(spark: SparkSession, clean_path: str, counts_path: str, month
     counts.write.partitionBy("month_start").parquet(staged)
     schema = counts.schema
     overwrite_months(spark.read.schema(schema).parquet(staged).select(*schema.names), counts_path, months, schema)
+
+
+def refresh_stored_panel(spark: SparkSession, clean_path: str, panel_path: str, indicators: DataFrame,
+                         months: list) -> None:
+    """Recounts the touched months from the clean table and rewrites the stored panel.
+
+    Counts of untouched months are taken from the stored panel; the z-scores
+    depend on every row, so they are recomputed over the whole new panel. The
+    new panel is staged first and then copied over the old one.
+    """
+    from areawatch.operators.panel import COUNT_COLUMNS, KEYS, add_zscores, join_indicators
+
+    stored = spark.read.parquet(panel_path)
+    kept = stored.select(*KEYS, *COUNT_COLUMNS).dropDuplicates(list(KEYS))
+    if months:
+        kept = kept.where(~F.col("month_start").isin(months))
+        fresh = monthly_area_metrics(spark.read.parquet(clean_path).where(F.col("month_start").isin(months)))
+        counts = kept.unionByName(fresh.select(*KEYS, *COUNT_COLUMNS))
+    else:
+        counts = kept
+    new_panel = add_zscores(join_indicators(counts, indicators))
+    staged = _staging(spark, "panel")
+    new_panel.write.parquet(staged)
+    spark.read.parquet(staged).write.mode("overwrite").parquet(panel_path)
