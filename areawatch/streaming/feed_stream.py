@@ -12,14 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from areawatch.operators import cleaning
 from areawatch.operators.panel import monthly_area_metrics
 from areawatch.streaming import upsert
 
-FEED_SCHEMA = StructType.fromDDL(
-    ", ".join(f"{c} STRING" for c in cleaning.FEED_COLUMNS) + ", fetched_at TIMESTAMP"
+FEED_SCHEMA = StructType(
+    [StructField(c, StringType()) for c in cleaning.FEED_COLUMNS] + [StructField("fetched_at", TimestampType())]
 )
 
 

@@ -28,7 +28,6 @@ from areawatch.operators import cleaning
 from areawatch.operators.panel import monthly_area_metrics
 from areawatch.session import checkpoint_root
 
-VERSION_ORDER = [F.col("date").desc(), F.col("_fetched_at").desc()]
 STORED_CLEAN_COLUMNS = (*cleaning.CLEAN_COLUMNS, "_fetched_at")
 
 
@@ -87,7 +86,7 @@ def merge_clean_batch(spark: SparkSession, table_path: str, batch_records: DataF
 
     ids = batch.select(F.col("id").alias("_bid")).distinct()
     old = stored.join(ids, stored["id"].eqNullSafe(ids["_bid"]), "left_semi")
-    winners = cleaning.latest_version(old.unionByName(batch), VERSION_ORDER)
+    winners = cleaning.latest_version(old.unionByName(batch), [F.col("date").desc(), F.col("_fetched_at").desc()])
     touched = old.select("month_start").union(winners.select("month_start")).distinct()
     months = [r.month_start for r in touched.collect()]
     if not months:
