@@ -102,7 +102,9 @@ def dedup_latest(records: DataFrame) -> DataFrame:
     parsed = with_event_time(
         records.select("id", "date", "fetched_at", "primary_type", "description", "arrest", "community_area")
     )
-    latest = latest_version(parsed, [F.col("date").desc(), F.col("fetched_at").desc()])
+    order = [F.col("date").desc(), F.col("fetched_at").desc()] + [
+        F.col(c).desc_nulls_last() for c in ("primary_type", "description", "arrest", "community_area")]
+    latest = latest_version(parsed, order)
     return latest.select("id", "date", "fetched_at", "primary_type", "description", "arrest", "community_area")
 
 
@@ -140,11 +142,22 @@ def clean_incidents(records: DataFrame, dedup: bool = True, short_booleans: bool
     """
     has_fetch = "fetched_at" in records.columns
     parsed = with_event_time(records.select(*FEED_COLUMNS, *(["fetched_at"] if has_fetch else [])))
+    typed = parsed.select(*typed_columns(short_booleans), *(["fetched_at"] if has_fetch else []))
     if dedup:
-        order = [F.col("date").desc()] + ([F.col("fetched_at").desc()] if has_fetch else [])
-        parsed = latest_version(parsed, order)
-    typed = parsed.select(*typed_columns(short_booleans))
-    return typed.select("*", *derived_columns())
+        order = [F.col("date").desc()] + ([F.col("fetched_at").desc()] if has_fetch else []) + tie_break()
+        typed = latest_version(typed, order)
+    return typed.select(*[c for c in typed.columns if c != "fetched_at"], *derived_columns())
+
+
+def tie_break() -> list[Column]:
+    """Final order among versions with the same date and fetch time: larger, non-null values first.
+
+    Versions tied on both are normally identical; this makes the winner fixed
+    when they are not, whatever the partitioning or batch split.
+    """
+    cols = ("primary_type", "description", "location_description", "arrest", "domestic",
+            "beat", "district", "ward", "community_area", "latitude", "longitude")
+    return [F.col(c).desc_nulls_last() for c in cols]
 
 
 def filter_gun_related(clean: DataFrame) -> DataFrame:

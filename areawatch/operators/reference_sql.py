@@ -46,17 +46,26 @@ INJURY = ("(coalesce(upper(primary_type) = 'BATTERY', false) and "
 
 CLEAN_CTE = f"""
 parsed as (select *, {parsed_time('date')} as d from incident_records),
-dedup as (select * from parsed where d is not null
-          qualify row_number() over (partition by id order by d desc, fetched_at desc) = 1),
-clean as (
-  select cast(id as varchar) as id, d as date, primary_type, description, location_description,
+typed as (
+  select cast(id as varchar) as id, d as date, fetched_at, primary_type, description, location_description,
     {flag('arrest')} as arrest, {flag('domestic')} as domestic,
     {code('beat')} as beat, {code('district')} as district, {code('ward')} as ward,
-    {area('community_area')} as community_area, {dbl('latitude')} as latitude, {dbl('longitude')} as longitude,
-    cast(year(d) as integer) as year, cast(month(d) as integer) as month, cast(day(d) as integer) as day,
-    cast(hour(d) as integer) as hour, dayname(d) as day_of_week, cast(date_trunc('month', d) as date) as month_start,
+    {area('community_area')} as community_area, {dbl('latitude')} as latitude, {dbl('longitude')} as longitude
+  from parsed where d is not null),
+dedup_typed as (select * from typed qualify row_number() over (partition by id order by date desc, fetched_at desc,
+    primary_type desc nulls last, description desc nulls last, location_description desc nulls last,
+    arrest desc nulls last, domestic desc nulls last, beat desc nulls last, district desc nulls last,
+    ward desc nulls last, community_area desc nulls last, latitude desc nulls last, longitude desc nulls last) = 1),
+dedup as (select * from parsed where d is not null
+          qualify row_number() over (partition by id order by d desc, fetched_at desc, primary_type desc nulls last,
+          description desc nulls last, arrest desc nulls last, community_area desc nulls last) = 1),
+clean as (
+  select id, date, primary_type, description, location_description, arrest, domestic, beat, district, ward,
+    community_area, latitude, longitude,
+    cast(year(date) as integer) as year, cast(month(date) as integer) as month, cast(day(date) as integer) as day,
+    cast(hour(date) as integer) as hour, dayname(date) as day_of_week, cast(date_trunc('month', date) as date) as month_start,
     {GUN} as gun_related
-  from dedup),
+  from dedup_typed),
 flagged as (select * from clean where gun_related)"""
 
 INDICATOR_NAMES = ("percent_households_below_poverty", "percent_aged_16_unemployed",

@@ -34,8 +34,8 @@ STORED_CLEAN_COLUMNS = (*cleaning.CLEAN_COLUMNS, "_fetched_at")
 def clean_versions(records: DataFrame) -> DataFrame:
     """Clean rows of a batch (one winner per id) carrying their fetch time."""
     parsed = cleaning.with_event_time(records.select(*cleaning.FEED_COLUMNS, "fetched_at"))
-    latest = cleaning.latest_version(parsed, [F.col("date").desc(), F.col("fetched_at").desc()])
-    typed = latest.select(*cleaning.typed_columns(), F.col("fetched_at").alias("_fetched_at"))
+    typed = parsed.select(*cleaning.typed_columns(), F.col("fetched_at").alias("_fetched_at"))
+    typed = cleaning.latest_version(typed, [F.col("date").desc(), F.col("_fetched_at").desc(), *cleaning.tie_break()])
     return typed.select(*[c for c in typed.columns if c != "_fetched_at"], *cleaning.derived_columns(),
                         "_fetched_at").select(*STORED_CLEAN_COLUMNS)
 
@@ -86,7 +86,7 @@ def merge_clean_batch(spark: SparkSession, table_path: str, batch_records: DataF
 
     ids = batch.select(F.col("id").alias("_bid")).distinct()
     old = stored.join(ids, stored["id"].eqNullSafe(ids["_bid"]), "left_semi")
-    winners = cleaning.latest_version(old.unionByName(batch), [F.col("date").desc(), F.col("_fetched_at").desc()])
+    winners = cleaning.latest_version(old.unionByName(batch), [F.col("date").desc(), F.col("_fetched_at").desc(), *cleaning.tie_break()])
     touched = old.select("month_start").union(winners.select("month_start")).distinct()
     months = [r.month_start for r in touched.collect()]
     if not months:
