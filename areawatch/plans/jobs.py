@@ -468,7 +468,7 @@ def final_report_figures(spark, tables_dir):
     ranking = stages.write_and_read(risk_models.logistic_ranking(p, fit), f"{out}/ranking")
     metrics = logistic.classification_metrics(risk_models.logistic_predictions(fit))
     figures = report.report_figures(spark, cleaning.filter_gun_related(c), ranking, metrics,
-                                    risk_models.forest_accuracy(risk_models.fit_forest(p)))
+                                    risk_models.forest_accuracy_or_null(p))
     report.write_report(figures, f"{out}/report")
     return spark.read.parquet(f"{out}/report/figures")
 

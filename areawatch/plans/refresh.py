@@ -77,7 +77,7 @@ def run_refresh(spark: SparkSession, tables_dir: str, stage_root: str, start=Non
     if need("report"):
         figures = report.report_figures(
             spark, cleaning.filter_gun_related(clean), spark.read.parquet(paths["ranking"]),
-            spark.read.json(paths["metrics"]), risk_models.forest_accuracy(risk_models.fit_forest(panel)))
+            spark.read.json(paths["metrics"]), risk_models.forest_accuracy_or_null(panel))
         report.write_report(figures, paths["report"])
 
     counts = []

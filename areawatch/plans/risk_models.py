@@ -155,3 +155,15 @@ def forest_risk_scores(panel: DataFrame, fit: ForestFit) -> DataFrame:
     latest = latest_row_per_area(panel)
     rows = feat.feature_table(latest, lags="zero")
     return forest_probability(fit, rows).select("community_area", "month_start", "rf_risk_score")
+
+
+def forest_accuracy_or_null(panel: DataFrame) -> DataFrame:
+    """Forest test accuracy, or a null accuracy when the label has a single class.
+
+    Reports use this so that a degenerate label does not stop the whole
+    refresh; :func:`fit_forest` itself raises in that case.
+    """
+    try:
+        return forest_accuracy(fit_forest(panel))
+    except ValueError:
+        return panel.sparkSession.createDataFrame([(None, 0)], "accuracy double, test_rows bigint")
