@@ -4,7 +4,7 @@ Gradient descent takes exactly ``steps`` full-batch steps with no intercept.
 Each step is one distributed pass: every partition holds its training rows as
 a cached NumPy block and returns its partial gradient, which ``treeAggregate``
 sums; only the weight vector (at most nine numbers) travels between the
-driver and the executors.
+Spark driver and the executors.
 """
 
 from __future__ import annotations

@@ -79,7 +79,7 @@ def add_zscores(joined: DataFrame) -> DataFrame:
     """Adds z_<indicator> = (value - mean) / (sample sd + EPS) for each indicator present.
 
     The statistics are scalar subqueries over the same (small) panel, so the
-    plan has no cross join and nothing passes through the driver.
+    plan has no cross join and nothing passes through the Spark driver.
     """
     cols = [c for c in INDICATORS if c in joined.columns]
     if not cols:

@@ -1,7 +1,7 @@
 """Risk models over the area-month panel: logistic regression and random forest.
 
 The panel is small (areas x months), but every step is still a distributed
-DataFrame operation; the driver only holds model-sized values (feature means
+DataFrame operation; the Spark driver only holds model-sized values (feature means
 and deviations, weights) and the MLlib forest.
 """
 

@@ -3,7 +3,7 @@
 Each document is one text cell of a table row. The latest document is picked
 with an aggregate (no sort), split or parsed with built-in functions, and
 exploded into rows on the executors. Only the CSV header line, which fixes
-the column names of the plan, is read on the driver.
+the column names of the plan, is read on the Spark driver.
 """
 
 from __future__ import annotations
