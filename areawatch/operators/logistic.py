@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from areawatch.constants import EPS
 
+ROWS_PER_BLOCK = 100_000
+
 
 def _blocks(rows: Iterator, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data = [(r[0], r[1]) for r in rows]
@@ -39,8 +41,10 @@ def fit_gradient_descent(train: DataFrame, features: list[str], label: str = "hi
     sc = train.sparkSession.sparkContext
     rows = train.select(F.array(*[F.col(f).cast("double") for f in features]).alias("x"),
                         F.col(label).cast("double").alias("y"))
-    parts = max(1, min(rows.rdd.getNumPartitions(), sc.defaultParallelism))
-    blocks = rows.coalesce(parts).rdd.mapPartitions(lambda it: _blocks(it, width)).cache()
+    # One block per ROWS_PER_BLOCK training rows, at most one per core: a small
+    # training set then costs one task per step instead of one per partition.
+    parts = max(1, min(sc.defaultParallelism, -(-rows.count() // ROWS_PER_BLOCK)))
+    blocks = rows.repartition(parts).rdd.mapPartitions(lambda it: _blocks(it, width)).cache()
     try:
         n = blocks.map(lambda b: b[0].shape[0]).sum()
         w = np.zeros(width)
