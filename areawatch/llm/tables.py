@@ -14,6 +14,8 @@ from areawatch.session import run_folder
 from areawatch.sources.tables import read_table
 
 FIRST_KEY = -(2**63)
+#: Text that a task's NumPy code works on at a time.
+SLICE_BYTES = 16 << 20
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,6 +77,13 @@ def in_key_order(docs: DataFrame, key: str = "doc_id", with_next: bool = False)
     return dealt.repartitionById(parts, F.col("part")).sortWithinPartitions("part", "borrowed", "order_key", "text")
 
 
-def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches that have rows."""
-    return (b for b in batches if b.num_rows)
+def batches_of(batches: Iterator[pa.RecordBatch], most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about ``most_bytes`` at most; a larger row stands alone."""
+    for batch in batches:
+        rows = max(1, int(batch.num_rows * most_bytes / max(batch.nbytes, 1)))
+        for start in range(0, batch.num_rows, rows):
+            part = batch.slice(start, rows)
+            if part.num_rows > 1 and part.nbytes > 2 * most_bytes:
+                yield from batches_of([part], most_bytes)
+            else:
+                yield part

@@ -33,7 +33,7 @@ _STOP = np.zeros(256, bool)
 _STOP[[44, 46]] = True
 
 #: Distinct pieces that a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 1_500_000
+REMEMBERED_PIECES = 1_200_000
 
 
 def piece_bounds(data: np.ndarray, at: np.ndarray) -> np.ndarray:
