@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from areawatch.llm.tables import batches_of, store, text_column
 from areawatch.llm.tokenize import piece_encoder
 from areawatch.llm.words import ragged
+from areawatch.session import broadcast_if_small
 
 CAPACITY = 2048
 #: Piece lengths are full sequences, multiples of this, and what then remains.
@@ -163,7 +164,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     cut = partial(_pieces, tokenizer_path=tokenizer_path, end_id=end_id, capacity=capacity, grain=grain)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_column().alias("text"))
     pieces = store(texts.mapInArrow(cut, PIECE_SCHEMA), "pieces")
-    counts = pieces.groupBy("length", "shard").agg(F.count("*").alias("n"))
+    counts = store(pieces.groupBy("length", "shard").agg(F.count("*").alias("n")), "piece-counts")
     before = Window.partitionBy("length").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = counts.select("length", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ranks_before"))
     histogram = counts.groupBy("length").agg(F.sum("n").alias("n")).orderBy("length").collect()
@@ -175,7 +176,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     rank = F.col("ranks_before") + F.col("rank_in_shard")
     place = rank - F.col("first_rank")
     return (
-        pieces.join(shards, ["length", "shard"])
+        pieces.join(broadcast_if_small(shards), ["length", "shard"])
         .join(F.broadcast(places), "length")
         .where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
         .select(

@@ -33,7 +33,7 @@ _STOP = np.zeros(256, bool)
 _STOP[[44, 46]] = True
 
 #: Distinct pieces that a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 1_200_000
+REMEMBERED_PIECES = 900_000
 
 
 def piece_bounds(data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -112,10 +112,9 @@ class PieceEncoder:
     def _ids(self, pieces: list[str]) -> Iterable[tuple[list[str], np.ndarray, np.ndarray]]:
         """Pieces are encoded in groups, with a special token between them."""
         plain = [p for p in pieces if self.mark and self.mark not in p]
-        groups = [plain[i : i + 64] for i in range(0, len(plain), 64)]
-        joined = [self.mark.join(g) for g in groups]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
-            ids = np.array(found.ids, np.uint32)
+        for start in range(0, len(plain), 64):
+            group = plain[start : start + 64]
+            ids = np.array(self.tokenizer.encode_batch_fast([self.mark.join(group)], add_special_tokens=False)[0].ids, np.uint32)
             breaks = np.flatnonzero(ids == self.mark_id)
             yield group, ids[ids != self.mark_id], np.append(breaks, len(ids)) - np.arange(len(group))
         for piece in pieces:
