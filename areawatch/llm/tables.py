@@ -15,7 +15,7 @@ from areawatch.sources.tables import read_table
 
 FIRST_KEY = -(2**63)
 #: Text that a task's NumPy code works on at a time.
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 5 << 20
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ class PrefixCounter:
             self.longest[token[-1]] = max(self.longest[token[-1]], len(token))
         self.word_before: tuple[bytes, list[int], list[int], list[int]] = (b"", [-1], [0], [0])
         self.stand_together: dict[tuple[int, int], bool] = {}
-        self.table = PieceTable(self._steps, "b")
+        self.table = PieceTable(self._steps, np.int8)
 
     def _together(self, a: int, b: int) -> bool:
         """Whether byte-pair encoding leaves the two tokens as they are when they meet."""

@@ -9,7 +9,6 @@ ids are those of its pieces, one after the other.
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
@@ -33,7 +32,7 @@ _STOP = np.zeros(256, bool)
 _STOP[[44, 46]] = True
 
 #: Distinct pieces that a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 900_000
+REMEMBERED_PIECES = 1_500_000
 
 
 def piece_bounds(data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -62,16 +61,40 @@ class PieceTable:
     """Remembers a run of numbers for each distinct piece of text.
 
     ``learn`` gets new pieces and yields some of them, the numbers of all these
-    in one array, and where each one's numbers end in it.
+    in one array, and where each one's numbers end in it. Pieces are known by
+    their 128-bit hash, which takes a tenth of the memory of the pieces themselves.
     """
 
-    def __init__(self, learn: Callable[[list[str]], Iterable[tuple[list[str], np.ndarray, np.ndarray]]], typecode: str):
-        self.learn, self.typecode = learn, typecode
+    def __init__(self, learn: Callable[[list[str]], Iterable[tuple[list[str], np.ndarray, np.ndarray]]], kind: type):
+        self.learn, self.kind = learn, kind
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[bytes, int] = {}
-        self.values, self.ends = array(self.typecode), array("q", [0])
+        self.keys, self.checks = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        self.starts, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.values = np.zeros(0, self.kind)
+
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slot of each hash, and whether it is known."""
+        if not len(self.keys):
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        slots = np.minimum(np.searchsorted(self.keys, hashes[:, 0]), len(self.keys) - 1)
+        return slots, (self.keys[slots] == hashes[:, 0]) & (self.checks[slots] == hashes[:, 1])
+
+    def _remember(self, pieces: list[str]) -> None:
+        learnt, values, lengths = [], [self.values], []
+        for some, numbers, ends in self.learn(pieces):
+            learnt += some
+            values.append(numbers.astype(self.kind))
+            lengths.append(np.diff(ends, prepend=0))
+        new = piece_hashes([p.encode() for p in learnt])
+        sizes = np.concatenate(lengths)
+        starts = len(self.values) + np.cumsum(sizes) - sizes
+        order = np.argsort(new[:, 0], kind="stable")
+        at = np.searchsorted(self.keys, new[order, 0])
+        self.keys, self.checks = np.insert(self.keys, at, new[order, 0]), np.insert(self.checks, at, new[order, 1])
+        self.starts, self.lengths = np.insert(self.starts, at, starts[order]), np.insert(self.lengths, at, sizes[order])
+        self.values = np.concatenate(values)
 
     def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' numbers in one array, and where each text's start (one more at the end)."""
@@ -82,19 +105,24 @@ class PieceTable:
         )
         coded = pieces.dictionary_encode()
         distinct = byte_strings(coded.dictionary)
-        if len(self.slots) + len(distinct) > REMEMBERED_PIECES:
+        if len(self.keys) + len(distinct) > REMEMBERED_PIECES:
             self._forget()
-        if new := [p.decode() for p in distinct if p not in self.slots]:
-            for learnt, values, ends in self.learn(new):
-                first, before = len(self.ends) - 1, len(self.values)
-                self.slots.update((p.encode(), first + k) for k, p in enumerate(learnt))
-                self.values.frombytes(values.astype(self.typecode).tobytes())
-                self.ends.extend((np.asarray(ends) + before).tolist())
-        slots = np.fromiter(map(self.slots.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
-        values, ends = np.array(self.values, self.typecode), np.array(self.ends, np.int64)
-        lengths = ends[slots + 1] - ends[slots]
+        hashes = piece_hashes(distinct)
+        slots, known = self._find(hashes)
+        if not known.all():
+            self._remember([distinct[k].decode() for k in np.flatnonzero(~known)])
+            slots, _ = self._find(hashes)
+        slots = slots[coded.indices.to_numpy()]
+        lengths = self.lengths[slots].astype(np.int64)
         before = np.concatenate([[0], np.cumsum(lengths)])
-        return values[ragged(ends[slots], lengths)], before[np.searchsorted(bounds, at)]
+        return self.values[ragged(self.starts[slots], lengths)], before[np.searchsorted(bounds, at)]
+
+
+def piece_hashes(pieces: list[bytes]) -> np.ndarray:
+    """A 128-bit hash of each piece, in two columns."""
+    from xxhash import xxh3_128_digest
+
+    return np.frombuffer(b"".join(map(xxh3_128_digest, pieces)), np.uint64).reshape(-1, 2)
 
 
 class PieceEncoder:
@@ -107,7 +135,7 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special and not t.normalized}
         self.mark, self.mark_id = next(iter(special.items()), (None, None))
-        self.table = PieceTable(self._ids, "I")
+        self.table = PieceTable(self._ids, np.uint32)
 
     def _ids(self, pieces: list[str]) -> Iterable[tuple[list[str], np.ndarray, np.ndarray]]:
         """Pieces are encoded in groups, with a special token between them."""

@@ -25,8 +25,8 @@ DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 #: Labelled documents that are trained on at most.
-TRAINING_DOCUMENTS = 8_000
-EPOCHS = 6
+TRAINING_DOCUMENTS = 9_000
+EPOCHS = 8
 #: Words that fewer training documents hold have no embedding of their own.
 LEAST_DOCUMENTS = 3
 #: Words that are convolved at a time.
@@ -47,11 +47,14 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     coded = words.dictionary_encode()
     distinct = byte_strings(coded.dictionary)
     codes = coded.indices.to_numpy()
-    buckets = np.fromiter(map(zlib.crc32, distinct), np.int64, len(distinct)) % BUCKETS
+    buckets = (np.fromiter(map(zlib.crc32, distinct), np.int64, len(distinct)) % BUCKETS).astype(np.int32)
     common = {w.encode(): k for k, ws in enumerate(COMMON_WORDS.values(), 1) for w in ws.split()}
     language_of = np.fromiter((common.get(w, 0) for w in distinct), np.int8, len(distinct))[codes]
-    counts = [np.concatenate([[0], np.cumsum(language_of == k)])[at] for k in range(1, len(COMMON_WORDS) + 1)]
-    return buckets[codes], at, np.diff(np.stack(counts), axis=1).argmax(axis=0)
+    common_at = np.flatnonzero(language_of)
+    text = np.searchsorted(at, common_at, side="right") - 1
+    kinds = len(COMMON_WORDS) + 1
+    counts = np.bincount(text * kinds + language_of[common_at], minlength=kinds * (len(at) - 1)).reshape(-1, kinds)
+    return buckets[codes], at, counts[:, 1:].argmax(axis=1)
 
 
 @dataclass
@@ -119,10 +122,9 @@ def train(sample: pd.DataFrame, seed: int = 7) -> TextConvolution | None:
     tuning = rng.permutation(len(labels)) % 5 == 0
     if len(set(labels[tuning])) < 2 or len(set(labels[~tuning])) < 2:
         tuning = np.zeros(len(labels), bool)
-    doc = np.repeat(np.arange(len(labels)), np.diff(at))
-    pairs = np.unique((doc * BUCKETS + buckets)[~tuning[doc]])
-    toxic = labels[pairs // BUCKETS] == 1
-    held = [np.bincount(pairs[toxic == k] % BUCKETS, minlength=BUCKETS) for k in (False, True)]
+    held = np.zeros((2, BUCKETS), np.int32)
+    for k in np.flatnonzero(~tuning):
+        held[labels[k], np.unique(buckets[at[k] : at[k + 1]])] += 1
     kept = np.flatnonzero(held[0] + held[1] >= LEAST_DOCUMENTS)
     slots = np.zeros(BUCKETS, np.int32)
     slots[kept] = np.arange(1, len(kept) + 1)
