@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +37,26 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Colum
     for k, part in share.items():
         wanted |= (F.col("label") == k) & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_column().alias("text"))
-    rows = texts.where(F.length("text") <= LONGEST_TRAINING_TEXT).join(known.where(wanted), "doc_id")
+    # ``size`` bounds the chosen ids, so they are broadcast and the texts stay where they are.
+    rows = texts.where(F.length("text") <= LONGEST_TRAINING_TEXT).join(F.broadcast(known.where(wanted)), "doc_id")
     sample = rows.select("doc_id", "text", "label").toPandas().sort_values(["doc_id", "text"], ignore_index=True)
     sample["weight"] = 1 / sample["label"].map(share).astype(float)
     return sample.drop(columns="doc_id")
 
 
+def in_parts(texts: pd.Series, measure: Callable[[pa.Array], tuple[np.ndarray, ...]], size: int = 400) -> list[np.ndarray]:
+    """``measure`` applied to some texts at a time, to hold little memory, and its results joined.
+
+    Its last result says where each text's entries start, one more at the end.
+    """
+    found = [measure(pa.array(texts.iloc[k : k + size], pa.string())) for k in range(0, len(texts), size)]
+    starts, before = [np.zeros(1, np.int64)], 0
+    for *_, at in found:
+        starts.append(at[1:] + before)
+        before += at[-1]
+    return [*(np.concatenate(column) for column in list(zip(*found))[:-1]), np.concatenate(starts)]
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     """The logistic function, safe for large values."""
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areawatch.llm.labelled import sigmoid, training_sample
+from areawatch.llm.labelled import in_parts, sigmoid, training_sample
 from areawatch.llm.tables import text_column
 from areawatch.llm.words import text_bytes
 
@@ -157,9 +157,8 @@ def train(sample: pd.DataFrame) -> LineField | None:
     """
     if sample["label"].nunique() < 2:
         return None
-    texts = pa.array(sample["text"], pa.string())
     labels, weights = sample["label"].to_numpy(np.float64), sample["weight"].to_numpy(np.float64)
-    levels, lengths, at = line_measures(texts)
+    levels, lengths, at = in_parts(sample["text"], line_measures)
     rows = line_features(levels, at)
     doc = np.repeat(np.arange(len(labels)), np.diff(at))
     target, share = labels[doc], np.maximum(lengths, 1) / np.add.reduceat(np.maximum(lengths, 1), at[:-1])[doc]
@@ -183,7 +182,7 @@ def train(sample: pd.DataFrame) -> LineField | None:
         field.weights += 0.3 * speed_w
         field.moves += 0.1 * speed_m
         field.weights[3 * (len(LEVELS) * (max(map(len, LEVELS.values())) + 1))] = 0
-    logits = field.logits(texts)
+    logits = np.concatenate([field.logits(pa.array(sample["text"].iloc[k : k + 400], pa.string())) for k in range(0, len(labels), 400)])
     slope, offset = 1.0, 0.0
     for _ in range(50):  # Newton steps of a logistic fit
         p = sigmoid(slope * logits + offset)

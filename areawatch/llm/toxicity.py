@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areawatch.llm.labelled import best_threshold, sigmoid, training_sample
+from areawatch.llm.labelled import best_threshold, in_parts, sigmoid, training_sample
 from areawatch.llm.tables import text_column
 from areawatch.llm.words import byte_strings, split_words
 
@@ -42,7 +42,7 @@ COMMON_WORDS = {
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every word's bucket, where each text's words start, and each text's language number."""
+    """Every word's bucket, each text's language number, and where each text's words start."""
     words, at = split_words(texts)
     coded = words.dictionary_encode()
     distinct = byte_strings(coded.dictionary)
@@ -54,7 +54,7 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     text = np.searchsorted(at, common_at, side="right") - 1
     kinds = len(COMMON_WORDS) + 1
     counts = np.bincount(text * kinds + language_of[common_at], minlength=kinds * (len(at) - 1)).reshape(-1, kinds)
-    return buckets[codes], at, counts[:, 1:].argmax(axis=1)
+    return buckets[codes], counts[:, 1:].argmax(axis=1), at
 
 
 @dataclass
@@ -95,7 +95,7 @@ class TextConvolution:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """0 to 1 for each text; 0.5 is the calibrated threshold of its language."""
-        buckets, at, language = hashed_words(texts)
+        buckets, language, at = hashed_words(texts)
         return sigmoid(self.logits(buckets, at) - self.thresholds[language])
 
 
@@ -117,7 +117,7 @@ def train(sample: pd.DataFrame, seed: int = 7) -> TextConvolution | None:
     if sample["label"].nunique() < 2:
         return None
     rng = np.random.default_rng(seed)
-    buckets, at, language = hashed_words(pa.array(sample["text"], pa.string()))
+    buckets, language, at = in_parts(sample["text"], hashed_words)
     labels, weights = sample["label"].to_numpy(), sample["weight"].to_numpy()
     tuning = rng.permutation(len(labels)) % 5 == 0
     if len(set(labels[tuning])) < 2 or len(set(labels[~tuning])) < 2:
@@ -142,7 +142,8 @@ def train(sample: pd.DataFrame, seed: int = 7) -> TextConvolution | None:
         rate = 0.1 / (1 + epoch)
         for group in np.array_split(rng.permutation(learnt), max(1, len(learnt) // 32)):
             _step(net, [slots[buckets[at[k] : at[k + 1]]] for k in group], labels[group], rate)
-    logits = net.logits(buckets, at)
+    parts = [at[k : k + 401] for k in range(0, len(labels), 400)]
+    logits = np.concatenate([net.logits(buckets[p[0] : p[-1]], p - p[0]) for p in parts])
     judged = tuning if tuning.any() else ~tuning
     overall = best_threshold(logits[judged], labels[judged], weights[judged])
     for k in range(len(COMMON_WORDS)):
