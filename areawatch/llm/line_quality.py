@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areawatch.llm.labelled import in_parts, sigmoid, training_sample
-from areawatch.llm.tables import text_column
+from areawatch.llm.tables import text_column, text_slices
 from areawatch.llm.words import text_bytes
 
 #: Labelled documents that are trained on at most.
@@ -208,6 +208,8 @@ def with_quality(docs: DataFrame, field: LineField | None, column: str = "qualit
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.ones(len(texts)) if field is None or not len(texts) else field.score(texts))
+        if field is None or not len(texts):
+            return pa.array(np.ones(len(texts)))
+        return pa.array(np.concatenate([field.score(t) for t in text_slices(texts)]))
 
     return docs.withColumn(column, score(text_column()))

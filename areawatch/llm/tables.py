@@ -87,3 +87,8 @@ def batches_of(batches: Iterator[pa.RecordBatch], most_bytes: int = SLICE_BYTES)
                 yield from batches_of([part], most_bytes)
             else:
                 yield part
+
+
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """A column's texts in slices of bounded size."""
+    return (b["text"] for b in batches_of(iter([pa.RecordBatch.from_arrays([texts], ["text"])])))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areawatch.llm.labelled import best_threshold, in_parts, sigmoid, training_sample
-from areawatch.llm.tables import text_column
+from areawatch.llm.tables import text_column, text_slices
 from areawatch.llm.words import byte_strings, split_words
 
 BUCKETS = 1 << 20
@@ -196,6 +196,6 @@ def with_toxicity(docs: DataFrame, net: TextConvolution | None, column: str = "t
     def score(texts: pa.Array) -> pa.Array:
         if shared.value is None or not len(texts):
             return pa.array(np.zeros(len(texts)))
-        return pa.array(shared.value.score(texts).astype(np.float64))
+        return pa.array(np.concatenate([shared.value.score(t) for t in text_slices(texts)]).astype(np.float64))
 
     return docs.withColumn(column, score(text_column()))
