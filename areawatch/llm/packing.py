@@ -103,10 +103,12 @@ def cutting_patterns(lengths: np.ndarray, demand: np.ndarray, capacity: int, mos
     """
     lengths, demand = lengths.astype(np.int64), demand.astype(np.int64)
     n = len(lengths)
+    if not n:
+        return []
     basis = np.diag(capacity // lengths).astype(float)
-    inverse = np.linalg.inv(basis) if n else basis
+    inverse = np.linalg.inv(basis)
     amounts = inverse @ demand
-    for step in range(most_columns):
+    for _ in range(most_columns):
         prices = inverse.sum(axis=0)
         pattern = best_pattern(np.maximum(prices, 0), lengths, capacity)
         if prices @ pattern <= 1 + 1e-7:
