@@ -69,9 +69,3 @@ def is_injury(
 def standardize_name(name: str) -> str:
     """Header standardization: trim, lower-case, each space becomes '_'."""
     return name.strip().lower().replace(" ", "_")
-
-
-def standardize_name_col(c: Column | str) -> Column:
-    """Column form of :func:`standardize_name`."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.replace(F.lower(F.trim(col)), F.lit(" "), F.lit("_"))

@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd'T'HH:mm:ss.SSS
-ISO_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.([0-9]{3})$"
+ISO_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-5][0-9])\.([0-9]{3})$"
 # MM/dd/yyyy hh:mm:ss a (12-hour clock)
-US_TEXT = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) ([AP]M)$"
+US_TEXT = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-5][0-9]) ([AP]M)$"
 
 
 def _part(c: Column, pattern: str, idx: int) -> Column:

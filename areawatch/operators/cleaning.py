@@ -245,7 +245,7 @@ def merge_bulk_export(feed: DataFrame, bulk: DataFrame) -> DataFrame:
     both = feed_rows.unionByName(bulk_rows)
     latest = latest_version(
         both,
-        [F.col("date").desc(), F.col("_version").desc_nulls_last(), F.col("_source_rank").desc()],
+        [F.col("date").desc(), F.col("_version").desc_nulls_last(), F.col("_source_rank").desc(), *tie_break()],
     )
     return latest.select(*[c for c in CLEAN_COLUMNS if c not in ("year", "month", "day", "hour",
                                                                  "day_of_week", "month_start", "gun_related")],
@@ -258,12 +258,3 @@ def clean_like_dashboard(rows: DataFrame, id_col: str = "id") -> DataFrame:
         rows = rows.withColumnRenamed(id_col, "id")
     parsed = with_event_time(rows)
     return parsed.select(*typed_columns(True)).select("*", *derived_columns())
-
-
-def with_severity(df: DataFrame) -> DataFrame:
-    """Adds ``is_homicide`` and ``is_injury`` to incidents."""
-    return df.withColumns({"is_homicide": is_homicide(), "is_injury": is_injury()})
-
-
-def select_existing(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    return df.select(*[c for c in cols if c in df.columns])

@@ -21,9 +21,9 @@ def month_window(date_from, date_to) -> tuple[F.Column, F.Column]:
 
 
 def filter_month_range(panel: DataFrame, date_from, date_to) -> DataFrame:
-    """Panel rows whose month lies in the widened window, ends included."""
+    """Panel rows whose month lies in the widened window, ends included; none if the dates are reversed."""
     lo, hi = month_window(date_from, date_to)
-    return panel.where(F.col("month_start").between(lo, hi))
+    return panel.where(F.col("month_start").between(lo, hi) & (_date(date_from) <= _date(date_to)))
 
 
 def filter_types_areas(flagged: DataFrame, types: Sequence[str] = (), areas: Sequence[int] = ()) -> DataFrame:

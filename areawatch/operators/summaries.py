@@ -147,15 +147,6 @@ def exploration_charts(flagged: DataFrame, panel: DataFrame, cell: float = 0.01)
     }
 
 
-def exploration_tables(flagged: DataFrame, panel: DataFrame, cell: float = 0.01) -> DataFrame:
-    """All exploration charts as one (chart, bucket, count) table."""
-    charts = list(exploration_charts(flagged, panel, cell).values())
-    out = charts[0]
-    for c in charts[1:]:
-        out = out.unionByName(c)
-    return out
-
-
 __all__ = [
     "KEYS", "monthly_trend", "counts_by_hour", "counts_by_weekday", "area_totals", "kpi_totals",
     "incident_summary", "distinct_types", "default_month_window", "top_incident_types",

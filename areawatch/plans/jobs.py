@@ -18,6 +18,9 @@ from areawatch.session import run_folder
 from areawatch.sources import documents, stages
 from areawatch.sources import tables as T
 
+#: A window that holds every date the feed can have.
+ALL_DATES = ("1900-01-01 00:00:00", "2999-12-31 23:59:59")
+
 
 # ---------------------------------------------------------------- building blocks
 
@@ -113,16 +116,18 @@ def merge_bulk_export(spark, tables_dir):
 def extract_incident_window(spark, tables_dir, start=None, end=None, as_of=None):
     """Records in a date window, stored as the raw stage and read back.
 
-    Without bounds the window is the 365 days up to ``as_of``; the registered
-    query passes the whole span of the data so that every record is considered.
+    If either bound is missing, the window is the 365 days up to ``as_of``.
     """
-    if start is None or end is None:
-        start, end = "1900-01-01 00:00:00", "2999-12-31 23:59:59"
     out = run_folder(spark, "extract_incident_window")
     df = cleaning.extract_incident_window(records(spark, tables_dir), start, end, as_of)
     return stages.write_and_read(df, f"{out}/raw")
 
 
+def extract_all_incidents(spark, tables_dir):
+    """The raw stage with every record whose date can be read."""
+    return extract_incident_window(spark, tables_dir, *ALL_DATES)
+
+
 # ---------------------------------------------------------------- documents
 
 def scan_indicators(spark, tables_dir):
@@ -152,19 +157,12 @@ def resolve_key_aliases(spark, tables_dir):
         F.lit("indicator_sheets").alias("source"), "position",
         F.when(F.col("name") == "community_area_number", F.lit("community_area")).otherwise(F.col("name")).alias("name"),
     )
-    parts = [sheet_names]
-    for name in (T.BULK_EXPORT_ROWS, T.INCIDENT_RECORDS):
-        cols = T.read_table(spark, tables_dir, name).columns
-        resolved = documents.resolve_aliases(cols)
-        arr = F.array(*[F.lit(c) for c in resolved])
-        parts.append(
-            T.read_table(spark, tables_dir, name).limit(1).select(F.posexplode(arr).alias("p", "name"))
-            .select(F.lit(name).alias("source"), (F.col("p") + 1).cast("int").alias("position"), "name")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tables = [
+        (table, position, name)
+        for table in (T.BULK_EXPORT_ROWS, T.INCIDENT_RECORDS)
+        for position, name in enumerate(documents.resolve_aliases(T.read_table(spark, tables_dir, table).columns), 1)
+    ]
+    return sheet_names.unionByName(spark.createDataFrame(tables, "source string, position int, name string"))
 
 
 # ---------------------------------------------------------------- panel
@@ -473,11 +471,19 @@ def final_report_figures(spark, tables_dir):
     return spark.read.parquet(f"{out}/report/figures")
 
 
-def full_refresh(spark, tables_dir, start="1900-01-01 00:00:00", end="2999-12-31 23:59:59", as_of=None):
-    """The whole refresh into a fresh folder; one row per stage with its stored row count."""
+def full_refresh(spark, tables_dir, start=None, end=None, as_of=None):
+    """The whole refresh into a fresh folder; one row per stage with its stored row count.
+
+    The dates mean what they do for ``extract_incident_window``.
+    """
     return refresh.run_refresh(spark, tables_dir, run_folder(spark, "full_refresh"), start, end, as_of)
 
 
+def refresh_all_incidents(spark, tables_dir):
+    """The whole refresh over records of all dates."""
+    return full_refresh(spark, tables_dir, *ALL_DATES)
+
+
 # ---------------------------------------------------------------- stage storage
 
 def write_stage_table(spark, tables_dir, older: DataFrame | None = None):
@@ -511,6 +517,10 @@ def scan_stage_csv(spark, tables_dir):
 
 # ---------------------------------------------------------------- dashboard source
 
+SOURCE_SCHEMA = (
+    "id string, date timestamp_ntz, primary_type string, description string, arrest boolean, domestic boolean, "
+    "community_area int, latitude double, longitude double, month_start date, gun_related boolean, source int"
+)
 SOURCE_COLUMNS = ("id", "date", "primary_type", "description", "arrest", "domestic", "community_area",
                   "latitude", "longitude", "month_start", "gun_related")
 
@@ -527,12 +537,10 @@ def first_available_source(spark, tables_dir, clean_path: str | None = None):
     if stages.stage_has_rows(spark, clean_path):
         chosen, source = spark.read.parquet(clean_path), 1
     else:
-        recs = records(spark, tables_dir)
-        if not recs.isEmpty():
-            chosen, source = cleaning.clean_incidents(recs), 2
+        if stages.stage_has_rows(spark, T.table_path(tables_dir, T.INCIDENT_RECORDS)):
+            chosen, source = cleaning.clean_incidents(records(spark, tables_dir)), 2
+        elif stages.stage_has_rows(spark, T.table_path(tables_dir, T.BULK_EXPORT_ROWS)):
+            chosen, source = cleaning.clean_like_dashboard(T.bulk_export_rows(spark, tables_dir), "case_number"), 3
         else:
-            bulk = T.bulk_export_rows(spark, tables_dir)
-            if bulk.isEmpty():
-                return clean(spark, tables_dir).select(*SOURCE_COLUMNS, F.lit(0).alias("source")).limit(0)
-            chosen, source = cleaning.clean_like_dashboard(bulk, "case_number"), 3
+            return spark.createDataFrame([], SOURCE_SCHEMA)
     return chosen.select(*SOURCE_COLUMNS, F.lit(source).alias("source"))

@@ -72,8 +72,10 @@ def run_refresh(spark: SparkSession, tables_dir: str, stage_root: str, start=Non
     if ranking_missing or metrics_missing:
         fit = risk_models.fit_logistic(panel)
         metrics = logistic.classification_metrics(risk_models.logistic_predictions(fit))
-        stages.write_stage(risk_models.logistic_ranking(panel, fit), paths["ranking"])
-        stages.write_json_record(metrics.select("accuracy", "precision", "recall", "f1"), paths["metrics"])
+        if ranking_missing:
+            stages.write_stage(risk_models.logistic_ranking(panel, fit), paths["ranking"])
+        if metrics_missing:
+            stages.write_json_record(metrics.select("accuracy", "precision", "recall", "f1"), paths["metrics"])
     if need("report"):
         figures = report.report_figures(
             spark, cleaning.filter_gun_related(clean), spark.read.parquet(paths["ranking"]),

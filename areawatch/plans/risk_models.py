@@ -97,6 +97,10 @@ def logistic_ranking(panel: DataFrame, fit: LogisticFit, lags: str = "zero") ->
 
 # ---------------------------------------------------------------- forest
 
+class SingleClassError(ValueError):
+    """The label to learn has one class only."""
+
+
 @dataclass
 class ForestFit:
     """A fitted MLlib forest with its stratified split."""
@@ -120,7 +124,7 @@ def fit_forest(panel: DataFrame, num_trees: int = 200, max_depth: int = 30, seed
     train = split.where(F.col("split") == "train")
     classes = train.select("high_risk").distinct().count()
     if classes < 2:
-        raise ValueError("the high_risk label has a single class in the training rows; a forest cannot be trained")
+        raise SingleClassError("the high_risk label has a single class in the training rows; a forest cannot be trained")
     vec = VectorAssembler(inputCols=names, outputCol="_features").transform(train)
     model = RandomForestClassifier(
         featuresCol="_features", labelCol="high_risk", numTrees=num_trees, maxDepth=max_depth,
@@ -165,5 +169,5 @@ def forest_accuracy_or_null(panel: DataFrame) -> DataFrame:
     """
     try:
         return forest_accuracy(fit_forest(panel))
-    except ValueError:
+    except SingleClassError:
         return panel.sparkSession.createDataFrame([(None, 0)], "accuracy double, test_rows bigint")

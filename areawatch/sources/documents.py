@@ -54,7 +54,7 @@ def standardize_columns(sheets: DataFrame) -> DataFrame:
     return fields.select(
         (F.col("p") + 1).cast("int").alias("position"),
         raw.alias("raw_name"),
-        F.regexp_replace(F.lower(F.trim(raw)), " ", "_").alias("name"),
+        F.regexp_replace(F.lower(F.regexp_replace(raw, r"^\s+|\s+$", "")), " ", "_").alias("name"),
     )
 
 
@@ -70,14 +70,18 @@ def scan_indicators(sheets: DataFrame) -> DataFrame:
     """One typed row per area line of the latest indicator sheet.
 
     Lines whose area is not a decimal number (such as a city-total line) are
-    dropped; indicator cells that are empty or not numeric are null.
+    dropped; indicator cells that are empty or not numeric are null. Without a
+    sheet there are no rows, so a panel joined to them has null indicators.
     """
     raw_fields = header_fields(sheets)
+    if not raw_fields:
+        empty = ", ".join(["community_area int", "community_area_name string", *(f"{c} double" for c in INDICATORS)])
+        return sheets.sparkSession.createDataFrame([], empty)
     names = resolve_aliases([standardize_name(f) for f in raw_fields])
     width = len(names)
     schema = ", ".join(f"c{i} STRING" for i in range(width))
     lines = sheet_lines(sheets).where((F.col("pos") > 0) & (F.trim("line") != ""))
-    parsed = lines.select(F.from_csv("line", schema).alias("r")).select(
+    parsed = lines.select(F.from_csv("line", schema, {"escape": '"'}).alias("r")).select(
         *[F.col(f"r.c{i}").alias(n) for i, n in enumerate(names)]
     )
     typed = []

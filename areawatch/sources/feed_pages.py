@@ -20,10 +20,11 @@ def scan_json_pages(spark: SparkSession, pages_path: str, multi_line: bool = Fal
     """All records of all pages as one all-text table; no pages gives an empty table.
 
     With ``multi_line`` each file is one JSON document spanning many lines;
-    otherwise each line is one page. Files are read in parallel.
+    otherwise each line is one page. Files are read in parallel. A damaged page
+    stops the read with an error, since its records would be missing.
     """
     try:
-        df = spark.read.schema(PAGE_SCHEMA).option("multiLine", multi_line).json(pages_path)
+        df = spark.read.schema(PAGE_SCHEMA).option("multiLine", multi_line).option("mode", "FAILFAST").json(pages_path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             return spark.createDataFrame([], PAGE_SCHEMA)

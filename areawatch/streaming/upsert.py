@@ -45,12 +45,6 @@ def write_clean_table(df: DataFrame, path: str) -> None:
     df.select(*STORED_CLEAN_COLUMNS).write.mode("overwrite").partitionBy("month_start").parquet(path)
 
 
-def read_clean_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """The stored clean table with its columns in stage order."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path).select(*STORED_CLEAN_COLUMNS)
-
-
 def _staging(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/areawatch/staging/{label}-{uuid.uuid4().hex[:12]}"
 
