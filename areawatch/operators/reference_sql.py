@@ -189,7 +189,56 @@ DEFAULT_MONTH_WINDOW = PANEL_BASE + """
 select greatest(min(month_start), cast(max(month_start) - interval 11 month as date)) as window_start,
  max(month_start) as window_end from panel"""
 
+VIEWS_BASE = PANEL_BASE + """,
+span as (select greatest(min(month_start), cast(max(month_start) - interval 11 month as date)) as first_month,
+  max(month_start) as last_month from panel),
+windows as (select r.*, date_trunc('month', coalesce(range_start, first_month)) as lo,
+  last_day(coalesce(range_end, last_month)) as hi from view_requests r, span
+  where coalesce(range_start <= range_end, true)),
+selected as (select w.request_id, w.reduction_pct, p.* from windows w join panel p
+  on p.month_start between w.lo and w.hi and (len(w.areas) = 0 or list_contains(w.areas, p.community_area))),
+selected_latest as (select *, max(incident_count * (1 - coalesce(reduction_pct, 0) / 100.0::double)) over (partition by request_id) as largest
+  from (select * from selected qualify month_start = max(month_start) over (partition by request_id))),
+selected_incidents as (select w.request_id, w.map_mode, f.* from windows w join flagged f
+  on f.month_start between w.lo and w.hi and (len(w.types) = 0 or list_contains(w.types, f.primary_type))
+  and (len(w.areas) = 0 or list_contains(w.areas, f.community_area)))"""
+DASHBOARD_VIEW_KPIS = VIEWS_BASE + """
+select request_id, cast(sum(incident_count) as bigint) as total_incidents, cast(sum(injuries) as bigint) as total_injuries,
+ cast(sum(fatalities) as bigint) as total_fatalities, cast(sum(arrests) as bigint) as total_arrests,
+ cast(sum(domestic) as bigint) as total_domestic,
+ (select cast(sum(l.incident_count) as bigint) from selected_latest l where l.request_id = s.request_id) as last_month_incidents
+from selected s group by request_id"""
+DASHBOARD_VIEW_SCENARIO = VIEWS_BASE + """
+select request_id, community_area, month_start, incident_count,
+ incident_count * (1 - coalesce(reduction_pct, 0) / 100.0::double) as adjusted_incidents,
+ adjusted_incidents / (case when largest = 0 then 1 else largest end) as adjusted_risk from selected_latest"""
+DASHBOARD_VIEW_TREND = VIEWS_BASE + """
+select request_id, month_start, count(*) as count from selected_incidents group by request_id, month_start"""
+DASHBOARD_VIEW_HOTSPOTS = VIEWS_BASE + """
+select request_id, lat_cell, lon_cell, (lat_cell + 0.5::double) * 0.01::double as center_lat,
+ (lon_cell + 0.5::double) * 0.01::double as center_lon, count(*) as count
+from (select request_id, cast(floor(latitude / 0.01) as bigint) as lat_cell, cast(floor(longitude / 0.01) as bigint) as lon_cell
+      from selected_incidents where latitude is not null and longitude is not null) group by request_id, lat_cell, lon_cell"""
+DASHBOARD_VIEW_TOP_TYPES = VIEWS_BASE + """
+select request_id, primary_type, count(*) as count,
+ cast(row_number() over (partition by request_id order by count(*) desc, primary_type) as integer) as rank
+from selected_incidents where primary_type is not null group by request_id, primary_type qualify rank <= 20"""
+DASHBOARD_VIEW_POINTS = VIEWS_BASE + """
+select request_id, id, latitude, longitude from selected_incidents
+where map_mode is distinct from 'Tile (OSM)' and latitude is not null and longitude is not null"""
+DASHBOARD_FILTER_OPTIONS = VIEWS_BASE + """
+select (select list(distinct primary_type order by primary_type) from flagged where primary_type is not null) as type_options,
+ (select list(distinct community_area order by community_area) from flagged where community_area is not null) as area_options,
+ first_month as default_start, last_month as default_end from span"""
+
 QUERIES = {
+    "dashboard_view_kpis": DASHBOARD_VIEW_KPIS,
+    "dashboard_view_scenario": DASHBOARD_VIEW_SCENARIO,
+    "dashboard_view_trend": DASHBOARD_VIEW_TREND,
+    "dashboard_view_hotspots": DASHBOARD_VIEW_HOTSPOTS,
+    "dashboard_view_top_types": DASHBOARD_VIEW_TOP_TYPES,
+    "dashboard_view_points": DASHBOARD_VIEW_POINTS,
+    "dashboard_filter_options": DASHBOARD_FILTER_OPTIONS,
     "parse_event_time": PARSE_EVENT_TIME,
     "normalize_booleans": NORMALIZE_BOOLEANS,
     "calendar_features": CALENDAR_FEATURES,

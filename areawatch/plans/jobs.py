@@ -389,47 +389,53 @@ def area_totals_with_boundaries(spark, tables_dir):
                                                T.boundary_documents(spark, tables_dir))
 
 
-def _dashboard_inputs(spark, tables_dir):
-    """Stored panel and stored flagged incidents, shared by every request of a view."""
-    out = run_folder(spark, "dashboard")
-    c = stages.write_and_read(clean(spark, tables_dir), f"{out}/clean", partition_by="month_start")
-    f = cleaning.filter_gun_related(c)
-    p = stages.write_and_read(panel_ops.area_month_panel(c, indicators(spark, tables_dir)), f"{out}/panel")
-    return T.view_requests(spark, tables_dir), p, f
+def stored_incident_counts(spark, tables_dir, cell: float | None = None) -> DataFrame:
+    """Flagged incidents counted once by month, type and area (and grid cell), stored for the views."""
+    counts = dashboard.incident_counts(flagged(spark, tables_dir), cell)
+    return stages.write_and_read(counts, f"{run_folder(spark, 'incident_counts')}/counts")
 
 
 def dashboard_view_kpis(spark, tables_dir):
     """KPI cards for every dashboard request."""
-    return dashboard.view_kpis(*_dashboard_inputs(spark, tables_dir))
+    return dashboard.view_kpis(T.view_requests(spark, tables_dir), stored_panel(spark, tables_dir))
 
 
 def dashboard_view_trend(spark, tables_dir):
     """Monthly flagged counts for every dashboard request."""
-    return dashboard.view_trend(*_dashboard_inputs(spark, tables_dir))
+    return dashboard.view_trend(T.view_requests(spark, tables_dir), stored_incident_counts(spark, tables_dir))
 
 
-def dashboard_view_hotspots(spark, tables_dir):
+def dashboard_view_hotspots(spark, tables_dir, cell: float = 0.01):
     """Grid-cell point counts for every dashboard request."""
-    return dashboard.view_hotspots(*_dashboard_inputs(spark, tables_dir))
+    return dashboard.view_hotspots(T.view_requests(spark, tables_dir), stored_incident_counts(spark, tables_dir, cell), cell)
 
 
 def dashboard_view_scenario(spark, tables_dir):
     """What-if table for every dashboard request."""
-    return dashboard.view_scenario(*_dashboard_inputs(spark, tables_dir))
+    return dashboard.view_scenario(T.view_requests(spark, tables_dir), stored_panel(spark, tables_dir))
 
 
 def dashboard_view_area_map(spark, tables_dir):
     """Choropleth totals for every dashboard request, limited to areas with a feature."""
-    requests, p, f = _dashboard_inputs(spark, tables_dir)
     matched = spatial.feature_areas(T.boundary_documents(spark, tables_dir))
-    return dashboard.view_area_map(requests, p, f, matched)
+    return dashboard.view_area_map(T.view_requests(spark, tables_dir), stored_panel(spark, tables_dir), matched)
+
+
+def dashboard_view_top_types(spark, tables_dir):
+    """The most frequent offence types for every dashboard request."""
+    return dashboard.view_top_types(T.view_requests(spark, tables_dir), stored_incident_counts(spark, tables_dir))
+
+
+def dashboard_view_points(spark, tables_dir):
+    """The incident points of every dashboard request in offline map mode."""
+    columns = ("id", "month_start", "primary_type", "community_area", "latitude", "longitude")
+    rows = stages.write_and_read(flagged(spark, tables_dir).select(*columns), f"{run_folder(spark, 'points')}/flagged")
+    return dashboard.view_points(T.view_requests(spark, tables_dir), rows)
 
 
 def dashboard_filter_options(spark, tables_dir):
     """Type choices, area choices and default window of the dashboard."""
-    c = clean(spark, tables_dir)
-    return dashboard.filter_options(panel_ops.area_month_panel(c, indicators(spark, tables_dir)),
-                                    cleaning.filter_gun_related(c))
+    return dashboard.filter_options(stored_incident_counts(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- sketches, charts and report
