@@ -39,6 +39,12 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/areawatch/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def drop_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller has made itself in this run and no longer reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
 

@@ -49,18 +49,20 @@ def write_and_read(df: DataFrame, path: str, partition_by: str | None = None) ->
     return read_stage(df.sparkSession, path, schema)
 
 
-def stage_has_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """True when a stage exists at ``path`` and holds at least one row.
-
-    A missing path is reported as absent; any other read error is raised.
-    """
+def is_stored(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """True when a stage exists at ``path``, empty or not; read errors other than a missing path are raised."""
     try:
-        df = spark.read.format(fmt).load(path)
+        spark.read.format(fmt).load(path)
     except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e) or "Path does not exist" in str(e):
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return False
         raise
-    return not df.isEmpty()
+    return True
+
+
+def stage_has_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """True when a stage exists at ``path`` and holds at least one row."""
+    return is_stored(spark, path, fmt) and not spark.read.format(fmt).load(path).isEmpty()
 
 
 def write_csv_stage(df: DataFrame, path: str) -> None:

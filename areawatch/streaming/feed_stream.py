@@ -1,21 +1,23 @@
 """Structured Streaming jobs that keep the clean table and monthly counts current.
 
-The feed is read as a file stream; every micro-batch is merged into the
-stored clean table by id (see :mod:`areawatch.streaming.upsert`) and, when
-asked, the months it touched are recounted into the stored counts table.
-Progress is checkpointed after each batch; because a merge is idempotent, a
-batch replayed after a restart changes nothing twice, and records that arrive
-months late are applied like any other version.
+The feed is read as a file stream. Each micro-batch is first turned into a
+saved merge under its batch id (see :mod:`areawatch.streaming.upsert`), which
+is then applied to the clean table and, when asked, followed by a recount of
+the months it touched. If the job stops anywhere in between, the restarted
+stream hands over the same batch again: the saved merge is applied once more
+and all of its months are recounted, so nothing is lost or counted twice.
+Records that arrive months late are applied like any other version.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from areawatch.operators import cleaning
-from areawatch.operators.panel import monthly_area_metrics
+from areawatch.operators.panel import COUNT_COLUMNS, monthly_area_metrics
+from areawatch.session import drop_folder
+from areawatch.sources.stages import is_stored, read_stage
 from areawatch.streaming import upsert
 
 FEED_SCHEMA = StructType(
@@ -29,21 +31,14 @@ def stored_clean_schema(spark: SparkSession) -> StructType:
 
 
 def counts_schema(spark: SparkSession) -> StructType:
-    return monthly_area_metrics(
-        upsert.clean_versions(spark.createDataFrame([], FEED_SCHEMA))).select(
-        "community_area", "incident_count", "arrests", "domestic", "fatalities", "injuries", "month_start").schema
+    """Schema of the stored counts table."""
+    clean = upsert.clean_versions(spark.createDataFrame([], FEED_SCHEMA))
+    return monthly_area_metrics(clean).select("community_area", *COUNT_COLUMNS, "month_start").schema
 
 
 def ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
     """Creates an empty month-partitioned table at ``path`` if nothing is stored there."""
-    from areawatch.sources.stages import stage_has_rows
-
-    try:
-        spark.read.schema(schema).parquet(path).limit(1).collect()
-        exists = True
-    except Exception:
-        exists = False
-    if not exists and not stage_has_rows(spark, path):
+    if not is_stored(spark, path):
         spark.createDataFrame([], schema).write.mode("append").partitionBy("month_start").parquet(path)
 
 
@@ -52,16 +47,25 @@ def run_feed_stream(spark: SparkSession, source_dir: str, clean_path: str, check
     """Processes every feed file available under ``source_dir`` and stops.
 
     Each micro-batch is upserted into ``clean_path``; with ``counts_path`` the
-    area-month counts of the touched months are recounted there.
+    area-month counts of the touched months are recounted there. Saved merges
+    lie beside the stream's progress; each goes once a later batch has begun.
     """
     ensure_table(spark, clean_path, stored_clean_schema(spark))
     if counts_path:
         ensure_table(spark, counts_path, counts_schema(spark))
+    finished: list[str] = []
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        months = upsert.merge_clean_batch(spark, clean_path, batch)
+        saved = f"{checkpoint_path}/merges/{batch_id}"
+        if not upsert.is_prepared(spark, saved):
+            upsert.prepare_merge(spark, clean_path, batch, saved)
+            finished.append(saved)
+        months = upsert.apply_merge(spark, clean_path, saved)
         if counts_path:
             upsert.recount_months(spark, clean_path, counts_path, months)
+        for earlier in [f for f in finished if f != saved]:
+            drop_folder(spark, earlier)
+            finished.remove(earlier)
 
     stream = (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
@@ -73,13 +77,9 @@ def run_feed_stream(spark: SparkSession, source_dir: str, clean_path: str, check
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
     """The streamed clean table in clean-stage columns."""
-    return spark.read.schema(stored_clean_schema(spark)).parquet(clean_path).select(*cleaning.CLEAN_COLUMNS)
+    return read_stage(spark, clean_path, stored_clean_schema(spark)).select(*cleaning.CLEAN_COLUMNS)
 
 
 def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """The streamed area-month counts."""
-    return spark.read.schema(counts_schema(spark)).parquet(counts_path).select(
-        "community_area", "month_start", "incident_count", "arrests", "domestic", "fatalities", "injuries")
-
-
-__all__ = ["run_feed_stream", "read_clean", "read_counts", "FEED_SCHEMA", "F"]
+    return read_stage(spark, counts_path, counts_schema(spark)).select("community_area", "month_start", *COUNT_COLUMNS)

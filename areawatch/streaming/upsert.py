@@ -2,42 +2,42 @@
 
 The clean table is Parquet partitioned by ``month_start`` and keeps each
 version's ``fetched_at`` (as ``_fetched_at``) so that later merges can break
-date ties. A merge:
-
-1. cleans the new records and keeps each id's winning version in the batch;
-2. finds the stored versions of the same ids (a semi-join on ``id`` that reads
-   only the id column plus the matching rows);
-3. keeps, per id, the later date, then the later fetch;
-4. rewrites only the months that lost or gained a version, first into a
-   staging folder and then over those partitions (dynamic partition
-   overwrite), so no partition is overwritten while it is being read.
-
-A month left with no rows is overwritten with an empty file. Merging the same
-batch twice leaves the table unchanged, which makes replays after a failure
-safe.
+date ties. A merge has two steps:
+
+1. :func:`prepare_merge` cleans the new records, finds the stored versions of
+   the same ids, keeps the winner of each id, and saves the new contents of all
+   months that lose or gain a version. The clean table is only read.
+2. :func:`apply_merge` puts the saved months in place of the stored ones. It
+   reads nothing but the saved merge, so it can be repeated after a stop at any
+   point and always ends with the same table.
+
+A month left with no rows is overwritten with an empty file.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from areawatch.operators import cleaning
-from areawatch.operators.panel import monthly_area_metrics
-from areawatch.session import checkpoint_root
+from areawatch.operators.panel import COUNT_COLUMNS, KEYS, add_zscores, join_indicators, monthly_area_metrics
+from areawatch.session import drop_folder, run_folder
+from areawatch.sources.stages import read_stage, stage_has_rows
 
 STORED_CLEAN_COLUMNS = (*cleaning.CLEAN_COLUMNS, "_fetched_at")
 
 
+def latest_fetched(versions: DataFrame) -> DataFrame:
+    """One version per id: the later date, then the later fetch, then a fixed order of the values."""
+    return cleaning.latest_version(versions, [F.col("date").desc(), F.col("_fetched_at").desc(), *cleaning.tie_break()])
+
+
 def clean_versions(records: DataFrame) -> DataFrame:
     """Clean rows of a batch (one winner per id) carrying their fetch time."""
     parsed = cleaning.with_event_time(records.select(*cleaning.FEED_COLUMNS, "fetched_at"))
-    typed = parsed.select(*cleaning.typed_columns(), F.col("fetched_at").alias("_fetched_at"))
-    typed = cleaning.latest_version(typed, [F.col("date").desc(), F.col("_fetched_at").desc(), *cleaning.tie_break()])
-    return typed.select(*[c for c in typed.columns if c != "_fetched_at"], *cleaning.derived_columns(),
-                        "_fetched_at").select(*STORED_CLEAN_COLUMNS)
+    typed = latest_fetched(parsed.select(*cleaning.typed_columns(), F.col("fetched_at").alias("_fetched_at")))
+    return typed.select("*", *cleaning.derived_columns()).select(*STORED_CLEAN_COLUMNS)
 
 
 def write_clean_table(df: DataFrame, path: str) -> None:
@@ -45,66 +45,75 @@ def write_clean_table(df: DataFrame, path: str) -> None:
     df.select(*STORED_CLEAN_COLUMNS).write.mode("overwrite").partitionBy("month_start").parquet(path)
 
 
-def _staging(spark: SparkSession, label: str) -> str:
-    return f"{checkpoint_root(spark)}/areawatch/staging/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def overwrite_months(new_rows: DataFrame, path: str, months: list, schema) -> None:
+def overwrite_months(new_rows: DataFrame, path: str, months: list) -> None:
     """Replaces the given month partitions of ``path`` with ``new_rows``.
 
-    ``new_rows`` must already be materialized apart from ``path``. Months with
-    rows are replaced by a dynamic partition overwrite; months left empty are
+    ``new_rows`` must be stored apart from ``path``. Months with rows are
+    replaced by a dynamic partition overwrite; months left empty are
     overwritten with an empty file.
     """
-    spark = new_rows.sparkSession
     present = {r.month_start for r in new_rows.select("month_start").distinct().collect()}
     if present:
         (new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month_start").parquet(path))
-    data_schema = [f for f in schema.fields if f.name != "month_start"]
-    for m in months:
-        if m not in present:
-            from pyspark.sql.types import StructType
-            spark.createDataFrame([], StructType(data_schema)).write.mode("overwrite").parquet(
-                f"{path}/month_start={m.isoformat()}")
+    nothing = new_rows.sparkSession.createDataFrame([], StructType([f for f in new_rows.schema if f.name != "month_start"]))
+    for month in set(months) - present:
+        nothing.write.mode("overwrite").parquet(f"{path}/month_start={month.isoformat()}")
+
+
+def prepare_merge(spark: SparkSession, table_path: str, batch_records: DataFrame, saved: str) -> None:
+    """Saves under ``saved`` what merging the records into the clean table changes.
+
+    The list of touched months is written last, as one file: once it is there, the saved
+    merge is complete (see :func:`is_prepared`).
+    """
+    write_clean_table(clean_versions(batch_records), f"{saved}/batch")
+    schema = spark.read.parquet(f"{saved}/batch").select(*STORED_CLEAN_COLUMNS).schema
+    batch = read_stage(spark, f"{saved}/batch", schema)
+    stored = read_stage(spark, table_path, schema)
+    ids = batch.select(F.col("id").alias("_id")).distinct()
+    same_id = stored["id"].eqNullSafe(ids["_id"])
+    stored.join(ids, same_id, "left_semi").write.mode("overwrite").parquet(f"{saved}/replaced")
+    replaced = read_stage(spark, f"{saved}/replaced", schema)
+    winners = latest_fetched(replaced.unionByName(batch))
+    months = [r.month_start for r in replaced.select("month_start").union(winners.select("month_start")).distinct().collect()]
+    kept = stored.where(F.col("month_start").isin(months)).join(ids, same_id, "left_anti")
+    write_clean_table(kept.unionByName(winners), f"{saved}/rows")
+    spark.createDataFrame([(m,) for m in months], "month_start date").coalesce(1).write.mode("overwrite").parquet(f"{saved}/months")
+
+
+def is_prepared(spark: SparkSession, saved: str) -> bool:
+    """True when a complete merge that changes something is saved there."""
+    return stage_has_rows(spark, f"{saved}/months")
+
+
+def apply_merge(spark: SparkSession, table_path: str, saved: str) -> list:
+    """Puts the saved months into the clean table; returns the months. Can be repeated."""
+    months = [r.month_start for r in spark.read.parquet(f"{saved}/months").collect()]
+    if months:
+        schema = spark.read.parquet(f"{saved}/batch").select(*STORED_CLEAN_COLUMNS).schema
+        overwrite_months(read_stage(spark, f"{saved}/rows", schema), table_path, months)
+    return months
 
 
 def merge_clean_batch(spark: SparkSession, table_path: str, batch_records: DataFrame) -> list:
     """Merges new feed records into the stored clean table; returns the months rewritten."""
-    batch = clean_versions(batch_records)
-    schema = batch.schema
-    stored = spark.read.schema(schema).parquet(table_path).select(*STORED_CLEAN_COLUMNS)
-    staged_batch = f"{_staging(spark, 'batch')}"
-    batch.write.parquet(staged_batch)
-    batch = spark.read.parquet(staged_batch).select(*STORED_CLEAN_COLUMNS)
-
-    ids = batch.select(F.col("id").alias("_bid")).distinct()
-    old = stored.join(ids, stored["id"].eqNullSafe(ids["_bid"]), "left_semi")
-    winners = cleaning.latest_version(old.unionByName(batch), [F.col("date").desc(), F.col("_fetched_at").desc(), *cleaning.tie_break()])
-    touched = old.select("month_start").union(winners.select("month_start")).distinct()
-    months = [r.month_start for r in touched.collect()]
-    if not months:
-        return []
-    kept = (stored.where(F.col("month_start").isin(months))
-            .join(ids, stored["id"].eqNullSafe(ids["_bid"]), "left_anti"))
-    new_rows = kept.unionByName(winners)
-    staged = _staging(spark, "months")
-    new_rows.write.partitionBy("month_start").parquet(staged)
-    overwrite_months(spark.read.schema(schema).parquet(staged).select(*STORED_CLEAN_COLUMNS),
-                     table_path, months, schema)
+    saved = run_folder(spark, "merge")
+    prepare_merge(spark, table_path, batch_records, saved)
+    months = apply_merge(spark, table_path, saved)
+    drop_folder(spark, saved)
     return months
 
 
 def recount_months(spark: SparkSession, clean_path: str, counts_path: str, months: list) -> None:
-    """Recounts monthly_area_metrics for the given months into the stored counts table."""
+    """Recounts monthly_area_metrics for the given months into the stored counts table. Can be repeated."""
     if not months:
         return
-    clean = spark.read.parquet(clean_path).where(F.col("month_start").isin(months))
-    counts = monthly_area_metrics(clean)
-    staged = _staging(spark, "counts")
+    counts = monthly_area_metrics(spark.read.parquet(clean_path).where(F.col("month_start").isin(months)))
+    staged = run_folder(spark, "recount")
     counts.write.partitionBy("month_start").parquet(staged)
-    schema = counts.schema
-    overwrite_months(spark.read.schema(schema).parquet(staged).select(*schema.names), counts_path, months, schema)
+    overwrite_months(read_stage(spark, staged, counts.schema), counts_path, months)
+    drop_folder(spark, staged)
 
 
 def refresh_stored_panel(spark: SparkSession, clean_path: str, panel_path: str, indicators: DataFrame,
@@ -115,17 +124,11 @@ def refresh_stored_panel(spark: SparkSession, clean_path: str, panel_path: str,
     depend on every row, so they are recomputed over the whole new panel. The
     new panel is staged first and then copied over the old one.
     """
-    from areawatch.operators.panel import COUNT_COLUMNS, KEYS, add_zscores, join_indicators
-
-    stored = spark.read.parquet(panel_path)
-    kept = stored.select(*KEYS, *COUNT_COLUMNS).dropDuplicates(list(KEYS))
+    counts = spark.read.parquet(panel_path).select(*KEYS, *COUNT_COLUMNS).dropDuplicates(list(KEYS))
     if months:
-        kept = kept.where(~F.col("month_start").isin(months))
         fresh = monthly_area_metrics(spark.read.parquet(clean_path).where(F.col("month_start").isin(months)))
-        counts = kept.unionByName(fresh.select(*KEYS, *COUNT_COLUMNS))
-    else:
-        counts = kept
-    new_panel = add_zscores(join_indicators(counts, indicators))
-    staged = _staging(spark, "panel")
-    new_panel.write.parquet(staged)
+        counts = counts.where(~F.col("month_start").isin(months)).unionByName(fresh.select(*KEYS, *COUNT_COLUMNS))
+    staged = run_folder(spark, "panel")
+    add_zscores(join_indicators(counts, indicators)).write.parquet(staged)
     spark.read.parquet(staged).write.mode("overwrite").parquet(panel_path)
+    drop_folder(spark, staged)
