@@ -91,9 +91,9 @@ def valid_geo_points(records: DataFrame) -> DataFrame:
     )
 
 
-def latest_version(df: DataFrame, order: Sequence[Column], key: str = "id") -> DataFrame:
-    """One row per ``key`` (nulls form one key): the first row by ``order``."""
-    w = Window.partitionBy(key).orderBy(*order)
+def latest_version(df: DataFrame, order: Sequence[Column], *keys: str) -> DataFrame:
+    """One row per id, or per ``keys`` if given (nulls form one key): the first row by ``order``."""
+    w = Window.partitionBy(*(keys or ("id",))).orderBy(*order)
     return df.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
 
 
@@ -133,13 +133,21 @@ def derived_columns() -> list[Column]:
     return [v.alias(k) for k, v in cal.items()] + [gun_related().alias("gun_related")]
 
 
+def with_feed_columns(records: DataFrame) -> DataFrame:
+    """Adds the feed columns that the records lack, as nulls: such text matches nothing and such flags are never true."""
+    absent = [c for c in FEED_COLUMNS if c not in records.columns]
+    return records.withColumns({c: F.lit(None).cast("string") for c in absent}) if absent else records
+
+
 def clean_incidents(records: DataFrame, dedup: bool = True, short_booleans: bool = False) -> DataFrame:
     """Typed, deduplicated, flagged incidents: one row per id.
 
     Rows with an unreadable event time are dropped first; then each id keeps
     its latest event time, ties going to the later ``fetched_at``. The flag is
     derived after deduplication, so the latest version of a record decides it.
+    Feed columns that the records lack count as null.
     """
+    records = with_feed_columns(records)
     has_fetch = "fetched_at" in records.columns
     parsed = with_event_time(records.select(*FEED_COLUMNS, *(["fetched_at"] if has_fetch else [])))
     typed = parsed.select(*typed_columns(short_booleans), *(["fetched_at"] if has_fetch else []))
@@ -203,15 +211,17 @@ def extract_incident_window(records: DataFrame, start=None, end=None, as_of=None
 def cap_rows(records: DataFrame, max_rows: int = 250_000) -> DataFrame:
     """The first ``max_rows`` readable records by event time, id, fetch time.
 
-    The limit is the feature: a top-k that keeps at most ``max_rows`` rows per
-    partition before the final merge.
+    Counts per day show on which day the limit falls. Earlier days are kept
+    whole, and only that day's records are sorted.
     """
-    parsed = parse_event_time(records)
-    return (
-        parsed.orderBy(F.col("date").asc(), F.col("id").asc_nulls_last(), F.col("fetched_at").asc())
-        .limit(max_rows)
-        .select("id", "date", "fetched_at")
-    )
+    parsed = parse_event_time(records).select("id", "date", "fetched_at")
+    day = F.to_date("date")
+    days = parsed.groupBy(day.alias("day")).count().withColumn("up_to", F.sum("count").over(Window.orderBy("day")))
+    last = days.where(F.col("up_to") >= max_rows).orderBy("day").first()
+    if last is None:
+        return parsed
+    on_last_day = parsed.where(day == F.lit(last["day"])).orderBy("date", F.asc_nulls_last("id"), "fetched_at")
+    return parsed.where(day < F.lit(last["day"])).unionByName(on_last_day.limit(max_rows - last["up_to"] + last["count"]))
 
 
 def union_batches(feed: DataFrame, bulk: DataFrame) -> DataFrame:

@@ -44,6 +44,11 @@ HOMICIDE = "coalesce(upper(primary_type) = 'HOMICIDE', false)"
 INJURY = ("(coalesce(upper(primary_type) = 'BATTERY', false) and "
           + contains_any("description", ("AGGRAVATED", "SHOOT", "SHOT", "HANDGUN", "FIREARM")) + ")")
 
+LATEST_FIRST = """date desc, fetched_at desc,
+    primary_type desc nulls last, description desc nulls last, location_description desc nulls last,
+    arrest desc nulls last, domestic desc nulls last, beat desc nulls last, district desc nulls last,
+    ward desc nulls last, community_area desc nulls last, latitude desc nulls last, longitude desc nulls last"""
+
 CLEAN_CTE = f"""
 parsed as (select *, {parsed_time('date')} as d from incident_records),
 typed as (
@@ -52,10 +57,7 @@ typed as (
     {code('beat')} as beat, {code('district')} as district, {code('ward')} as ward,
     {area('community_area')} as community_area, {dbl('latitude')} as latitude, {dbl('longitude')} as longitude
   from parsed where d is not null),
-dedup_typed as (select * from typed qualify row_number() over (partition by id order by date desc, fetched_at desc,
-    primary_type desc nulls last, description desc nulls last, location_description desc nulls last,
-    arrest desc nulls last, domestic desc nulls last, beat desc nulls last, district desc nulls last,
-    ward desc nulls last, community_area desc nulls last, latitude desc nulls last, longitude desc nulls last) = 1),
+dedup_typed as (select * from typed qualify row_number() over (partition by id order by {LATEST_FIRST}) = 1),
 dedup as (select * from parsed where d is not null
           qualify row_number() over (partition by id order by d desc, fetched_at desc, primary_type desc nulls last,
           description desc nulls last, arrest desc nulls last, community_area desc nulls last) = 1),
@@ -231,7 +233,68 @@ select (select list(distinct primary_type order by primary_type) from flagged wh
  (select list(distinct community_area order by community_area) from flagged where community_area is not null) as area_options,
  first_month as default_start, last_month as default_end from span"""
 
+EMERGING_HOTSPOTS = BASE + """,
+points as (select cast(floor(latitude / 0.01) as bigint) as lat_cell, cast(floor(longitude / 0.01) as bigint) as lon_cell,
+  date_diff('month', month_start, (select max(month_start) from flagged)) as age
+  from flagged where latitude is not null and longitude is not null),
+cells as (select lat_cell, lon_cell, count(*) filter (where age < 12) as recent_count,
+  count(*) filter (where age >= 12) as earlier_count from points where age < 24 group by lat_cell, lon_cell)
+select *, recent_count - earlier_count as change, cast(row_number() over (
+ order by recent_count - earlier_count desc, recent_count desc, lat_cell, lon_cell) as integer) as rank from cells"""
+INTAKE_RECONCILIATION = BASE + f""",
+versions as (select *, row_number() over (partition by id order by {LATEST_FIRST}) as version from typed),
+outcomes as (
+  select fetched_at, 'unreadable_date' as outcome from parsed where d is null
+  union all
+  select fetched_at, case when version > 1 then 'superseded' when not {GUN} then 'not_gun_related'
+    when community_area is null then 'no_area' when id is null then 'no_id' else 'counted' end from versions)
+select cast(fetched_at as date) as delivered_on, outcome, count(*) as row_count from outcomes group by all"""
+COUNT_MATURITY_BY_DELIVERY = BASE + f""",
+deliveries as (select distinct cast(date_trunc('month', fetched_at) as date) as as_of_month from incident_records),
+winners as (select as_of_month, t.* from deliveries join typed t on date_trunc('month', t.fetched_at) <= as_of_month
+  qualify row_number() over (partition by as_of_month, id order by {LATEST_FIRST}) = 1),
+counts as (select as_of_month, cast(date_trunc('month', date) as date) as month_start, count(*) as count
+  from winners where {GUN} group by all),
+final as (select month_start, count as total from counts where as_of_month = (select max(as_of_month) from deliveries))
+select as_of_month, month_start, count, count / total as completeness from counts left join final using (month_start)"""
+FILTER_MONTH_RANGE = PANEL_BASE + """
+select community_area, month_start, incident_count from panel where month_start between '2023-01-01' and '2023-06-30'"""
+FILTER_TYPES_AREAS = BASE + """
+select id, primary_type, community_area, month_start from flagged
+where primary_type in ('BATTERY', 'ROBBERY') and community_area in (25, 8, 43)"""
+FIRST_AVAILABLE_SOURCE = BASE + """
+select id, date, primary_type, description, arrest, domestic, community_area, latitude, longitude, month_start, gun_related,
+ 2 as source from clean"""
+
+US_TIME = "try_strptime({}, '%m/%d/%Y %I:%M:%S %p')"
+SHORT_FLAG = "case when lower({0}) in ('true', 't') then true when lower({0}) in ('false', 'f') then false end"
+MERGE_BULK_EXPORT = BASE + f""",
+bulk as (select cast(case_number as varchar) as id, {US_TIME.format('date')} as date, primary_type, description,
+    location_description, {SHORT_FLAG.format('arrest')} as arrest, {SHORT_FLAG.format('domestic')} as domestic,
+    {code('beat')} as beat, {code('district')} as district, {code('ward')} as ward, {area('community_area')} as community_area,
+    {dbl('latitude')} as latitude, {dbl('longitude')} as longitude,
+    epoch_us({US_TIME.format('updated_on')}) as fetched_at, 'bulk' as source
+  from bulk_export_rows where regexp_full_match(date, '{US_RE}')),
+merged as (select * from (select * replace (epoch_us(fetched_at) as fetched_at), 'feed' as source from typed
+    union all by name select * from bulk where date is not null)
+  qualify row_number() over (partition by id order by date desc, fetched_at desc nulls last, source desc,
+    {LATEST_FIRST.partition(',')[2].partition(',')[2]}) = 1)
+select id, date, primary_type, description, location_description, arrest, domestic, beat, district, ward,
+    community_area, latitude, longitude,
+    cast(year(date) as integer) as year, cast(month(date) as integer) as month, cast(day(date) as integer) as day,
+    cast(hour(date) as integer) as hour, dayname(date) as day_of_week, cast(date_trunc('month', date) as date) as month_start,
+    {GUN} as gun_related, source from merged"""
+
 QUERIES = {
+    "merge_bulk_export": MERGE_BULK_EXPORT,
+    "emerging_hotspots": EMERGING_HOTSPOTS,
+    "intake_reconciliation": INTAKE_RECONCILIATION,
+    "count_maturity_by_delivery": COUNT_MATURITY_BY_DELIVERY,
+    "filter_month_range": FILTER_MONTH_RANGE,
+    "filter_types_areas": FILTER_TYPES_AREAS,
+    "first_available_source": FIRST_AVAILABLE_SOURCE,
+    "scan_stage_csv": CLEAN_INCIDENTS,
+    "write_stage_table": AREA_MONTH_PANEL,
     "dashboard_view_kpis": DASHBOARD_VIEW_KPIS,
     "dashboard_view_scenario": DASHBOARD_VIEW_SCENARIO,
     "dashboard_view_trend": DASHBOARD_VIEW_TREND,

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areawatch.operators.panel import KEYS
-
 
 def monthly_trend(flagged: DataFrame) -> DataFrame:
     """Rows per month, oldest first, including rows without id or area."""
@@ -129,6 +127,24 @@ def hotspot_density(flagged: DataFrame, cell: float = 0.01) -> DataFrame:
     return cell_centers(counts, cell).select("lat_cell", "lon_cell", "center_lat", "center_lon", "count")
 
 
+def emerging_hotspots(counts: DataFrame, months: int = 12) -> DataFrame:
+    """Grid cells ranked by how much their incidents grew from one span of months to the next.
+
+    ``counts`` are incident counts by month and grid cell (null cells: no
+    coordinates). The recent span ends with the latest month, the earlier one
+    comes right before it. Cells that went quiet stay in, with a negative change.
+    """
+    last = counts.agg(F.max("month_start")).scalar()
+    recent = F.col("month_start") > F.add_months(last, -months)
+    cells = (counts.where("lat_cell is not null and lon_cell is not null")
+             .where(F.col("month_start") > F.add_months(last, -2 * months))
+             .groupBy("lat_cell", "lon_cell").agg(
+                 F.coalesce(F.sum(F.when(recent, F.col("count"))), F.lit(0)).cast("bigint").alias("recent_count"),
+                 F.coalesce(F.sum(F.when(~recent, F.col("count"))), F.lit(0)).cast("bigint").alias("earlier_count")))
+    order = Window.orderBy(F.desc("change"), F.desc("recent_count"), "lat_cell", "lon_cell")
+    return cells.withColumn("change", F.col("recent_count") - F.col("earlier_count")).withColumn("rank", F.row_number().over(order))
+
+
 def exploration_charts(flagged: DataFrame, panel: DataFrame, cell: float = 0.01) -> dict[str, DataFrame]:
     """The data of each exploration chart as (chart, bucket, count)."""
     def tag(df: DataFrame, chart: str, bucket) -> DataFrame:
@@ -146,9 +162,3 @@ def exploration_charts(flagged: DataFrame, panel: DataFrame, cell: float = 0.01)
         "area_total": tag(totals, "area_total", F.col("community_area")),
     }
 
-
-__all__ = [
-    "KEYS", "monthly_trend", "counts_by_hour", "counts_by_weekday", "area_totals", "kpi_totals",
-    "incident_summary", "distinct_types", "default_month_window", "top_incident_types",
-    "recent_trend", "area_domain", "hotspot_density", "exploration_charts", "exploration_tables",
-]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areawatch.operators import (cleaning, dashboard, features, filters, logistic, panel as panel_ops, risk,
+from areawatch.operators import (cleaning, dashboard, features, filters, intake, logistic, panel as panel_ops, risk,
                                  sketches, spatial, summaries)
 from areawatch.plans import refresh, report, risk_models
 from areawatch.session import run_folder
@@ -438,6 +438,37 @@ def dashboard_filter_options(spark, tables_dir):
     return dashboard.filter_options(stored_incident_counts(spark, tables_dir))
 
 
+def emerging_hotspots(spark, tables_dir, cell: float = 0.01):
+    """Grid cells by the growth of their incidents over the last twelve months."""
+    return summaries.emerging_hotspots(stored_incident_counts(spark, tables_dir, cell))
+
+
+# ---------------------------------------------------------------- feed deliveries
+
+def intake_reconciliation(spark, tables_dir):
+    """Where every delivered record ended, per delivery day; unreadable records are set aside.
+
+    Stores the unreadable records and the outcomes, and fails if the outcomes
+    do not account for every record.
+    """
+    out = run_folder(spark, "intake")
+    raw = records(spark, tables_dir)
+    quarantine = stages.write_and_read(intake.unreadable_records(raw), f"{out}/quarantine")
+    outcomes = stages.write_and_read(intake.intake_outcomes(raw), f"{out}/outcomes")
+    total, unreadable, least = outcomes.agg(
+        F.coalesce(F.sum("row_count"), F.lit(0)),
+        F.coalesce(F.sum(F.when(F.col("outcome") == "unreadable_date", F.col("row_count"))), F.lit(0)),
+        F.coalesce(F.min("row_count"), F.lit(1))).first()
+    if (total, unreadable) != (raw.count(), quarantine.count()) or least < 1:
+        raise ValueError(f"outcomes in {out} cover {total} records, {unreadable} unreadable; the feed holds other numbers")
+    return outcomes
+
+
+def count_maturity_by_delivery(spark, tables_dir):
+    """How complete each month's count was at every delivery month."""
+    return intake.count_maturity(records(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- sketches, charts and report
 
 def approx_distinct_ids_by_area_month(spark, tables_dir):
