@@ -55,11 +55,12 @@ def lag_features(panel: DataFrame) -> DataFrame:
     return with_lags(panel).select("community_area", "month_start", "incident_count", *LAGS)
 
 
-def feature_table(panel: DataFrame, lags: str = "history") -> DataFrame:
+def feature_table(panel: DataFrame, lags: str = "history", keep: tuple[str, ...] = ()) -> DataFrame:
     """Keys, z-scores with nulls set to 0, the two lags as doubles, and the label.
 
     ``lags='history'`` computes lags over the panel as given; ``'zero'`` sets
     them to 0, which is what rebuilding features on a one-row-per-area set does.
+    Panel columns in ``keep`` stay beside the features.
     """
     t = label_threshold(panel)
     base = with_lags(panel) if lags == "history" else panel.withColumns({c: F.lit(0) for c in LAGS})
@@ -68,6 +69,7 @@ def feature_table(panel: DataFrame, lags: str = "history") -> DataFrame:
         *[F.coalesce(F.col(z).cast("double"), F.lit(0.0)).alias(z) for z in z_columns(panel)],
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in LAGS],
         (F.col("incident_count") >= t).cast("int").alias("high_risk"),
+        *keep,
     )
 
 

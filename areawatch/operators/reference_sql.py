@@ -241,6 +241,13 @@ cells as (select lat_cell, lon_cell, count(*) filter (where age < 12) as recent_
   count(*) filter (where age >= 12) as earlier_count from points where age < 24 group by lat_cell, lon_cell)
 select *, recent_count - earlier_count as change, cast(row_number() over (
  order by recent_count - earlier_count desc, recent_count desc, lat_cell, lon_cell) as integer) as rank from cells"""
+NEAR_REPEAT_INCIDENTS = BASE + """,
+points as (select id, community_area, date, radians(latitude) as lat, radians(longitude) as lon
+  from flagged where latitude is not null and longitude is not null)
+select a.id, a.community_area, a.date, count(*) as predecessors, max(b.date) as last_before
+from points a join points b on b.date < a.date and b.date >= a.date - interval 14 day
+where 2 * 6371008.8 * asin(sqrt(pow(sin((b.lat - a.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2))) <= 400
+group by a.id, a.community_area, a.date"""
 INTAKE_RECONCILIATION = BASE + f""",
 versions as (select *, row_number() over (partition by id order by {LATEST_FIRST}) as version from typed),
 outcomes as (
@@ -288,6 +295,7 @@ select id, date, primary_type, description, location_description, arrest, domest
 QUERIES = {
     "merge_bulk_export": MERGE_BULK_EXPORT,
     "emerging_hotspots": EMERGING_HOTSPOTS,
+    "near_repeat_incidents": NEAR_REPEAT_INCIDENTS,
     "intake_reconciliation": INTAKE_RECONCILIATION,
     "count_maturity_by_delivery": COUNT_MATURITY_BY_DELIVERY,
     "filter_month_range": FILTER_MONTH_RANGE,

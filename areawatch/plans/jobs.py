@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areawatch.operators import (cleaning, dashboard, features, filters, intake, logistic, panel as panel_ops, risk,
+from areawatch.operators import (cleaning, dashboard, features, filters, intake, logistic, near_repeats, panel as panel_ops, risk,
                                  sketches, spatial, summaries)
 from areawatch.plans import refresh, report, risk_models
 from areawatch.session import run_folder
@@ -347,6 +347,11 @@ def logistic_risk_ranking_history(spark, tables_dir):
     return risk_models.logistic_ranking(p, fit, lags="history")
 
 
+def yearly_risk_backtest(spark, tables_dir):
+    """Whether the logistic model, trained on all earlier years, foresees each year's high-risk months."""
+    return risk_models.yearly_backtest(stored_panel(spark, tables_dir))
+
+
 def top_risk_areas(spark, tables_dir, ranking: str = "logistic"):
     if ranking == "count":
         r = risk.count_based_risk(panel(spark, tables_dir))
@@ -443,6 +448,14 @@ def emerging_hotspots(spark, tables_dir, cell: float = 0.01):
     return summaries.emerging_hotspots(stored_incident_counts(spark, tables_dir, cell))
 
 
+def near_repeat_incidents(spark, tables_dir, days: int = 14, metres: float = 400):
+    """Flagged incidents that follow others close by within ``days``."""
+    points = flagged(spark, tables_dir).where("latitude is not null and longitude is not null").select(
+        "id", "community_area", "date", "latitude", "longitude")
+    stored = stages.write_and_read(points, f"{run_folder(spark, 'near_repeats')}/points")
+    return near_repeats.near_repeats(stored, days, metres)
+
+
 # ---------------------------------------------------------------- feed deliveries
 
 def intake_reconciliation(spark, tables_dir):

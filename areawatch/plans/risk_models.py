@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areawatch.constants import SEED
+from areawatch.constants import EPS, SEED
 from areawatch.operators import features as feat
 from areawatch.operators import logistic
 from areawatch.operators.filters import latest_row_per_area
@@ -95,6 +95,43 @@ def logistic_ranking(panel: DataFrame, fit: LogisticFit, lags: str = "zero") ->
     return ranked(scored.select("community_area", "risk_score", "incident_count"), "risk_score")
 
 
+def yearly_backtest(panel: DataFrame, steps: int = 500, rate: float = 0.1) -> DataFrame:
+    """How well the logistic model foresees each year when it knows only the years before.
+
+    For every calendar year but the first, label threshold, feature scale and
+    weights come from the rows of all earlier years; the year's own rows test
+    them. Accuracy, precision, recall and f1 are null where all earlier rows have
+    the same label. A panel of one year or none gives no rows.
+    """
+    names = feat.feature_names(panel)
+    rows = cut_lineage(feat.feature_table(panel, keep=("incident_count",)).drop("high_risk").withColumn("year", F.year("month_start")))
+    years = sorted(r.year for r in rows.select("year").distinct().collect())
+    tested = F.array(*map(F.lit, years[1:])).cast("array<int>")
+    rows = rows.withColumn("test_year", F.explode(F.filter(tested, lambda y: y >= F.col("year"))))
+    known = rows.where("year < test_year").groupBy("test_year").agg(
+        F.count("*").alias("train_rows"),
+        F.percentile(F.col("incident_count").cast("double"), F.lit(0.75)).alias("threshold"),
+        F.min("incident_count").alias("least"),
+        *(F.struct(F.avg(f).alias("mean"), F.stddev_pop(f).alias("sd")).alias(f"{f}_scale") for f in names))
+    known = cut_lineage(known)
+    # One row per calendar year: small enough for a broadcast at any size of the feed.
+    labelled = rows.join(F.broadcast(known), "test_year").withColumns({
+        **{f: (F.col(f) - F.col(f"{f}_scale.mean")) / (F.col(f"{f}_scale.sd") + F.lit(EPS)) for f in names},
+        "high_risk": (F.col("incident_count") >= F.col("threshold")).cast("int")})
+    weights = logistic.fit_gradient_descents(labelled.where("year < test_year"), names, "test_year", steps=steps, rate=rate)
+    scored = None
+    for year, w in weights.items():
+        tests = logistic.predict(labelled.where((F.col("year") == year) & (F.col("test_year") == year)), names, w)
+        scored = tests if scored is None else scored.unionByName(tests)
+    if scored is None:
+        scored = labelled.withColumn("predicted", F.lit(0))
+    risky = scored.groupBy("test_year").agg(F.sum("high_risk").alias("high_risk_rows"))
+    found = logistic.classification_metrics(scored, by=("test_year",)).join(risky, "test_year").join(known, "test_year")
+    return found.select(
+        "test_year", "train_rows", "test_rows", "threshold", "high_risk_rows",
+        *(F.when(F.col("least") < F.col("threshold"), F.col(c)).alias(c) for c in ("accuracy", "precision", "recall", "f1")))
+
+
 # ---------------------------------------------------------------- forest
 
 class SingleClassError(ValueError):

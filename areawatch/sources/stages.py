@@ -25,7 +25,13 @@ CSV_OPTIONS = {
 
 
 def write_stage(df: DataFrame, path: str, partition_by: str | None = None, fmt: str = "parquet") -> None:
-    """Overwrites the stage at ``path`` with ``df``."""
+    """Overwrites the stage at ``path`` with ``df``.
+
+    With ``partition_by``, rows are first brought together by that column: small
+    partitions get one file each, large ones are split over several tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
     w = df.write.mode("overwrite").format(fmt)
     if partition_by:
         w = w.partitionBy(partition_by)

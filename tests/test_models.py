@@ -7,7 +7,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from areawatch.operators import cleaning, features, logistic
-from areawatch.plans import jobs
+from areawatch.plans import jobs, risk_models
 
 
 def test_gradient_descent_equals_numpy_steps(spark):
@@ -39,3 +39,34 @@ def test_row_cap_within_and_between_days(spark):
     for n in (0, 1, 137, len(every), len(every) + 1):
         got = cleaning.cap_rows(records, n).select("date", "id", "fetched_at").collect()
         assert sorted(map(tuple, got), key=lambda r: (r[0], r[1] is None, r[1] or "", r[2])) == every[:n]
+
+
+def test_yearly_backtest_equals_numpy(spark):
+    panel = jobs.stored_panel(spark, data_dir("sf0.01"))
+    names = features.feature_names(panel)
+    rows = features.feature_table(panel, keep=("incident_count",)).toPandas()
+    year = rows["month_start"].map(lambda d: d.year).to_numpy()
+    got = {r.test_year: r for r in risk_models.yearly_backtest(panel, steps=60).collect()}
+    assert sorted(got) == sorted(set(year))[1:]
+    for tested, r in got.items():
+        train, test = rows[year < tested], rows[year == tested]
+        threshold = np.quantile(train["incident_count"], 0.75)
+        mean, sd = train[names].mean().to_numpy(), train[names].std(ddof=0).to_numpy()
+        x, y = (train[names].to_numpy() - mean) / (sd + 1e-9), train["incident_count"].to_numpy() >= threshold
+        w = np.zeros(len(names))
+        for _ in range(60):
+            w -= 0.1 * x.T @ (1 / (1 + np.exp(-x @ w)) - y) / len(y)
+        risky = test["incident_count"].to_numpy() >= threshold
+        hit = ((test[names].to_numpy() - mean) / (sd + 1e-9)) @ w >= 0
+        assert (r.train_rows, r.test_rows, r.threshold, r.high_risk_rows) == (len(train), len(test), threshold, risky.sum())
+        if y.all():
+            assert r.accuracy is None and r.f1 is None
+        else:
+            assert np.isclose(r.accuracy, (hit == risky).mean())
+            assert np.isclose(r.recall, (hit & risky).sum() / (risky.sum() + 1e-9))
+            assert np.isclose(r.precision, (hit & risky).sum() / (hit.sum() + 1e-9))
+
+
+def test_yearly_backtest_of_one_year_is_empty(spark):
+    panel = jobs.stored_panel(spark, data_dir("sf0.001")).where("year(month_start) = 2022")
+    assert risk_models.yearly_backtest(panel, steps=2).isEmpty()
