@@ -241,6 +241,22 @@ cells as (select lat_cell, lon_cell, count(*) filter (where age < 12) as recent_
   count(*) filter (where age >= 12) as earlier_count from points where age < 24 group by lat_cell, lon_cell)
 select *, recent_count - earlier_count as change, cast(row_number() over (
  order by recent_count - earlier_count desc, recent_count desc, lat_cell, lon_cell) as integer) as rank from cells"""
+DASHBOARD_VIEW_AREA_MAP = VIEWS_BASE + """,
+features as (select unnest(json_extract_string(body, '$.features[*].properties.area_numbe')) as area
+  from (select body from boundary_documents order by fetched_at desc, doc_id desc limit 1))
+select request_id, community_area, cast(sum(incident_count) as bigint) as incident_count from selected
+where community_area in (select cast(area as integer) from features where area is not null) group by request_id, community_area"""
+EXPLORATION_TABLES = PANEL_BASE + """,
+cells as (select cast(floor(latitude / 0.01) as bigint) as y, cast(floor(longitude / 0.01) as bigint) as x
+  from flagged where latitude is not null and longitude is not null)
+select 'trend' as chart, strftime(month_start, '%Y-%m-%d') as bucket, count(*) as count from flagged group by all
+union all (select 'type', primary_type, count(*) from flagged where primary_type is not null group by all
+  order by count(*) desc, primary_type limit 20)
+union all select 'hour', cast(hour as varchar), count(*) from flagged group by all
+union all select 'weekday', day_of_week, count(*) from flagged group by all
+union all select 'hotspot', y || ':' || x, count(*) from cells group by all
+union all select 'area_total', cast(community_area as varchar), cast(sum(incident_count) as bigint) from panel group by all"""
+UNION_BATCHES = "select * from incident_records union all by name select * from bulk_export_rows"
 NEAR_REPEAT_INCIDENTS = BASE + """,
 points as (select id, community_area, date, radians(latitude) as lat, radians(longitude) as lon
   from flagged where latitude is not null and longitude is not null)
@@ -295,6 +311,9 @@ select id, date, primary_type, description, location_description, arrest, domest
 QUERIES = {
     "merge_bulk_export": MERGE_BULK_EXPORT,
     "emerging_hotspots": EMERGING_HOTSPOTS,
+    "dashboard_view_area_map": DASHBOARD_VIEW_AREA_MAP,
+    "exploration_tables": EXPLORATION_TABLES,
+    "union_batches": UNION_BATCHES,
     "near_repeat_incidents": NEAR_REPEAT_INCIDENTS,
     "intake_reconciliation": INTAKE_RECONCILIATION,
     "count_maturity_by_delivery": COUNT_MATURITY_BY_DELIVERY,

@@ -25,13 +25,12 @@ def approx_distinct_ids_by_area_month(clean: DataFrame, lg_k: int = HLL_LG_K) ->
     """
     flagged = clean.where(F.col("gun_related") & F.col("community_area").isNotNull())
     groups = flagged.groupBy("community_area", "month_start").agg(
-        F.count("id").alias("_ids"),
         F.hll_sketch_agg("id", lg_k).alias("_sketch"),
     )
     est = F.round(F.hll_sketch_estimate("_sketch")).cast("bigint")
     return groups.select(
         "community_area", "month_start",
-        F.when(F.col("_ids") == 0, F.lit(0).cast("bigint")).otherwise(est).alias("approx_ids"),
+        F.coalesce(est, F.lit(0)).cast("bigint").alias("approx_ids"),
     )
 
 

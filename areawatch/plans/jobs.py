@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from areawatch.operators import (cleaning, dashboard, features, filters, intake, logistic, near_repeats, panel as panel_ops, risk,
                                  sketches, spatial, summaries)
 from areawatch.plans import refresh, report, risk_models
-from areawatch.session import run_folder
+from areawatch.session import cut_lineage, run_folder
 from areawatch.sources import documents, stages
 from areawatch.sources import tables as T
 
@@ -537,23 +537,24 @@ def refresh_all_incidents(spark, tables_dir):
 # ---------------------------------------------------------------- stage storage
 
 def write_stage_table(spark, tables_dir, older: DataFrame | None = None):
-    """Overwrite a stage path that holds an older table with the panel; store metrics as JSON.
+    """Overwrite a stage path that holds an older table with the panel; store the model's metrics as JSON.
 
-    ``older`` is the table first stored at the path; by default the monthly
-    counts without indicators, a different table with a different schema.
+    ``older`` is the table first stored at the path; by default the counts of all
+    months but the last, a smaller table with fewer columns.
     """
     out = run_folder(spark, "write_stage_table")
     path = f"{out}/panel"
+    p = stored_panel(spark, tables_dir)
     if older is None:
-        older = panel_ops.monthly_area_metrics(clean(spark, tables_dir))
+        older = p.select("community_area", "month_start", "incident_count").where(
+            F.col("month_start") < p.agg(F.max("month_start")).scalar())
     stages.write_stage(older, path)
-    p = panel(spark, tables_dir)
     stages.write_stage(p, path)
-    stages.write_stage(spark.read.parquet(path).cache(), f"{out}/panel_again")
-    metrics = p.agg(F.count("*").cast("double").alias("accuracy"), F.lit(0.5).alias("precision"),
-                    F.lit(0.25).alias("recall"), F.lit(1.0 / 3.0).alias("f1"))
+    fit = risk_models.fit_logistic(p, solver="lbfgs")
+    metrics = cut_lineage(logistic.classification_metrics(risk_models.logistic_predictions(fit)))
     stages.write_json_record(metrics, f"{out}/metrics")
-    stages.read_json_record(spark, f"{out}/metrics", metrics.schema).collect()
+    if stages.read_json_record(spark, f"{out}/metrics", metrics.schema).collect() != metrics.collect():
+        raise ValueError(f"the metrics in {out}/metrics differ from those written")
     return stages.read_stage(spark, path, p.schema)
 
 
