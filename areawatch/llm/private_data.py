@@ -19,9 +19,9 @@ from areawatch.llm.tables import batches_of, text_column
 
 #: Kinds that are always reported alike, in the order they take at equal starts; then the added ones.
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "url", "account")
+KINDS = (*BASE_KINDS, "url", "account", "card_in_digits")
 #: Kinds that identify a person or an account; a plain address of a page does not.
-MASKED_KINDS = (*BASE_KINDS, "account")
+MASKED_KINDS = (*BASE_KINDS, "account", "card_in_digits")
 
 ACCOUNT_CUES = ("iban", "account", "acct", "passport", "ssn")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -56,6 +56,35 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def cards_within(run: str) -> list[tuple[int, int]]:
+    """Bounds of the card numbers inside a run of digit groups that is none as a whole.
+
+    A card number takes up whole groups. Those that lie inside a longer one are
+    left out; others may overlap, as the check sum does not tell which is meant.
+    """
+    groups = [m.span() for m in DIGITS.finditer(run)]
+    # Sums of the digits before each group, with the digits at odd places doubled and with those at even places.
+    sums, counts, totals = [(0, 0)], [0], [0, 0]
+    for start, end in groups:
+        for place, d in enumerate(map(int, run[start:end]), counts[-1]):
+            totals[place % 2] += d
+            totals[1 - place % 2] += sum(divmod(2 * d, 10))
+        sums.append((totals[0], totals[1]))
+        counts.append(counts[-1] + end - start)
+    found, last = [], 0
+    for a in range(len(groups)):
+        b, longest = a + 1, 0
+        while b < len(counts) and counts[b] - counts[a] <= 19:
+            plain = (counts[b] - 1) % 2
+            if counts[b] - counts[a] >= 12 and (sums[b][plain] - sums[a][plain]) % 10 == 0:
+                longest = b
+            b += 1
+        if longest > last:
+            last = longest
+            found.append((groups[a][0], groups[longest - 1][1]))
+    return found
+
+
 def passes_iban(account: str) -> bool:
     """Remainder 1 modulo 97 for international account numbers; other forms have no check sum."""
     if not account[:2].isalpha() or not account[2:4].isdigit():
@@ -78,6 +107,8 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
                     digits = run[0].replace(" ", "").replace("-", "")
                     if 12 <= len(digits) <= 19 and passes_luhn(digits):
                         found.append((at, 2, run.end()))
+                    elif len(digits) > 12:
+                        found += [(at + a, 6, at + b) for a, b in cards_within(run[0])]
             if at >= free["ip"]:
                 dotted = DOTTED.match(text, at)
                 free["ip"] = (dotted or DIGITS.match(text, at)).end()

@@ -128,6 +128,26 @@ def test_personal_data_is_masked(spark):
     assert out[2].text is None and out[3].text == "clean"
 
 
+def test_cards_beside_other_digits_are_masked():
+    # Published test card numbers with made-up dates and codes.
+    for text, want in {
+        "4111 1111 1111 1111 12/26": "[card_in_digits] 12/26",
+        "4111111111111111 123": "[card_in_digits] 123",
+        "no. 7 4111-1111-1111-1111, paid": "no. 7 [card_in_digits], paid",
+        "41111111111111112": "41111111111111112",
+    }.items():
+        assert private_data.mask(text) == want
+    rng = random.Random(8)
+    for _ in range(2000):
+        text = "".join(str(rng.randrange(10 ** rng.randint(1, 7))) + rng.choice(" -") for _ in range(rng.randint(3, 9))) + "x"
+        left = private_data.mask(text)
+        groups = [m.span() for m in re.finditer("[0-9]+", left)]
+        for k, (start, _) in enumerate(groups):
+            for _, end in groups[k:]:
+                digits = re.sub("[ -]", "", left[start:end])
+                assert not (digits.isdigit() and 12 <= len(digits) <= 19 and private_data.passes_luhn(digits)), text
+
+
 def test_near_duplicates_link_like_all_pairs(docs, none):
     prints = {r[0]: near_duplicates.simhash((r[1] or "").encode(), 2) for r in rows()}
     keys = list(prints)
