@@ -34,9 +34,14 @@ TAG = re.compile(r"<[^>]*>")
 DECLARED = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([A-Za-z]+)", re.IGNORECASE)
 
 
-def visible_text(page: str) -> str:
-    """A page's text without markup, scripts and menus."""
-    return html.unescape(TAG.sub(" ", HIDDEN.sub(" ", page)))
+def read_page(page: str) -> tuple[str, str]:
+    """The language a page declares, or "", and its text without markup, scripts and menus.
+
+    A declaration counts wherever it stands, but not inside a comment or script.
+    """
+    shown = HIDDEN.sub(" ", page)
+    declared = DECLARED.search(shown)
+    return declared[1].lower() if declared else "", html.unescape(TAG.sub(" ", shown))
 
 
 def letter_groups(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -94,10 +99,9 @@ def page_languages(pages: DataFrame, model: TextLanguage) -> DataFrame:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of(batches):
-            sources = batch["html"].to_pylist()
-            declared = [m[1].lower() if (m := DECLARED.search(s, 0, 5000)) else "" for s in sources]
-            logs = model.chances(pa.array([visible_text(s) for s in sources], pa.string()))
-            columns = [batch["page_id"], batch["url"], pa.array(declared), pa.array(list(logs), pa.list_(pa.float64()))]
+            read = [read_page(s) for s in batch["html"].to_pylist()]
+            logs = model.chances(pa.array([text for _, text in read], pa.string()))
+            columns = [batch["page_id"], batch["url"], pa.array([declared for declared, _ in read]), pa.array(list(logs), pa.list_(pa.float64()))]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "declared", "logs"])
 
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), text_column("url").alias("url"), text_column("html").alias("html"))

@@ -264,3 +264,6 @@ def test_page_language_fuses_evidence(spark):
     assert len(got) == len(pages) and got[3] == "fr" and got[21] == "en" and got[50] == "fr" and got[52] == "en"
 
 
+def test_language_is_declared_anywhere_in_the_markup():
+    assert page_language.read_page("<!-- <html lang='de'> " + "licence " * 1000 + '--><html lang="fr">x</html>')[0] == "fr"
+    assert page_language.read_page("<html><script>'<html lang=en>'</script>x</html>")[0] == ""
