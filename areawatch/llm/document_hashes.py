@@ -1,7 +1,7 @@
 """Fingerprints of documents that add up from their passages.
 
 Each passage of a text is hashed to a wide vector and the vectors are added
-modulo 2 to the power 16. The sum does not depend on the passages' order, and a
+modulo 2 to the power 32. The sum does not depend on the passages' order, and a
 passage is put in or taken out by adding or subtracting its vector. The entries
 are plus or minus one, so the length of the difference of two sums tells how
 many passages two texts do not share.
@@ -59,26 +59,26 @@ def passage_vectors(parts: list[bytes]) -> np.ndarray:
 
 def fingerprint(text: bytes) -> np.ndarray:
     """The sum of a text's passage vectors; all zero for an empty text."""
-    total = np.zeros(LANES, np.uint16)
+    total = np.zeros(LANES, np.uint32)
     parts = passages(text)
     for k in range(0, len(parts), 4096):
-        total += passage_vectors(parts[k : k + 4096]).sum(axis=0, dtype=np.int64).astype(np.uint16)
+        total += passage_vectors(parts[k : k + 4096]).sum(axis=0, dtype=np.int64).astype(np.uint32)
     return total
 
 
 def insert(total: np.ndarray, passage: bytes) -> np.ndarray:
     """The fingerprint after ``passage`` is put in."""
-    return total + passage_vectors([passage])[0].astype(np.uint16)
+    return total + passage_vectors([passage])[0].astype(np.uint32)
 
 
 def delete(total: np.ndarray, passage: bytes) -> np.ndarray:
     """The fingerprint after ``passage`` is taken out."""
-    return total - passage_vectors([passage])[0].astype(np.uint16)
+    return total - passage_vectors([passage])[0].astype(np.uint32)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated share of passages in common, 0 to 1; 1 for equal fingerprints."""
-    x, y = a.astype(np.int16).astype(np.float64), b.astype(np.int16).astype(np.float64)
+    x, y = a.astype(np.int32).astype(np.float64), b.astype(np.int32).astype(np.float64)
     size = x @ x + y @ y
     return 1.0 if not size else float(np.clip(2 * (x @ y) / size, 0.0, 1.0))
 

@@ -211,10 +211,16 @@ def test_fingerprints_add_up():
     total = document_hashes.fingerprint(b"".join(parts))
     more = document_hashes.insert(total, b"new")
     assert (more != total).any() and (document_hashes.delete(more, b"new") == total).all()
-    summed = sum(document_hashes.passage_vectors([p])[0].astype(np.uint16) for p in reversed(parts))
+    summed = sum(document_hashes.passage_vectors([p])[0].astype(np.uint32) for p in reversed(parts))
     assert (summed == total).all()
 
 
+def test_fingerprints_of_many_equal_lines_stay_comparable():
+    lines = b"the same line\n" * 40_000
+    changed = lines[: len(lines) * 3 // 4] + b"".join(b"%d\n" % k for k in range(10_000))
+    assert document_hashes.likeness(document_hashes.fingerprint(lines), document_hashes.fingerprint(changed)) > 0.9
+
+
 def test_fingerprints_follow_document_order(docs, none):
     ordered = sorted(((r[0], r[1] or "") for r in rows()), key=lambda r: -1 if r[0] is None else r[0])
     got = {r.doc_id: r for r in document_hashes.fingerprint_with_edits(docs).collect()}
