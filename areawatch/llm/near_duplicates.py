@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areawatch.llm.tables import batches_of, store, text_column
+from areawatch.llm.tables import batches_of, row_key, store, text_column
 
 BITS = 64
 #: Fingerprints that one task compares with each other; fuller buckets are split into blocks.
@@ -45,16 +45,16 @@ def simhash(text: bytes, width: int) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id and the SimHash of each whole text, as a signed 64-bit integer; null texts are empty."""
+def fingerprints(docs: DataFrame, width: int, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``keys`` and the SimHash of each whole text, as a signed 64-bit integer; null texts are empty."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of(batches):
             values = np.array([simhash(t, width) for t in batch["text"].cast(pa.binary()).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(values.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([*(batch[k] for k in keys), pa.array(values.view(np.int64))], [*keys, "fp"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_column().alias("text"))
-    return texts.mapInArrow(hashed, "doc_id long, fp long")
+    texts = docs.select(*(F.col(k).cast("long").alias(k) for k in keys), text_column().alias("text"))
+    return texts.mapInArrow(hashed, ", ".join(f"{k} long" for k in (*keys, "fp")))
 
 
 def bit_statistics(distinct: DataFrame) -> tuple[np.ndarray, int]:
@@ -264,6 +264,12 @@ def connected(edges: DataFrame, label: str = "components") -> DataFrame:
         before = now
 
 
+def with_roots(distinct: DataFrame, distance: int) -> DataFrame:
+    """``distinct`` (fp, first_doc) with the root that all linked fingerprints share."""
+    roots = connected(links(distinct, distance))
+    return distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", "first_doc", F.coalesce("root", "fp").alias("root"))
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 4, distance: int = 4) -> DataFrame:
     """Each document's fingerprint and the group it belongs to.
 
@@ -273,10 +279,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 4, distance: int = 4) ->
     """
     prints = store(fingerprints(docs, width), "fingerprints")
     distinct = store(prints.groupBy("fp").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
-    roots = connected(links(distinct, distance))
-    rooted = distinct.join(roots, distinct["fp"] == roots["node"], "left").select(
-        "fp", "first_doc", F.coalesce("root", "fp").alias("root")
-    )
+    rooted = with_roots(distinct, distance)
     firsts = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     groups = rooted.join(firsts, "root").select("fp", "component_id")
     return prints.join(groups, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
@@ -285,10 +288,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 4, distance: int = 4) ->
 def one_of_each_group(docs: DataFrame, width: int = 4, distance: int = 4) -> DataFrame:
     """``docs`` with only the smallest doc_id of each group of near duplicates.
 
-    A row that is there twice, with equal doc_id and text, stays once. Rows without
-    doc_id stay unless all groups they are in have a document with one.
+    Every group keeps one row. One without doc_id stays only if no row of its group
+    has one; among such rows, and among those with equal doc_id, a hash decides.
     """
-    groups = near_duplicate_groups(docs, width, distance)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
-    return rows.dropDuplicates(["doc_id", "text"])
+    keyed = docs.select("doc_id", "text", row_key().alias("row_key"))
+    prints = store(fingerprints(keyed, width, ("doc_id", "row_key")), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
+    distinct = store(prints.groupBy("fp").agg(first.alias("first_doc")), "distinct-fingerprints")
+    firsts = with_roots(distinct, distance).groupBy("root").agg(F.min("first_doc").alias("first_doc"))
+    kept = firsts.select("first_doc.row_key")
+    # Both steps go by the same key, so that the texts are shuffled once.
+    return docs.withColumn("row_key", row_key()).join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)

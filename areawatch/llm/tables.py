@@ -33,6 +33,11 @@ def text_column(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def row_key() -> Column:
+    """A key for each row by its doc_id and text, so that rows without doc_id can be told apart."""
+    return F.xxhash64("doc_id", "text")
+
+
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areawatch.llm import decontamination, labelled, near_duplicates, packing, private_data, toxicity
-from areawatch.llm.tables import documents, store, tokenizer_file
+from areawatch.llm.tables import documents, row_key, store, tokenizer_file
 from areawatch.sources.tables import read_table
 
 
@@ -29,9 +29,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents without ten consecutive words of a benchmark item."""
-    found = decontamination.find_passages(decontamination.build_index(docs), read_table(spark, sf_dir, "benchmark"), width=10)
-    hit = found.where(F.size("matches") > 0).select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    index = decontamination.build_index(docs.select(row_key().alias("doc_id"), "text"))
+    found = decontamination.find_passages(index, read_table(spark, sf_dir, "benchmark"), width=10)
+    hit = found.where(F.size("matches") > 0).select(F.col("doc_id").alias("hit_key")).distinct()
+    return docs.join(hit, row_key() == F.col("hit_key"), "left_anti")
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

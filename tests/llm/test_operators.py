@@ -10,8 +10,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from areawatch.llm import (
     decontamination, document_hashes, grammar_ids, line_quality, near_duplicates, packing, page_language, private_data,
     token_counts, toxicity,
@@ -177,6 +179,19 @@ def test_full_buckets_are_split_without_losing_links(spark):
     assert near_duplicates.connected(edges).select("root").distinct().count() == 1
 
 
+def test_rows_without_id_are_filtered_like_others(spark, tmp_path):
+    a, b, passage = (" ".join(f"{c}{k}" for k in range(n)) for c, n in (("a", 3000), ("b", 3000), ("w", 12)))
+    made_up = [(None, a), (None, a), (None, a + " x"), (None, b), (7, b), (7, a + " y"), (9, b), (None, passage), (None, "other words")]
+    docs = spark.createDataFrame(made_up, "doc_id long, text string")
+    kept = sorted(((r.doc_id, r.text) for r in near_duplicates.one_of_each_group(docs).collect()), key=str)
+    assert kept == sorted([(7, a + " y"), (7, b), (None, passage), (None, "other words")], key=str)
+    alone = near_duplicates.one_of_each_group(docs.where("doc_id is null")).collect()
+    assert len(alone) == 4 and all(r.doc_id is None for r in alone)
+    spark.createDataFrame([("i", passage)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert clean.columns == docs.columns and clean.count() == len(made_up) - 1 and clean.where(F.col("text") == passage).count() == 0
+
+
 @pytest.mark.parametrize("segment_words", [50, 1_000_000])
 def test_passages_equal_a_scan_of_all_windows(spark, docs, segment_words):
     texts = {r[0]: (r[1] or "").lower() for r in rows()}
