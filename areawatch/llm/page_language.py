@@ -78,13 +78,13 @@ class TextLanguage:
 def train_text_model(docs: DataFrame, size: int = TRAINING_DOCUMENTS) -> TextLanguage:
     """Learn letter groups from at most about ``size`` texts (text, lang), equally many per language.
 
-    Rows with a null are not used.
+    Copies of a text count once. Rows with a null are not used.
     """
     known = docs.select(text_column().alias("text"), "lang").where("lang is not null and length(text) between 40 and 200000")
-    counts = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    counts = {r.lang: r.n for r in known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     part = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     wanted = [(F.col("lang") == k) & (part < int(1_000_000 * min(1.0, size / len(counts) / n))) for k, n in counts.items()]
-    rows = known.where(reduce(Column.__or__, wanted, F.lit(False))).collect()
+    rows = sorted(known.where(reduce(Column.__or__, wanted, F.lit(False))).distinct().collect())
     return TextLanguage([r.text for r in rows], [r.lang for r in rows])
 
 

@@ -288,3 +288,9 @@ def test_page_language_fuses_evidence(spark):
 def test_language_is_declared_anywhere_in_the_markup():
     assert page_language.read_page("<!-- <html lang='de'> " + "licence " * 1000 + '--><html lang="fr">x</html>')[0] == "fr"
     assert page_language.read_page("<html><script>'<html lang=en>'</script>x</html>")[0] == ""
+
+
+def test_copies_of_a_text_train_the_language_model_once(spark):
+    texts = [(t * 3, "en" if k % 2 else "fr") for k, t in enumerate(invented(20))]
+    once, often = (spark.createDataFrame(texts + texts[:1] * n, "text string, lang string") for n in (0, 500))
+    assert (page_language.train_text_model(often).logs == page_language.train_text_model(once).logs).all()
