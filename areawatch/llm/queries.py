@@ -22,7 +22,7 @@ from areawatch.llm import (
     token_counts,
     toxicity,
 )
-from areawatch.llm.tables import documents, tokenizer_file
+from areawatch.llm.tables import documents, store, tokenizer_file
 from areawatch.sources.tables import read_table
 
 
@@ -56,10 +56,12 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token counts of whole texts, and how much of each fits into 1024 tokens."""
-    counts = token_counts.count_prefix_tokens(
-        documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"), budget=1024, keep_steps=False
-    )
+    """Token counts of whole texts, and how much of each fits into 1024 tokens.
+
+    The counts of all prefixes are stored with them, for questions about other budgets.
+    """
+    counted = token_counts.count_prefix_tokens(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"), budget=1024)
+    counts = store(counted, "prefix-token-counts")
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"), "chars_within_budget")
 
 

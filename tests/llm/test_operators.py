@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import glob
 import random
 import re
 
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from areawatch.llm import (
     decontamination, document_hashes, grammar_ids, line_quality, near_duplicates, packing, page_language, private_data,
-    token_counts, toxicity,
+    queries, token_counts, toxicity,
 )
 from areawatch.llm.tables import tokenizer_file
 
@@ -104,6 +105,15 @@ def test_token_counts_of_every_prefix(docs):
         assert token_counts.tokens_at(r.steps, r.chars_within_budget) <= 20
 
 
+def test_counts_of_all_prefixes_are_stored(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    folder = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+    before = set(glob.glob(f"{folder}/**/prefix-token-counts*", recursive=True))
+    got = {r.doc_id: r.n_tokens for r in queries.document_token_counts(spark, str(tmp_path)).collect()}
+    (stored,) = set(glob.glob(f"{folder}/**/prefix-token-counts*", recursive=True)) - before
+    assert {r.doc_id: token_counts.tokens_at(r.steps, len(r.steps)) for r in spark.read.parquet(stored).collect()} == got
+
+
 def test_personal_data_equals_plain_patterns():
     rng = random.Random(5)  # invented contact details, broken ones among them
     bits = ["a.b@c.de", "@", "x@y", "1.2.3.4", "300.1.1.1", "4111 1111 1111 1111", "+49 (30) 123-4567", "+1", "5.6", " ", ",", "é", "7", "-", "b@b.b@c.d"]
