@@ -18,6 +18,7 @@ from areawatch.llm import (
     near_duplicates,
     packing,
     page_language,
+    piece_merges,
     private_data,
     token_counts,
     toxicity,
@@ -115,3 +116,15 @@ def languages_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every web page, with the text model learnt from documents of known language."""
     model = page_language.train_text_model(documents(spark, tables_dir))
     return page_language.page_languages(read_table(spark, tables_dir, "pages"), model)
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of every text by the 32k piece vocabulary, and the text they decode to, as digests."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    decoded = piece_merges.decode_ids(piece_merges.encode_texts(documents(spark, tables_dir), model), model)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

@@ -63,10 +63,14 @@ class PieceTable:
     ``learn`` gets new pieces and yields some of them, the numbers of all these
     in one array, and where each one's numbers end in it. Pieces are known by
     their 128-bit hash, which takes a tenth of the memory of the pieces themselves.
+    ``bounds`` says where texts are cut into pieces.
     """
 
-    def __init__(self, learn: Callable[[list[str]], Iterable[tuple[list[str], np.ndarray, np.ndarray]]], kind: type):
-        self.learn, self.kind = learn, kind
+    def __init__(
+        self, learn: Callable[[list[str]], Iterable[tuple[list[str], np.ndarray, np.ndarray]]], kind: type,
+        bounds: Callable[[np.ndarray, np.ndarray], np.ndarray] = piece_bounds,
+    ):
+        self.learn, self.kind, self.bounds = learn, kind, bounds
         self._forget()
 
     def _forget(self) -> None:
@@ -99,7 +103,7 @@ class PieceTable:
     def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' numbers in one array, and where each text's start (one more at the end)."""
         data, at = text_bytes(texts)
-        bounds = piece_bounds(data, at)
+        bounds = self.bounds(data, at)
         pieces = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
         )
