@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areawatch.llm import (
+    conversation_trie,
     decontamination,
     document_hashes,
     grammar_ids,
@@ -128,3 +129,13 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def trie_of_conversations(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """Every shared beginning of the conversations, what sharing it saves, and who ends there as a digest."""
+    paths = store(conversation_trie.conversation_paths(turns, conv_ids), "conversation-paths")
+    nodes = conversation_trie.build_trie(paths).join(conversation_trie.digests_of_ends(paths), "node", "left")
+    return nodes.select(
+        "conv_id", "depth", "parent_conv_id", *conversation_trie.COUNTS,
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
