@@ -21,6 +21,7 @@ from areawatch.llm import (
     page_language,
     piece_merges,
     private_data,
+    token_alignment,
     token_counts,
     toxicity,
 )
@@ -139,3 +140,13 @@ def trie_of_conversations(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
         "conv_id", "depth", "parent_conv_id", *conversation_trie.COUNTS,
         F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
     )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in each document, and how usual these links are in all of them."""
+    aligned = token_alignment.align_tokens(
+        documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    scored = token_alignment.link_scores(store(aligned.withColumn("groups", digest), "aligned-tokens"))
+    return scored.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"), "n_lone")
