@@ -9,7 +9,7 @@ statistics that follow run on a small table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areawatch.constants import EPS, INDICATORS
@@ -54,6 +54,27 @@ def join_indicators(monthly: DataFrame, indicators: DataFrame) -> DataFrame:
     return joined.select(*KEYS, *COUNT_COLUMNS, *extra, *indicator_columns(indicators))
 
 
+def join_indicators_in_force(monthly: DataFrame, editions: DataFrame) -> DataFrame:
+    """Joins each area-month to the indicator edition in force on the first day of its month.
+
+    ``editions`` holds indicator rows with ``effective_from``, the date from which
+    their edition counts. Months and editions are lined up by date, and every month
+    takes the last edition up to it; this list has one row per month or edition.
+    Then area-months meet their edition's row for the area by an ordinary join. An
+    area that the edition lacks keeps its row with null indicators, and so do months
+    before the first edition; older editions are not consulted.
+    """
+    starts = editions.select(F.col("effective_from").cast("date").alias("day")).where("day is not null").distinct()
+    days = starts.withColumn("in_force_from", F.col("day")).unionByName(
+        monthly.select(F.col("month_start").alias("day")).distinct(), allowMissingColumns=True)
+    latest = F.max("in_force_from").over(Window.orderBy("day"))
+    in_force = days.select(F.col("day").alias("month_start"), latest.alias("in_force_from")).distinct()
+    dated = monthly.join(broadcast_if_small(in_force), "month_start", "left")
+    lines = editions.select("community_area", F.col("effective_from").cast("date").alias("in_force_from"), *indicator_columns(editions))
+    return dated.join(broadcast_if_small(lines), ["community_area", "in_force_from"], "left").select(
+        "community_area", "month_start", "incident_count", "in_force_from", *indicator_columns(editions))
+
+
 def indicator_zscores(joined: DataFrame) -> DataFrame:
     """n, mean and sample deviation of each indicator over the joined panel.
 

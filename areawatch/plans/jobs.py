@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areawatch.operators import (cleaning, dashboard, features, filters, intake, logistic, near_repeats, panel as panel_ops, risk,
-                                 sketches, spatial, summaries)
+from areawatch.operators import (boundaries, cleaning, dashboard, features, filters, hotspot_maps, intake, logistic, near_repeats,
+                                 panel as panel_ops, risk, sketches, spatial, summaries)
 from areawatch.plans import refresh, report, risk_models
 from areawatch.session import cut_lineage, run_folder
 from areawatch.sources import documents, stages
@@ -394,6 +394,22 @@ def area_totals_with_boundaries(spark, tables_dir):
                                                T.boundary_documents(spark, tables_dir))
 
 
+def locate_missing_areas(spark, tables_dir):
+    """Areas of incidents that came without an area number, by the boundary around them."""
+    return boundaries.locate_missing_areas(clean(spark, tables_dir), T.boundary_documents(spark, tables_dir))
+
+
+def smoothed_hotspots(spark, tables_dir):
+    """The smooth density surface of flagged incidents on map pixels."""
+    surface = hotspot_maps.smoothed_density(flagged(spark, tables_dir))
+    return hotspot_maps.relative_density(stages.write_and_read(surface, f"{run_folder(spark, 'smoothed_hotspots')}/surface"))
+
+
+def zoom_level_hotspots(spark, tables_dir):
+    """Counts of flagged incidents in map squares from city to block size."""
+    return hotspot_maps.zoom_level_counts(flagged(spark, tables_dir))
+
+
 def stored_incident_counts(spark, tables_dir, cell: float | None = None) -> DataFrame:
     """Flagged incidents counted once by month, type and area (and grid cell), stored for the views."""
     counts = dashboard.incident_counts(flagged(spark, tables_dir), cell)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
-# Largest dimension, in rows, that is shipped whole to every executor.
+# Largest dimension, in rows and in bytes of its text form, that is shipped whole to every executor.
 BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_BYTE_LIMIT = 64 << 20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -54,6 +55,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after counting it; a larger side is shuffled."""
-    return F.broadcast(df) if df.count() <= limit else df
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, most_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast ``df`` only after measuring its rows and bytes; a larger side is shuffled."""
+    size = F.coalesce(F.sum(F.length(F.to_json(F.struct("*")))), F.lit(0))
+    rows, size = df.agg(F.count("*"), size).first()
+    return F.broadcast(df) if rows <= limit and size <= most_bytes else df
