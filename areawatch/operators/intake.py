@@ -39,17 +39,16 @@ def intake_outcomes(records: DataFrame) -> DataFrame:
     return kept.unionByName(rest.where("row_count <> 0"))
 
 
-def count_maturity(records: DataFrame) -> DataFrame:
-    """Gun-related incidents per month as known at each delivery month, and their share of the final count.
+def known_counts(records: DataFrame) -> DataFrame:
+    """Gun-related incidents per month as deliveries changed them: month_start, since, next and count.
 
-    A version of a record counts from the delivery month in which it beats all
-    earlier ones until a better one arrives. Each such change adds or takes one
-    from a month's count, so every delivery month is answered in one pass.
+    A count holds from the delivery month ``since`` until the one named ``next``
+    (null: to the end); counts of 0 are left out. A version of a record counts from
+    the delivery month in which it beats all earlier ones until a better one
+    arrives. Each such change adds or takes one from a month's count, so every
+    delivery month is answered in one pass.
     """
     delivered = F.trunc(delivery_day("fetched_at"), "month")
-    as_of = records.select(delivered.alias("as_of_month")).distinct()
-    last = as_of.agg(F.max("as_of_month")).scalar()
-
     parsed = cleaning.with_event_time(records.select(*cleaning.FEED_COLUMNS, "fetched_at"))
     typed = parsed.select(*cleaning.typed_columns(), "fetched_at", delivered.alias("since"))
     # Fields in the order in which versions are compared; nulls are smallest.
@@ -63,12 +62,46 @@ def count_maturity(records: DataFrame) -> DataFrame:
                .where("gun_related"))
     changes = (winners.select("month_start", F.expr("stack(2, since, 1, until, -1) as (since, change)"))
                .where("since is not null").groupBy("month_start", "since").agg(F.sum("change").alias("change")))
-
     by_month = Window.partitionBy("month_start").orderBy("since")
+    return changes.select("month_start", "since", F.lead("since").over(by_month).alias("next"),
+                          F.sum("change").over(by_month).alias("count")).where("count > 0")
+
+
+def count_maturity(records: DataFrame) -> DataFrame:
+    """Gun-related incidents per month as known at each delivery month, and their share of the final count."""
+    as_of = records.select(F.trunc(delivery_day("fetched_at"), "month").alias("as_of_month")).distinct()
+    last = as_of.agg(F.max("as_of_month")).scalar()
     until = F.coalesce(F.add_months("next", -1), last)
-    known = (changes.select("month_start", "since", F.sum("change").over(by_month).alias("count"),
-                            F.lead("since").over(by_month).alias("next")).where("count > 0")
-             .select("month_start", "count", F.explode(F.sequence("since", until, F.expr("interval 1 month"))).alias("as_of_month")))
+    known = known_counts(records).select(
+        "month_start", "count", F.explode(F.sequence("since", until, F.expr("interval 1 month"))).alias("as_of_month"))
     final = F.max(F.when(F.col("as_of_month") == last, F.col("count"))).over(Window.partitionBy("month_start"))
     return known.join(as_of, "as_of_month", "left_semi").select(
         "as_of_month", "month_start", "count", (F.col("count") / final).alias("completeness"))
+
+
+def estimate_incomplete_months(known: DataFrame) -> DataFrame:
+    """What recent months' counts will grow to, judged by how earlier months grew after as many months.
+
+    ``known`` are the stored ``known_counts``. The estimate is made at the end of the
+    latest month with incidents. The counts of all months that were one month older
+    later on tell by which factor counts grow at each age; a month's estimate is its
+    count so far times the factors of all ages ahead of it. Returns month_start,
+    known_count, factor, estimate and final_count (what the whole table shows).
+    """
+    final = known.where("next is null").select("month_start", F.col("count").alias("final_count"))
+    now = final.agg(F.max("month_start")).scalar()
+    start, end = F.greatest("since", "month_start"), F.least(F.coalesce(F.add_months("next", -1), now), now)
+    ages = known.where(start <= end).select(
+        "month_start", "count", F.explode(F.sequence(start, end, F.expr("interval 1 month"))).alias("as_of")).withColumn(
+        "age", F.months_between("as_of", "month_start").cast("int"))
+    # One row per age: as many as the table has months.
+    before = F.sum(F.when(F.col("as_of") < now, F.col("count")))
+    grown = ages.groupBy("age").agg(before.alias("lower"), F.sum("count").alias("count")).select(
+        "age", "lower", F.lead("count").over(Window.orderBy("age")).alias("upper"),
+        (F.lead("age").over(Window.orderBy("age")) == F.col("age") + 1).alias("follows"))
+    growth = F.when(F.col("follows"), F.col("upper")).otherwise(0) / F.col("lower")
+    factors = grown.where("lower > 0").agg(F.array_sort(F.collect_list(F.struct("age", growth.alias("growth"))))).scalar()
+    factor = F.aggregate(F.filter("factors", lambda g: g["age"] >= F.col("age")), F.lit(1.0), lambda total, g: total * g["growth"])
+    today = ages.where(F.col("as_of") == now).withColumn("factors", factors).withColumn("factor", factor)
+    return today.join(final, "month_start", "left").select(
+        "month_start", F.col("count").alias("known_count"), "factor", (F.col("count") * F.col("factor")).alias("estimate"), "final_count")

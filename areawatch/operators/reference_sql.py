@@ -308,7 +308,44 @@ select id, date, primary_type, description, location_description, arrest, domest
     cast(hour(date) as integer) as hour, dayname(date) as day_of_week, cast(date_trunc('month', date) as date) as month_start,
     {GUN} as gun_related, source from merged"""
 
+ON_MAP = """
+points as (select latitude as lat, longitude as lon from flagged where abs(latitude) < 90 and longitude is not null),
+placed as (select {0} * (lon + 180) / 360 as x, {0} * (1 - ln(tan(radians(lat)) + 1 / cos(radians(lat))) / pi()) / 2 as y from points),
+pixels as (select cast(floor(x) as bigint) as x, cast(floor(y) as bigint) as y, count(*) as n from placed
+  where x >= 0 and y >= 0 and x < {0} and y < {0} group by all)"""
+SMOOTHED_HOTSPOTS = BASE + "," + ON_MAP.format(512 * 2**9) + """,
+moves as (select a.d as dx, b.d as dy, exp(-0.045 * (a.d * a.d + b.d * b.d)) as weight
+  from range(-10, 11) a(d), range(-10, 11) b(d)),
+surface as (select x + dx as pixel_x, y + dy as pixel_y, sum(n * weight) as density from pixels, moves group by all)
+select *, density / (select max(density) from surface) as relative from surface
+where pixel_x between 0 and 262143 and pixel_y between 0 and 262143"""
+ZOOM_LEVEL_HOTSPOTS = BASE.replace("with ", "with recursive ", 1) + "," + ON_MAP.format(2**18) + """,
+tiles as (select cast(z as integer) as zoom, x >> (18 - z) as tile_x, y >> (18 - z) as tile_y, cast(sum(n) as bigint) as count
+  from pixels, range(9, 19) t(z) group by all),
+reached as (select * from tiles where zoom = 9 union all
+  select t.* from tiles t join reached r on t.zoom = r.zoom + 1 and t.tile_x >> 1 = r.tile_x and t.tile_y >> 1 = r.tile_y
+  where r.count > 100)
+select *, count > 100 and zoom < 18 as split from reached"""
+ESTIMATE_INCOMPLETE_MONTHS = BASE + f""",
+final as (select month_start, count(*) as final_count from flagged group by all),
+now as (select max(month_start) as v from final),
+moments as (select cast(m as date) as as_of from now, unnest(generate_series(
+  (select least(min(month_start), min(cast(fetched_at as date))) from final, incident_records)::timestamp, v, interval 1 month)) t(m)),
+ends as (select distinct cast(date_trunc('month', as_of) as date) as as_of from moments),
+winners as (select as_of, t.* from ends join typed t on date_trunc('month', t.fetched_at) <= as_of
+  qualify row_number() over (partition by as_of, id order by {LATEST_FIRST}) = 1),
+known as (select cast(date_trunc('month', date) as date) as m, datediff('month', date_trunc('month', date), as_of) as d, count(*) as n
+  from winners where {GUN} and date_trunc('month', date) <= as_of group by all),
+growth as (select a.d, coalesce(sum(b.n), 0) / sum(a.n) as g from known a left join known b on a.m = b.m and b.d = a.d + 1, now
+  where a.m + to_months(cast(a.d + 1 as integer)) <= v group by a.d),
+latest as (select m as month_start, n as known_count, d from known, now where m + to_months(cast(d as integer)) = v),
+factors as (select month_start, known_count, coalesce(product(g), 1) as factor from latest left join growth on growth.d >= latest.d group by all)
+select month_start, known_count, factor, known_count * factor as estimate, final_count from factors left join final using (month_start)"""
+
 QUERIES = {
+    "smoothed_hotspots": SMOOTHED_HOTSPOTS,
+    "zoom_level_hotspots": ZOOM_LEVEL_HOTSPOTS,
+    "estimate_incomplete_months": ESTIMATE_INCOMPLETE_MONTHS,
     "merge_bulk_export": MERGE_BULK_EXPORT,
     "emerging_hotspots": EMERGING_HOTSPOTS,
     "dashboard_view_area_map": DASHBOARD_VIEW_AREA_MAP,

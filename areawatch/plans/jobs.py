@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areawatch.operators import (boundaries, cleaning, dashboard, features, filters, hotspot_maps, intake, logistic, near_repeats,
+from areawatch.operators import (area_series, boundaries, cleaning, clusters, dashboard, features, filters, hotspot_maps, intake, logistic, near_repeats,
                                  panel as panel_ops, risk, sketches, spatial, summaries)
 from areawatch.plans import refresh, report, risk_models
 from areawatch.session import cut_lineage, run_folder
@@ -399,6 +399,15 @@ def locate_missing_areas(spark, tables_dir):
     return boundaries.locate_missing_areas(clean(spark, tables_dir), T.boundary_documents(spark, tables_dir))
 
 
+def area_clusters(spark, tables_dir):
+    """Areas with many incidents that lie among others like them."""
+    docs = T.boundary_documents(spark, tables_dir)
+    with_boundary = spatial.feature_areas(docs).select("community_area").distinct()
+    totals = summaries.area_totals(panel(spark, tables_dir)).join(with_boundary, "community_area", "left_semi")
+    stored = stages.write_and_read(totals, f"{run_folder(spark, 'area_clusters')}/totals")
+    return clusters.area_clusters(stored, boundaries.neighbouring_areas(docs))
+
+
 def smoothed_hotspots(spark, tables_dir):
     """The smooth density surface of flagged incidents on map pixels."""
     surface = hotspot_maps.smoothed_density(flagged(spark, tables_dir))
@@ -498,6 +507,29 @@ def count_maturity_by_delivery(spark, tables_dir):
     return intake.count_maturity(records(spark, tables_dir))
 
 
+def estimate_incomplete_months(spark, tables_dir):
+    """What recent months' counts will have grown to once late records have arrived."""
+    known = intake.known_counts(records(spark, tables_dir))
+    return intake.estimate_incomplete_months(stages.write_and_read(known, f"{run_folder(spark, 'known_counts')}/known"))
+
+
+# ---------------------------------------------------------------- areas over time
+
+def stored_monthly_metrics(spark, tables_dir) -> DataFrame:
+    """Gun-related counts per area and month, stored once for the steps that read them again."""
+    return stages.write_and_read(monthly_area_metrics(spark, tables_dir), f"{run_folder(spark, 'monthly_metrics')}/monthly")
+
+
+def area_trend_breaks(spark, tables_dir):
+    """Months in which an area's level of gun-related incidents changed lastingly."""
+    return area_series.trend_breaks(stored_monthly_metrics(spark, tables_dir))
+
+
+def area_forecast(spark, tables_dir):
+    """Each area's gun-related incidents for the next twelve months, with error bounds."""
+    return area_series.area_forecast(stored_monthly_metrics(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- sketches, charts and report
 
 def approx_distinct_ids_by_area_month(spark, tables_dir):
