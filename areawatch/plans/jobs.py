@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areawatch.operators import (area_series, boundaries, cleaning, clusters, dashboard, features, filters, hotspot_maps, intake, logistic, near_repeats,
+from areawatch.operators import (area_series, boundaries, calibration, cleaning, clusters, dashboard, features, filters, hotspot_maps, intake, logistic, near_repeats,
                                  panel as panel_ops, risk, sketches, spatial, summaries)
 from areawatch.plans import refresh, report, risk_models
 from areawatch.session import cut_lineage, run_folder
@@ -352,6 +352,19 @@ def yearly_risk_backtest(spark, tables_dir):
     return risk_models.yearly_backtest(stored_panel(spark, tables_dir))
 
 
+def calibrate_risk(spark, tables_dir):
+    """How well the logistic probabilities and the risks calibrated from them rank and fit the test rows.
+
+    The test rows' risks are stored as a table of their own.
+    """
+    fit = risk_models.fit_logistic(stored_panel(spark, tables_dir))
+    out = run_folder(spark, "calibrate_risk")
+    risks = stages.write_and_read(risk_models.calibrated_risks(fit), f"{out}/labelled")
+    stages.write_stage(risks.select("community_area", "month_start", "probability", "calibrated"), f"{out}/risks")
+    raw = calibration.score_quality(risks.withColumnRenamed("probability", "raw"), "raw")
+    return raw.unionByName(calibration.score_quality(risks, "calibrated"))
+
+
 def top_risk_areas(spark, tables_dir, ranking: str = "logistic"):
     if ranking == "count":
         r = risk.count_based_risk(panel(spark, tables_dir))

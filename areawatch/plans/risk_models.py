@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from areawatch.constants import EPS, SEED
 from areawatch.operators import features as feat
-from areawatch.operators import logistic
+from areawatch.operators import calibration, logistic
 from areawatch.operators.filters import latest_row_per_area
 from areawatch.operators.risk import ranked
 from areawatch.session import cut_lineage
@@ -132,6 +132,14 @@ def yearly_backtest(panel: DataFrame, steps: int = 500, rate: float = 0.1) -> Da
         *(F.when(F.col("least") < F.col("threshold"), F.col(c)).alias(c) for c in ("accuracy", "precision", "recall", "f1")))
 
 
+def calibrated_risks(fit: LogisticFit) -> DataFrame:
+    """The model's probability and calibrated risk of each test row, both rounded to nine decimals."""
+    scored = logistic.predict(feat.scaled(fit.split, fit.stats), fit.features, fit.weights).select(
+        "community_area", "month_start", "split", "high_risk", F.round("probability", 9).alias("probability"))
+    steps = calibration.fit_calibration(scored.where(F.col("split") == "train"))
+    return calibration.calibrated(scored.where(F.col("split") == "test").drop("split"), steps)
+
+
 # ---------------------------------------------------------------- forest
 
 class SingleClassError(ValueError):
