@@ -74,19 +74,25 @@ class TextConvolution:
         vectors, n = self.embeddings[ids], len(ids) - width + 1
         return sum(vectors[j : j + n] @ self.filters[width][j] for j in range(width)) + self.biases[width]
 
-    def pooled(self, buckets: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Each filter's greatest response in each text, at least 0. Long texts are taken stretch by stretch."""
+    def pooled(self, buckets: np.ndarray, at: np.ndarray, stretch: int = STRETCH) -> np.ndarray:
+        """Each filter's greatest response in each text, at least 0. Long texts are taken stretch by stretch.
+
+        A text's places are those of its words and one more, so a filter sees its own words only.
+        """
         ids, starts = spaced(self.slots[buckets], at)
+        ends = starts + np.diff(at) + 1
         found = np.zeros((len(at) - 1, len(WIDTHS) * FILTERS), np.float32)
-        for a in range(0, len(ids), STRETCH):
-            part = ids[a : a + STRETCH + max(WIDTHS) - 1]
-            first, last = np.searchsorted(starts, [a, min(a + STRETCH, len(ids)) - 1], side="right") - 1
-            edges = np.maximum(starts[first : last + 1] - a, 0)
+        for a in range(0, len(ids), stretch):
+            b = min(a + stretch, len(ids))
+            first, last = np.searchsorted(ends, a, side="right"), np.searchsorted(starts, b)
+            if first == last:
+                continue
+            edges = np.stack([np.maximum(starts[first:last], a), np.minimum(ends[first:last], b)], axis=1).ravel() - a
             for k, width in enumerate(WIDTHS):
-                out = self.responses(part, width)
-                inner = edges[edges < len(out)]
-                most = np.maximum.reduceat(out, inner, axis=0)
-                own = found[first : first + len(inner), k * FILTERS : (k + 1) * FILTERS]
+                out = self.responses(ids[a : b + width - 1], width)
+                # The last text's stretch may end with the responses themselves.
+                most = np.maximum.reduceat(out, edges[edges < len(out)], axis=0)[::2]
+                own = found[first:last, k * FILTERS : (k + 1) * FILTERS]
                 np.maximum(own, most, out=own)
         return found
 
