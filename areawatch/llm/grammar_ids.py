@@ -24,13 +24,14 @@ from areawatch.llm.words import ragged
 
 #: Ids that a block holds before the next one is begun.
 BLOCK_IDS = 1_000_000
-ROUNDS = 4
-PAIRS_PER_ROUND = 2_000
-LEAST_COUNT = 24
+#: A pair is replaced while it occurs this often. A rule takes as much room as four symbols.
+LEAST_COUNT = 8
+#: Symbols that are packed into bits at a time; a multiple of 8, so that every part ends with a whole byte.
+PACKED_AT_ONCE = 1 << 16
 
 BLOCK_SCHEMA = (
     "part int, start_in_part long, n_ids long, doc_ids binary, doc_ids_null binary, doc_tokens binary, doc_symbols binary, "
-    "first_rule long, rules binary, expansion binary, width int, symbols binary"
+    "first_rule long, rules binary, expansion binary, n_symbols long, width int, symbols binary"
 )
 
 
@@ -68,67 +69,96 @@ class Grammar:
             symbols = self.rules[int(symbols[k]) - self.first_rule]
 
 
-def compress(
-    ids: np.ndarray, bounds: np.ndarray, rounds: int = ROUNDS, pairs: int = PAIRS_PER_ROUND, least: int = LEAST_COUNT
-) -> tuple[Grammar, np.ndarray]:
+def compress(ids: np.ndarray, bounds: np.ndarray, least: int = LEAST_COUNT) -> tuple[Grammar, np.ndarray]:
     """The grammar of ``ids``, and where the documents that start at ``bounds`` start in its symbols.
 
-    Each round replaces up to ``pairs`` pairs that occur ``least`` times or more,
-    the most frequent first. A symbol is only ever the left or only the right
-    part of a round's pairs, so that replaced pairs cannot overlap. No pair
+    Each round replaces pairs that occur ``least`` times or more, the most frequent
+    first, until none is left. A symbol is only ever the left or only the right
+    part of a round's pairs, so that replaced pairs cannot overlap; a pair of equal
+    symbols has its symbol for itself and is replaced from left to right. No pair
     spans two documents.
     """
     symbols, bounds = ids.astype(np.int64), np.asarray(bounds, np.int64)
     first_rule = int(symbols.max(initial=0)) + 1
     rules, expansion, known = [np.zeros((0, 2), np.int64)], np.zeros(0, np.int64), first_rule
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
-        left, right = symbols[:-1], symbols[1:]
-        chosen = _frequent_pairs(left, right, known, pairs, least)
+    last = np.zeros(len(symbols), bool)  # ends its document
+    last[bounds[bounds > 0] - 1] = last[-1:] = True
+    rare = last.copy()  # forms no frequent pair with the next symbol; this changes only where a symbol is replaced
+    while True:
+        at = np.flatnonzero(~rare)
+        keys = symbols[at] * known + symbols[at + 1]
+        often, chosen = _frequent_pairs(keys, known, least)
+        rare[at[~often]] = True
         if not len(chosen):
             break
-        lefts, rights = np.zeros(known, bool), np.zeros(known, bool)
-        lefts[chosen[:, 0]], rights[chosen[:, 1]] = True, True
-        fits = lefts[left] & rights[right]
-        inner = bounds[(bounds > 0) & (bounds < len(symbols))]
-        fits[inner - 1] = False
-        at = np.flatnonzero(fits)
-        keys = chosen[:, 0] * known + chosen[:, 1]
-        order = np.argsort(keys)
-        found = left[at] * known + right[at]
-        slot = np.minimum(np.searchsorted(keys[order], found), len(keys) - 1)
-        hit = keys[order][slot] == found
+        at, keys = at[often], keys[often]
+        order = np.argsort(chosen)
+        slot = np.minimum(np.searchsorted(chosen[order], keys), len(chosen) - 1)
+        hit = chosen[order][slot] == keys
         at, rule = at[hit], order[slot[hit]]
-        keep = np.ones(len(symbols) + 1, bool)
+        # Only pairs of equal symbols stand one place apart: of these every second one counts.
+        place = np.arange(len(at))
+        run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, place, 0))
+        apart = (place - run) % 2 == 0
+        at, rule = at[apart], rule[apart]
+        keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols[at] = known + rule
-        moved = np.concatenate([[0], np.cumsum(keep[:-1])])
-        symbols, bounds = symbols[keep[:-1]], moved[bounds]
+        symbols[at], last[at] = known + rule, last[at + 1]
+        before = at[at > 0] - 1
+        changed = np.concatenate([at, np.where(keep[before], before, before - 1)])
+        rare[changed] = last[changed]
+        bounds = bounds - np.searchsorted(at + 1, bounds)
+        symbols, last, rare = symbols[keep], last[keep], rare[keep]
+        pairs = np.stack([chosen // known, chosen % known], axis=1)
         lengths = np.concatenate([np.ones(first_rule, np.int64), expansion])
-        expansion = np.concatenate([expansion, lengths[chosen[:, 0]] + lengths[chosen[:, 1]]])
-        rules.append(chosen)
-        known += len(chosen)
+        expansion = np.concatenate([expansion, lengths[pairs].sum(axis=1)])
+        rules.append(pairs)
+        known += len(pairs)
     return Grammar(first_rule, np.concatenate(rules), expansion, symbols), bounds
 
 
-def _frequent_pairs(left: np.ndarray, right: np.ndarray, known: int, most: int, least: int) -> np.ndarray:
-    """Frequent pairs of different symbols, none of them left in one pair and right in another."""
+def _frequent_pairs(keys: np.ndarray, known: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which places may hold a frequent pair, and those pairs none of whose symbols is left in one and right in another.
+
+    A pair's key is its left symbol times ``known`` plus its right one.
+    """
     slots = 1 << 18
-    hashed = (left * 40503 + right * 30011) & (slots - 1)
-    counts = np.bincount(hashed, minlength=slots)
-    often = (counts >= least)[hashed] & (left != right)
-    keys, counts = np.unique(left[often] * known + right[often], return_counts=True)
-    keys = keys[counts >= least][np.argsort(-counts[counts >= least], kind="stable")]
+    hashed = (keys * 0x9E3779B1 >> 16) & (slots - 1)
+    often = (np.bincount(hashed, minlength=slots) >= least)[hashed]
+    distinct, counts = np.unique(keys[often], return_counts=True)
+    # Of overlapping equal pairs every second one can be replaced.
+    counts = np.where(distinct // known == distinct % known, (counts + 1) // 2, counts)
+    distinct = distinct[counts >= least][np.argsort(-counts[counts >= least], kind="stable")]
     side: dict[int, int] = {}
     chosen = []
-    for a, b in zip((keys // known).tolist(), (keys % known).tolist()):
-        if side.get(a, 0) != 1 and side.get(b, 1) != 0:
+    for key, a, b in zip(distinct.tolist(), (distinct // known).tolist(), (distinct % known).tolist()):
+        if a == b:
+            if a not in side:
+                side[a] = 2
+                chosen.append(key)
+        elif side.get(a, 0) == 0 and side.get(b, 1) == 1:
             side[a], side[b] = 0, 1
-            chosen.append((a, b))
-            if len(chosen) == most:
-                break
-    return np.array(chosen, np.int64).reshape(-1, 2)
+            chosen.append(key)
+    return often, np.array(chosen, np.int64)
+
+
+def packed(symbols: np.ndarray, width: int) -> bytes:
+    """The symbols in ``width`` bits each."""
+    parts = [
+        np.packbits((symbols[k : k + PACKED_AT_ONCE, None] >> np.arange(width) & 1).astype(np.uint8)).tobytes()
+        for k in range(0, len(symbols), PACKED_AT_ONCE)
+    ]
+    return b"".join(parts)
+
+
+def unpacked(data: bytes, n: int, width: int) -> np.ndarray:
+    """The first ``n`` symbols of ``width`` bits each."""
+    found, step = np.zeros(n, np.int64), PACKED_AT_ONCE * width // 8
+    for k in range(0, n, PACKED_AT_ONCE):
+        part = np.frombuffer(data, np.uint8)[k * width // 8 :][:step]
+        some = min(PACKED_AT_ONCE, n - k)
+        found[k : k + some] = np.unpackbits(part, count=some * width).reshape(some, width) @ (1 << np.arange(width))
+    return found
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int, block_ids: int) -> Iterator[pa.RecordBatch]:
@@ -148,7 +178,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int,
                 part, start = int(parts[a]), 0
             low, high = ends[a] - tokens[a], ends[b - 1]
             grammar, bounds = compress(whole[low:high], np.concatenate([[0], np.cumsum(tokens[a:b])]))
-            width = 2 if grammar.first_rule + len(grammar.rules) <= 1 << 16 else 4
+            width = (grammar.first_rule + len(grammar.rules) - 1).bit_length() or 1
             keys = batch["doc_id"].slice(a, b - a)
             rows.append(
                 {
@@ -156,8 +186,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int,
                     "doc_ids": keys.fill_null(0).to_numpy().tobytes(), "doc_ids_null": keys.is_null().to_numpy(zero_copy_only=False).tobytes(),
                     "doc_tokens": tokens[a:b].astype(np.int64).tobytes(), "doc_symbols": np.diff(bounds).astype(np.int64).tobytes(),
                     "first_rule": grammar.first_rule, "rules": grammar.rules.astype(np.uint32).tobytes(),
-                    "expansion": grammar.expansion.astype(np.uint32).tobytes(), "width": width,
-                    "symbols": grammar.symbols.astype(f"<u{width}").tobytes(),
+                    "expansion": grammar.expansion.astype(np.uint32).tobytes(), "n_symbols": len(grammar.symbols), "width": width,
+                    "symbols": packed(grammar.symbols, width),
                 }
             )
             start += int(high - low)
@@ -184,7 +214,7 @@ def write_id_shards(docs: DataFrame, tokenizer_path: str, end_id: int, block_ids
 def read_block(row: dict) -> tuple[Grammar, np.ndarray, np.ndarray, np.ndarray]:
     """A stored block's grammar, its documents' ids, and their lengths in tokens and in symbols."""
     rules = np.frombuffer(row["rules"], np.uint32).reshape(-1, 2).astype(np.int64)
-    symbols = np.frombuffer(row["symbols"], f"<u{row['width']}")
+    symbols = unpacked(row["symbols"], row["n_symbols"], row["width"])
     grammar = Grammar(row["first_rule"], rules, np.frombuffer(row["expansion"], np.uint32).astype(np.int64), symbols)
     keys = np.ma.masked_array(np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["doc_ids_null"], bool))
     return grammar, keys, np.frombuffer(row["doc_tokens"], np.int64), np.frombuffer(row["doc_symbols"], np.int64)
