@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,7 @@ from areawatch.llm.words import text_bytes
 
 #: How a byte-level vocabulary splits text before it merges bytes.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-SPACE_RUN = regex.compile(r"\s\s")
-SPACES = regex.compile(r"\s+$")
+SPACE_RUN = regex.compile(r"\s\s+")
 
 
 def byte_characters() -> dict[str, int]:
@@ -38,6 +37,13 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+def at_characters(text: str, counts: list[int]) -> list[int]:
+    """Of the counts after 0, 1, ... bytes, those at which the text's characters end."""
+    if text.isascii():
+        return counts[1:]
+    return [counts[at] for at in accumulate(len(c.encode()) for c in text)]
+
+
 class PrefixCounter:
     """Counts the tokens of every prefix with a byte-level vocabulary of the tokenizers library."""
 
@@ -94,28 +100,35 @@ class PrefixCounter:
         return counts
 
     def of_text(self, text: str) -> list[int]:
-        """Token counts after 1, 2, ... characters."""
-        if any(s in text for s in self.special):
-            encoded = self.tokenizer.encode_batch_fast([text[:k] for k in range(1, len(text) + 1)], add_special_tokens=False)
-            return [len(e.ids) for e in encoded]
+        """Token counts after 1, 2, ... characters.
+
+        A special string is one token once it is whole; before, it reads like other text.
+        """
+        found: list[int] = []
+        start = before = 0
+        while marks := [(at, -len(s), s) for s in self.special if (at := text.find(s, start)) >= 0]:
+            at, _, mark = min(marks)
+            end = at + len(mark)
+            counts = self.of_plain_text(text[start : end - 1])
+            found += [before + n for n in counts]
+            before += (counts[at - start - 1] if at > start else 0) + 1
+            found.append(before)
+            start = end
+        return found + [before + n for n in self.of_plain_text(text[start:])]
+
+    def of_plain_text(self, text: str) -> list[int]:
+        """Token counts after 1, 2, ... characters of a text without special strings."""
         found: list[int] = []
         for part in SPLIT.findall(text):
             before = found[-1] if found else 0
             counts = self.of_bytes(part.encode())
             if part[0] == "'" and len(part) == 3 and part[1:].isalpha():
                 counts = [*counts[:2], 2, counts[3]]  # "'r" is two parts, "'re" is one
-            if part.isascii():
-                found += [before + n for n in counts[1:]] if before else counts[1:]
-                continue
-            at = 0
-            for c in part:
-                at += len(c.encode())
-                found.append(before + counts[at])
-        if len(text) > 1 and SPACE_RUN.search(text):
-            for k in range(2, len(text) + 1):  # white space at the end of a prefix is one part
-                if text[k - 1].isspace() and text[k - 2].isspace():
-                    start = SPACES.search(text, 0, k).start()
-                    found[k - 1] = (found[start - 1] if start else 0) + self.of_bytes(text[start:k].encode())[-1]
+            found += [before + n for n in at_characters(part, counts)]
+        for run in SPACE_RUN.finditer(text):  # white space at the end of a prefix is one part
+            start, end = run.span()
+            before = found[start - 1] if start else 0
+            found[start:end] = [before + n for n in at_characters(run[0], self.of_bytes(run[0].encode()))]
         return found
 
     def _steps(self, pieces: list[str]) -> Iterable[tuple[list[str], np.ndarray, np.ndarray]]:
