@@ -7,13 +7,13 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from areawatch.llm.tables import text_column
+from areawatch.llm.tables import store, text_column
 
-#: Longer texts are not trained on; they are scored like all others.
-LONGEST_TRAINING_TEXT = 200_000
+#: Characters that a sample holds before no further text is added.
+SAMPLE_CHARACTERS = 60_000_000
 
 
 def held_out(doc_id: str, folds: int, fold: int) -> Column:
@@ -21,26 +21,31 @@ def held_out(doc_id: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(folds)) == fold, F.lit(False))
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Column, size: int) -> pd.DataFrame:
-    """About ``size`` labelled texts at most, as many of either class where there are enough.
+def training_sample(
+    docs: DataFrame, labels: DataFrame, label: str, learn: Column, size: int, characters: int = SAMPLE_CHARACTERS
+) -> pd.DataFrame:
+    """At most ``size`` labelled texts, as many of either class where there are enough.
 
     ``docs`` needs doc_id and text, ``labels`` doc_id and the 0/1 column ``label``;
     rows with a null in them are not used, nor rows for which ``learn`` is false.
+    The ids with the smallest hashes are chosen, however many there are, and texts of
+    any length. If the texts together exceed ``characters``, those with the greatest
+    hashes are left out again.
     Returns text, label and weight: how many labelled rows each one stands for.
-    The choice depends on the ids only.
     """
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
     known = known.where(learn & F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)).dropDuplicates(["doc_id"])
     counts = {r.label: r.n for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    share = {k: min(1.0, size / 2 / n) for k, n in counts.items()}
-    wanted = F.lit(False)
-    for k, part in share.items():
-        wanted |= (F.col("label") == k) & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
+    known = known.withColumn("place", F.xxhash64("doc_id"))
+    halves = [known.where(F.col("label") == k).orderBy("place", "doc_id").limit(max(1, size // 2)) for k in (0, 1)]
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_column().alias("text"))
     # ``size`` bounds the chosen ids, so they are broadcast and the texts stay where they are.
-    rows = texts.where(F.length("text") <= LONGEST_TRAINING_TEXT).join(F.broadcast(known.where(wanted)), "doc_id")
-    sample = rows.select("doc_id", "text", "label").toPandas().sort_values(["doc_id", "text"], ignore_index=True)
-    sample["weight"] = 1 / sample["label"].map(share).astype(float)
+    rows = store(texts.join(F.broadcast(halves[0].unionByName(halves[1])), "doc_id"), "labelled-sample")
+    before = F.sum(F.length("text")).over(Window.orderBy("place", "doc_id", "text").rowsBetween(Window.unboundedPreceding, -1))
+    fitting = rows.withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < characters)
+    sample = fitting.select("doc_id", "text", "label").toPandas().sort_values(["doc_id", "text"], ignore_index=True)
+    chosen = sample.groupby("label")["doc_id"].nunique()
+    sample["weight"] = sample["label"].map({k: counts[k] / n for k, n in chosen.items()}).astype(float)
     return sample.drop(columns="doc_id")
 
 

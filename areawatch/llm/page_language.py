@@ -11,13 +11,13 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from areawatch.llm.labelled import SAMPLE_CHARACTERS
 from areawatch.llm.tables import batches_of, store, text_column
 from areawatch.llm.words import text_bytes
 
@@ -29,9 +29,29 @@ FULL_EVIDENCE = 40.0
 #: Pages that a broader prior is worth when a narrower one is formed.
 PRIOR_PAGES = 5.0
 
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|nav|head)\b.*?</\1\s*>", re.DOTALL | re.IGNORECASE)
+HIDDEN = re.compile(r"<!--|<(script|style|nav|head)\b", re.IGNORECASE)
+HIDDEN_ENDS = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in ("script", "style", "nav", "head")} | {"": re.compile("-->")}
 TAG = re.compile(r"<[^>]*>")
-DECLARED = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([A-Za-z]+)", re.IGNORECASE)
+PAGE_TAG = re.compile(r"<html\b[^>]*", re.IGNORECASE)
+DECLARED = re.compile(r"\blang\s*=\s*[\"']?([A-Za-z]+)", re.IGNORECASE)
+
+
+def without_hidden(page: str) -> str:
+    """The page without comments, scripts, styles and menus, in one pass from left to right.
+
+    A part that never ends is not hidden; its kind is not looked for again.
+    """
+    shown, at, search, endless = [], 0, 0, set()
+    while begin := HIDDEN.search(page, search):
+        kind = (begin[1] or "").lower()
+        end = None if kind in endless else HIDDEN_ENDS[kind].search(page, begin.end())
+        if end is None:
+            endless.add(kind)
+            search = begin.end()
+            continue
+        shown.append(page[at : begin.start()])
+        at = search = end.end()
+    return " ".join([*shown, page[at:]])
 
 
 def read_page(page: str) -> tuple[str, str]:
@@ -39,9 +59,10 @@ def read_page(page: str) -> tuple[str, str]:
 
     A declaration counts wherever it stands, but not inside a comment or script.
     """
-    shown = HIDDEN.sub(" ", page)
-    declared = DECLARED.search(shown)
-    return declared[1].lower() if declared else "", html.unescape(TAG.sub(" ", shown))
+    shown = without_hidden(page)
+    declared = next(filter(None, (DECLARED.search(tag[0]) for tag in PAGE_TAG.finditer(shown))), None)
+    last = shown.rfind(">") + 1  # no tag ends after it
+    return declared[1].lower() if declared else "", html.unescape(TAG.sub(" ", shown[:last]) + shown[last:])
 
 
 def letter_groups(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,16 +96,22 @@ class TextLanguage:
         return scaled - np.logaddexp.reduce(scaled, axis=1, keepdims=True)
 
 
-def train_text_model(docs: DataFrame, size: int = TRAINING_DOCUMENTS) -> TextLanguage:
-    """Learn letter groups from at most about ``size`` texts (text, lang), equally many per language.
+def train_text_model(docs: DataFrame, size: int = TRAINING_DOCUMENTS, characters: int = SAMPLE_CHARACTERS) -> TextLanguage:
+    """Learn letter groups from at most ``size`` texts (text, lang) of 40 characters and more, equally many per language.
 
-    Copies of a text count once. Rows with a null are not used.
+    Each language's texts with the smallest hashes are chosen, however many there are.
+    Copies of a text count once, rows with a null are not used. If the texts together exceed
+    ``characters``, those with the greatest hashes are left out again.
     """
-    known = docs.select(text_column().alias("text"), "lang").where("lang is not null and length(text) between 40 and 200000")
-    counts = {r.lang: r.n for r in known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
-    part = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    wanted = [(F.col("lang") == k) & (part < int(1_000_000 * min(1.0, size / len(counts) / n))) for k, n in counts.items()]
-    rows = sorted(known.where(reduce(Column.__or__, wanted, F.lit(False))).distinct().collect())
+    known = docs.select(text_column().alias("text"), "lang").where("lang is not null and length(text) >= 40").withColumn("place", F.xxhash64("text"))
+    places = known.groupBy("lang", "place").agg(F.count("*").alias("copies"))
+    languages = max(1, places.select("lang").distinct().count())
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    chosen = places.withColumn("rank", rank).where(F.col("rank") <= max(1, size // languages)).select("lang", "place")
+    # ``size`` bounds the chosen hashes.
+    texts = store(known.join(F.broadcast(chosen), ["lang", "place"]).distinct(), "language-sample")
+    before = F.sum(F.length("text")).over(Window.orderBy("place", "lang", "text").rowsBetween(Window.unboundedPreceding, -1))
+    rows = sorted(texts.withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < characters).select("text", "lang").collect())
     return TextLanguage([r.text for r in rows], [r.lang for r in rows])
 
 
