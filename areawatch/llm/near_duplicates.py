@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areawatch.llm.tables import batches_of, row_key, store, text_column
+from areawatch.llm.tables import batches_of, free_name, row_key, store, text_column
 
 BITS = 64
 #: Fingerprints that one task compares with each other; fuller buckets are split into blocks.
@@ -296,6 +296,7 @@ def one_of_each_group(docs: DataFrame, width: int = 4, distance: int = 4) -> Dat
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
     distinct = store(prints.groupBy("fp").agg(first.alias("first_doc")), "distinct-fingerprints")
     firsts = with_roots(distinct, distance).groupBy("root").agg(F.min("first_doc").alias("first_doc"))
-    kept = firsts.select("first_doc.row_key")
+    key = free_name(docs, "row_key")
+    kept = firsts.select(F.col("first_doc.row_key").alias(key))
     # Both steps go by the same key, so that the texts are shuffled once.
-    return docs.withColumn("row_key", row_key()).join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
+    return docs.withColumn(key, row_key()).join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)

@@ -38,6 +38,14 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or ``name`` with underscores after it if ``df`` has such a column already."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back.
 

@@ -6,6 +6,7 @@ import collections
 import glob
 import random
 import re
+import time
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from areawatch.llm import (
-    decontamination, document_hashes, grammar_ids, line_quality, near_duplicates, packing, page_language, private_data,
+    decontamination, document_hashes, grammar_ids, labelled, line_quality, near_duplicates, packing, page_language, private_data,
     queries, token_counts, toxicity,
 )
 from areawatch.llm.tables import tokenizer_file
@@ -76,6 +77,16 @@ def test_grammar_replaces_frequent_pairs():
     assert grammar.expand(grammar.symbols[: bounds[1]]).tolist() == ids[:300].tolist()
 
 
+def test_runs_of_equal_ids_shrink():
+    ids = np.array([4] * 100_000 + [5, 6] * 9 + [7] * 3, np.uint32)
+    grammar, bounds = grammar_ids.compress(ids, np.array([0, 100_001, len(ids)]))
+    assert len(grammar.symbols) < 60 and grammar.expand(grammar.symbols).tolist() == ids.tolist()
+    assert grammar.expand(grammar.symbols[bounds[1] :]).tolist() == ids[100_001:].tolist()
+    for width in (1, 3, 17):
+        symbols = np.arange(70_000) % (1 << width)
+        assert (grammar_ids.unpacked(grammar_ids.packed(symbols, width), len(symbols), width) == symbols).all()
+
+
 def test_packing_places_every_id_once(docs, none):
     want, sequences = encoded("word_bpe_49k.json", 1), collections.defaultdict(list)
     found = collections.defaultdict(list)
@@ -105,6 +116,20 @@ def test_token_counts_of_every_prefix(docs):
         assert token_counts.tokens_at(r.steps, r.chars_within_budget) <= 20
 
 
+def test_prefix_counts_of_odd_texts_take_one_pass():
+    counter = token_counts.prefix_counter(tokenizer_file("byte_bpe_50k.json"))
+    bits = [" ", "\n", "\u3000", "it's", "<|endoftext|>", "<|endof", "é", "7", "a", "\t"]
+    rng = random.Random(3)
+    for _ in range(300):
+        text = "".join(rng.choice(bits) for _ in range(rng.randint(1, 9)))
+        want = [len(counter.tokenizer.encode(text[:k], add_special_tokens=False).ids) for k in range(1, len(text) + 1)]
+        assert counter.of_text(text) == want, text
+    for text in (" " * 200_000, "x" * 50_000 + "<|endoftext|>" + "y" * 50_000, "<|endoftext|>" * 10_000):
+        start = time.perf_counter()
+        assert counter.of_text(text)[-1] == len(counter.tokenizer.encode(text, add_special_tokens=False).ids)
+        assert time.perf_counter() - start < 20
+
+
 def test_counts_of_all_prefixes_are_stored(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     folder = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
@@ -267,6 +292,38 @@ def test_toxicity_is_learnt(spark):
     assert {r.toxicity for r in toxicity.with_toxicity(odd, None).collect()} == {0.0}
 
 
+def test_neighbouring_texts_do_not_change_a_score():
+    texts = invented(200) + ["", "x", "blorg"]
+    frame = pd.DataFrame({"text": [t + " blorg" * (k % 4 == 0) for k, t in enumerate(texts)], "label": [int(k % 4 == 0) for k in range(203)], "weight": 1.0})
+    net = toxicity.train(frame)
+    buckets, _, at = toxicity.hashed_words(pa.array(texts))
+    alone = np.concatenate([net.pooled(buckets[a:b], np.array([0, b - a])) for a, b in zip(at, at[1:])])
+    for stretch in (1, 2, 3, 7, 100, 10_000_000):
+        assert np.allclose(net.pooled(buckets, at, stretch), alone, atol=1e-5)
+    # Plain sliding windows over a text and the empty places after it.
+    for k in (0, 5, 200, 202):
+        vectors = np.concatenate([net.embeddings[net.slots[buckets[at[k] : at[k + 1]]]], np.zeros((3, toxicity.DIMENSIONS))])
+        want = []
+        for w in toxicity.WIDTHS:
+            windows = [sum(vectors[i + j] @ net.filters[w][j] for j in range(w)) + net.biases[w] for i in range(at[k + 1] - at[k] + 1)]
+            want += np.maximum(np.max(windows, axis=0), 0).tolist()
+        assert np.allclose(alone[k], want, atol=1e-5)
+
+
+def test_samples_are_full_and_bounded(spark):
+    docs = spark.createDataFrame([(k, "long " * 60_000 if k == 3 else "short text") for k in range(3000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 100 == 3)) for k in range(3000)], "doc_id long, toxic int")
+    learn = ~labelled.held_out("doc_id", folds=5, fold=0)
+    known = {r.doc_id: r.toxic for r in labels.where(learn).collect()}
+    sample = labelled.training_sample(docs, labels, "toxic", learn, size=100)
+    ones = sum(known.values())
+    assert sample["label"].value_counts().to_dict() == {0: 50, 1: ones}
+    assert sample.groupby("label")["weight"].sum().round(6).to_dict() == {0: len(known) - ones, 1: ones}
+    assert (sample["text"].str.len().max() == 300_000) == (3 in known)
+    few = labelled.training_sample(docs, labels, "toxic", learn, size=100, characters=95)
+    assert few["text"].str.len().iloc[:-1].sum() < 95 or len(few) == 1
+
+
 def test_quality_is_learnt_from_lines():
     good = invented(300)
     frame = pd.DataFrame({"text": [t if k % 3 else t.upper().replace(" ", "!! ") for k, t in enumerate(good)], "label": [int(k % 3 > 0) for k in range(300)], "weight": 1.0})
@@ -300,6 +357,14 @@ def test_language_is_declared_anywhere_in_the_markup():
     assert page_language.read_page("<html><script>'<html lang=en>'</script>x</html>")[0] == ""
 
 
+def test_odd_markup_is_read_in_one_pass():
+    assert page_language.read_page("a<!-- x --> <SCRIPT >no</script >b<nav>c<b>d</b>") == ("", "a   b c d ")
+    for page in ("<" * 1_000_000, "<!--" * 250_000, "<script>" * 100_000 + ">", "<html " * 150_000, "<nav></nav>" * 90_000, "<html lang" * 90_000):
+        start = time.perf_counter()
+        page_language.read_page(page)
+        assert time.perf_counter() - start < 10
+
+
 def test_copies_of_a_text_train_the_language_model_once(spark):
     texts = [(t * 3, "en" if k % 2 else "fr") for k, t in enumerate(invented(20))]
     once, often = (spark.createDataFrame(texts + texts[:1] * n, "text string, lang string") for n in (0, 500))
