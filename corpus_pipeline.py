@@ -3,6 +3,11 @@
 Toxic documents go, one of each group of near duplicates stays, documents that
 hold benchmark passages go, personal data is masked, and the rest is packed.
 Each stage works on everything the one before kept and is stored before the next.
+
+Documents need doc_id and text. A null text counts as empty and stays null; rows
+without doc_id and repeated rows are judged like all others; further columns,
+whatever their names, are passed on unchanged until the last stage. An empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -11,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areawatch.llm import decontamination, labelled, near_duplicates, packing, private_data, toxicity
-from areawatch.llm.tables import documents, row_key, store, tokenizer_file
+from areawatch.llm.tables import documents, free_name, row_key, store, tokenizer_file
 from areawatch.sources.tables import read_table
 
 
@@ -19,7 +24,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose toxicity is below 0.5, by a network trained on the labelled ones."""
     learn = ~labelled.held_out("doc_id", folds=5, fold=0)
     net = toxicity.train_on(docs, read_table(spark, sf_dir, "labels"), learn)
-    return toxicity.with_toxicity(docs, net, "toxicity_score").where("toxicity_score < 0.5").select(*docs.columns)
+    score = free_name(docs, "toxicity_score")
+    return toxicity.with_toxicity(docs, net, score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +37,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keep documents without ten consecutive words of a benchmark item."""
     index = decontamination.build_index(docs.select(row_key().alias("doc_id"), "text"))
     found = decontamination.find_passages(index, read_table(spark, sf_dir, "benchmark"), width=10)
-    hit = found.where(F.size("matches") > 0).select(F.col("doc_id").alias("hit_key")).distinct()
-    return docs.join(hit, row_key() == F.col("hit_key"), "left_anti")
+    key = free_name(docs, "hit_key")
+    hit = found.where(F.size("matches") > 0).select(F.col("doc_id").alias(key)).distinct()
+    return docs.join(hit, row_key() == F.col(key), "left_anti")
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
