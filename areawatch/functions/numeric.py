@@ -23,7 +23,8 @@ def is_decimal_text(c: Column | str) -> Column:
 def decimal_integer_part(c: Column | str) -> Column:
     """Integer part of a decimal text ('25.0' gives 25); other text gives null."""
     c = _col(c)
-    return F.when(is_decimal_text(c), F.trim(c).try_cast("decimal(38,10)").try_cast("int"))
+    digits = F.regexp_extract(c, r"^\s*([+-]?[0-9]+)", 1)
+    return F.when(is_decimal_text(c), F.when(digits == "", 0).otherwise(digits.try_cast("int")))
 
 
 def decimal_double(c: Column | str) -> Column:

@@ -23,7 +23,7 @@ def flag(c: str) -> str:
 
 def area(c: str) -> str:
     return (f"case when regexp_full_match({c}, '{DECIMAL_RE}') "
-            f"then try_cast(trunc(try_cast(trim({c}) as decimal(38,10))) as integer) end")
+            f"then try_cast(coalesce(nullif(regexp_extract({c}, '[+-]?[0-9]*'), ''), '0') as integer) end")
 
 
 def dbl(c: str) -> str:

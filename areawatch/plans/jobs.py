@@ -2,8 +2,9 @@
 
 A job reads the input tables it needs (Parquet, so column pruning and filter
 pushdown reach the scan), composes the operators and returns a DataFrame.
-Jobs whose purpose includes storing a stage write it to a fresh folder under
-the shared checkpoint root and return the stored rows.
+Jobs whose purpose includes storing a stage write it under the shared checkpoint
+root and return the stored rows. The clean, raw and panel stages have a folder of
+their own, in which each run's table takes the place of the one before.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from areawatch.operators import (area_series, boundaries, calibration, cleaning, clusters, dashboard, features, filters, hotspot_maps, intake, logistic, near_repeats,
                                  panel as panel_ops, risk, sketches, spatial, summaries)
 from areawatch.plans import refresh, report, risk_models
-from areawatch.session import cut_lineage, run_folder
+from areawatch.session import cut_lineage, run_folder, stage_folder
 from areawatch.sources import documents, stages
 from areawatch.sources import tables as T
 
@@ -51,9 +52,9 @@ def parse_event_time(spark, tables_dir):
     return cleaning.parse_event_time(records(spark, tables_dir))
 
 
-def normalize_booleans(spark, tables_dir):
-    """Arrest and domestic text mapped to booleans as the batch path does."""
-    return cleaning.normalize_booleans(records(spark, tables_dir))
+def normalize_booleans(spark, tables_dir, short: bool = False):
+    """Arrest and domestic text mapped to booleans as the batch path does; ``short`` also accepts t and f."""
+    return cleaning.normalize_booleans(records(spark, tables_dir), short)
 
 
 def calendar_features(spark, tables_dir):
@@ -86,11 +87,9 @@ def dedup_latest(spark, tables_dir):
     return cleaning.dedup_latest(records(spark, tables_dir))
 
 
-def clean_incidents(spark, tables_dir):
-    """The clean stage, stored partitioned by month and read back."""
-    out = run_folder(spark, "clean_incidents")
-    df = clean(spark, tables_dir)
-    return stages.write_and_read(df, f"{out}/clean", partition_by="month_start")
+def clean_incidents(spark, tables_dir, folder: str | None = None):
+    """The clean stage, stored partitioned by month in place of the earlier one and read back."""
+    return stages.replace_stage(clean(spark, tables_dir), folder or stage_folder(spark, "clean_incidents"), partition_by="month_start")
 
 
 def filter_gun_related(spark, tables_dir):
@@ -113,14 +112,13 @@ def merge_bulk_export(spark, tables_dir):
     return cleaning.merge_bulk_export(records(spark, tables_dir), T.bulk_export_rows(spark, tables_dir))
 
 
-def extract_incident_window(spark, tables_dir, start=None, end=None, as_of=None):
-    """Records in a date window, stored as the raw stage and read back.
+def extract_incident_window(spark, tables_dir, start=None, end=None, as_of=None, folder: str | None = None):
+    """Records in a date window, stored as the raw stage in place of the earlier one and read back.
 
     If either bound is missing, the window is the 365 days up to ``as_of``.
     """
-    out = run_folder(spark, "extract_incident_window")
     df = cleaning.extract_incident_window(records(spark, tables_dir), start, end, as_of)
-    return stages.write_and_read(df, f"{out}/raw")
+    return stages.replace_stage(df, folder or stage_folder(spark, "extract_incident_window"))
 
 
 def extract_all_incidents(spark, tables_dir):
@@ -184,10 +182,9 @@ def indicator_zscores(spark, tables_dir):
     return panel_ops.indicator_zscores(joined)
 
 
-def area_month_panel(spark, tables_dir):
-    """The flagship panel, stored as the panel stage and read back."""
-    out = run_folder(spark, "area_month_panel")
-    return stages.write_and_read(panel(spark, tables_dir), f"{out}/panel")
+def area_month_panel(spark, tables_dir, folder: str | None = None):
+    """The flagship panel, stored as the panel stage in place of the earlier one and read back."""
+    return stages.replace_stage(panel(spark, tables_dir), folder or stage_folder(spark, "area_month_panel"))
 
 
 # ---------------------------------------------------------------- summaries

@@ -37,13 +37,17 @@ def run_refresh(spark: SparkSession, tables_dir: str, stage_root: str, start=Non
     rebuilt = False
 
     charts = ("trend", "type", "hour", "weekday", "hotspot", "area_total")
+    area_map = f"{stage_root.rstrip('/')}/area_map"
     checks = {s: [paths[s]] for s in STAGES}
     checks["charts"] = [f"{paths['charts']}/{c}" for c in charts]
     checks["report"] = [f"{paths['report']}/figures"]
 
     def need(stage: str, fmt: str = "parquet") -> bool:
         nonlocal rebuilt
-        if resume and not rebuilt and all(stages.stage_has_rows(spark, p, fmt) for p in checks[stage]):
+        # A single chart may rightly be empty, but all of them must be there, and so must the map.
+        parts = [*checks[stage], *([area_map] if stage == "charts" else [])]
+        if resume and not rebuilt and all(stages.is_stored(spark, p, fmt) for p in parts) and any(
+                stages.stage_has_rows(spark, p, fmt) for p in checks[stage]):
             return False
         rebuilt = True
         return True
@@ -65,8 +69,8 @@ def run_refresh(spark: SparkSession, tables_dir: str, stage_root: str, start=Non
         charts = summaries.exploration_charts(cleaning.filter_gun_related(clean), panel)
         for name, df in charts.items():
             stages.write_stage(df, f"{paths['charts']}/{name}")
-        area_map = area_totals_with_boundaries(summaries.area_totals(panel), T.boundary_documents(spark, tables_dir))
-        stages.write_stage(area_map, f"{stage_root.rstrip('/')}/area_map")
+        matched = area_totals_with_boundaries(summaries.area_totals(panel), T.boundary_documents(spark, tables_dir))
+        stages.write_stage(matched, area_map)
     ranking_missing = need("ranking")
     metrics_missing = need("metrics", "json")
     if ranking_missing or metrics_missing:

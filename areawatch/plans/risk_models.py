@@ -148,18 +148,20 @@ class SingleClassError(ValueError):
 
 @dataclass
 class ForestFit:
-    """A fitted MLlib forest with its stratified split."""
+    """A fitted MLlib forest with its stratified split; without a model, every row has the class ``only``."""
 
     features: list[str]
     model: object
     split: DataFrame
+    only: int | None = None
 
 
 def fit_forest(panel: DataFrame, num_trees: int = 200, max_depth: int = 30, seed: int = SEED) -> ForestFit:
     """Random forest on unscaled features of the stratified training rows.
 
     MLlib's depth limit is 30, the deepest it allows; trees stop earlier once
-    their leaves are pure.
+    their leaves are pure. A label with one class in all rows raises SingleClassError. If only
+    the training rows have one class, as when the other has a single row, that class is the model.
     """
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import VectorAssembler
@@ -167,9 +169,11 @@ def fit_forest(panel: DataFrame, num_trees: int = 200, max_depth: int = 30, seed
     names = feat.feature_names(panel)
     split = split_features(panel, stratified=True)
     train = split.where(F.col("split") == "train")
-    classes = train.select("high_risk").distinct().count()
-    if classes < 2:
-        raise SingleClassError("the high_risk label has a single class in the training rows; a forest cannot be trained")
+    if split.select("high_risk").distinct().count() < 2:
+        raise SingleClassError("the high_risk label has a single class; a forest cannot be trained")
+    classes = [r.high_risk for r in train.select("high_risk").distinct().collect()]
+    if len(classes) == 1:
+        return ForestFit(names, None, split, classes[0])
     vec = VectorAssembler(inputCols=names, outputCol="_features").transform(train)
     model = RandomForestClassifier(
         featuresCol="_features", labelCol="high_risk", numTrees=num_trees, maxDepth=max_depth,
@@ -183,6 +187,8 @@ def forest_probability(fit: ForestFit, rows: DataFrame) -> DataFrame:
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
+    if fit.model is None:
+        return rows.withColumn("rf_risk_score", F.lit(float(fit.only)))
     vec = VectorAssembler(inputCols=fit.features, outputCol="_features").transform(rows)
     out = fit.model.transform(vec)
     return out.withColumn("rf_risk_score", vector_to_array("probability")[1]).drop(

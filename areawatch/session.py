@@ -40,6 +40,11 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/areawatch/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stage_folder(spark: SparkSession, name: str) -> str:
+    """The folder under the shared root in which all runs keep the stage ``name``."""
+    return f"{checkpoint_root(spark)}/areawatch/stages/{name}"
+
+
 def drop_folder(spark: SparkSession, path: str) -> None:
     """Removes a folder that the caller has made itself in this run and no longer reads."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

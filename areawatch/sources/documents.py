@@ -19,6 +19,8 @@ from areawatch.functions.text import standardize_name
 
 # Line ends of a downloaded CSV: CRLF or LF.
 LINE_BREAK = r"\r?\n"
+# Private characters that stand for a carriage return and a line feed for a while.
+ASIDE = "\uf8f0\uf8f1"
 # A comma outside double quotes.
 FIELD_SEPARATOR = r",(?=(?:[^\"]*\"[^\"]*\")*[^\"]*$)"
 
@@ -33,9 +35,15 @@ def latest_document(docs: DataFrame, key: str) -> DataFrame:
 
 
 def sheet_lines(sheets: DataFrame) -> DataFrame:
-    """(pos, line) of the latest indicator sheet; pos 0 is the header."""
+    """(pos, line) of the latest indicator sheet; pos 0 is the header.
+
+    A line break between double quotes belongs to its field and does not end the line.
+    """
     body = latest_document(sheets, "sheet_id")
-    return body.select(F.posexplode(F.split("body", LINE_BREAK)).alias("pos", "line"))
+    # Every second part between quotes is quoted text; its line breaks are set aside while lines are split.
+    parts = F.transform(F.split("body", '"'), lambda part, k: F.when(k % 2 == 1, F.translate(part, "\r\n", ASIDE)).otherwise(part))
+    lines = body.select(F.posexplode(F.split(F.array_join(parts, '"'), LINE_BREAK)).alias("pos", "line"))
+    return lines.select("pos", F.translate("line", ASIDE, "\r\n").alias("line"))
 
 
 def header_fields(sheets: DataFrame) -> list[str]:

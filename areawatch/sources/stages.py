@@ -7,6 +7,9 @@ read the stored files instead of recomputing the plan that produced them.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -55,6 +58,25 @@ def write_and_read(df: DataFrame, path: str, partition_by: str | None = None) ->
     return read_stage(df.sparkSession, path, schema)
 
 
+def replace_stage(df: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    """Stores ``df`` as the current table of the stage in ``folder`` and returns the stored rows.
+
+    Each table is written to a version folder of its own, and the latest complete one is the
+    stage (see :func:`current_stage`). So readers of the earlier table are not disturbed, a
+    stopped write changes nothing, and no file is removed that this run has not made.
+    """
+    return write_and_read(df, f"{folder.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}", partition_by)
+
+
+def current_stage(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame | None:
+    """The table that the last complete :func:`replace_stage` has left in ``folder``, or None."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    versions = [v.getPath() for v in files.listStatus(path)] if files.exists(path) else []
+    complete = [v.toString() for v in versions if files.exists(spark._jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS"))]
+    return read_stage(spark, max(complete), schema) if complete else None
+
+
 def is_stored(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     """True when a stage exists at ``path``, empty or not; read errors other than a missing path are raised."""
     try:

@@ -6,11 +6,12 @@ import datetime as dt
 
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from areawatch.functions.time import parse_event_time
 from areawatch.operators import cleaning, filters, panel
-from areawatch.plans import jobs
-from areawatch.sources import documents, feed_pages
+from areawatch.plans import jobs, refresh
+from areawatch.sources import documents, feed_pages, stages
 
 SHEET = "sheet_id long, fetched_at timestamp, body string"
 
@@ -57,3 +58,54 @@ def test_extract_window_ends_at_as_of(spark):
 def test_missing_sources_give_no_rows(spark, tmp_path):
     found = jobs.first_available_source(spark, str(tmp_path))
     assert found.isEmpty() and found.columns[-1] == "source"
+
+
+def test_quoted_line_breaks_stay_in_their_field(spark):
+    body = 'Community Area Number,COMMUNITY AREA NAME,HARDSHIP INDEX\r\n7,"The Old\r\nMill, ""East""",12\n8,"b",13\r\n'
+    rows = documents.scan_indicators(spark.createDataFrame([(1, dt.datetime(2024, 1, 1), body)], SHEET)).orderBy("community_area").collect()
+    assert [(r.community_area, r.hardship_index) for r in rows] == [(7, 12.0), (8, 13.0)]
+    assert rows[0].community_area_name.replace("\r\n", "\n") == 'The Old\nMill, "East"'
+
+
+def test_area_numbers_keep_their_integer_part(spark):
+    texts = {"24.99999999999": 24, " 25.0": 25, "7": 7, ".9": 0, "-3.7": -3, "+8.": 8, "99999999999": None, "x": None, "": None, None: None}
+    rows = spark.createDataFrame([(t, t) for t in texts], "id string, community_area string")
+    assert {r.id: r.community_area for r in cleaning.valid_area_rows(rows).collect()} == {t: n for t, n in texts.items() if n is not None}
+
+
+def test_short_flags_are_an_option(spark):
+    short = jobs.normalize_booleans(spark, data_dir("sf0.001"), short=True)
+    assert short.columns == jobs.normalize_booleans(spark, data_dir("sf0.001")).columns
+    flags = spark.createDataFrame([("1", "t", "F")], "id string, arrest string, domestic string")
+    assert [cleaning.normalize_booleans(flags, short).first()[2::2] for short in (True, False)] == [(True, False), (None, None)]
+
+
+def test_a_second_run_replaces_the_stage(spark, tmp_path):
+    folder = str(tmp_path / "stage")
+    assert stages.current_stage(spark, folder) is None
+    for scale in ("sf0.01", "sf0.001"):
+        returned = jobs.clean_incidents(spark, data_dir(scale), folder)
+        stored = stages.current_stage(spark, folder, returned.schema)
+        assert stored.count() == returned.count() == jobs.clean(spark, data_dir(scale)).count()
+    (tmp_path / "stage" / "v99999999999999999999-stopped").mkdir()
+    assert stages.current_stage(spark, folder).count() == returned.count()
+    empty = jobs.extract_incident_window(spark, data_dir("sf0.001"), "1900-01-01", "1900-01-02", folder=str(tmp_path / "raw"))
+    assert empty.count() == stages.current_stage(spark, str(tmp_path / "raw")).count() == 0
+
+
+def test_resumed_refresh_completes_charts_and_keeps_finished_stages(spark, tmp_path):
+    """Incidents without coordinates leave the hotspot chart rightly empty."""
+    folder, root = tmp_path / "tables", str(tmp_path / "stages")
+    jobs.records(spark, data_dir("sf0.001")).withColumn("latitude", F.lit(None).cast("string")).write.parquet(str(folder / "incident_records.parquet"))
+    for name in ("indicator_sheets", "boundary_documents"):
+        jobs.T.read_table(spark, data_dir("sf0.001"), name).write.parquet(str(folder / f"{name}.parquet"))
+    first = refresh.run_refresh(spark, str(folder), root, *jobs.ALL_DATES).collect()
+
+    def written() -> dict:
+        return {p: p.stat().st_mtime_ns for p in (tmp_path / "stages").rglob("part-*")}
+
+    before = written()
+    assert refresh.run_refresh(spark, str(folder), root, *jobs.ALL_DATES, resume=True).collect() == first and written() == before
+    (tmp_path / "stages" / "area_map").rename(tmp_path / "lost")
+    assert refresh.run_refresh(spark, str(folder), root, *jobs.ALL_DATES, resume=True).collect() == first
+    assert spark.read.parquet(f"{root}/area_map").count() == spark.read.parquet(str(tmp_path / "lost")).count() > 0
