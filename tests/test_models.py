@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
+
 import numpy as np
+import pandas as pd
+import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from areawatch.operators import cleaning, features, logistic
+from areawatch.operators import cleaning, features, logistic, risk
 from areawatch.plans import jobs, risk_models
+from areawatch.session import run_folder
+from areawatch.sources import stages
 
 
 def test_gradient_descent_equals_numpy_steps(spark):
@@ -70,3 +77,85 @@ def test_yearly_backtest_equals_numpy(spark):
 def test_yearly_backtest_of_one_year_is_empty(spark):
     panel = jobs.stored_panel(spark, data_dir("sf0.001")).where("year(month_start) = 2022")
     assert risk_models.yearly_backtest(panel, steps=2).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def small_panel(spark):
+    """Two years of the stored panel, with a missing z-score."""
+    rows = jobs.stored_panel(spark, data_dir("sf0.01")).where("year(month_start) >= 2023")
+    z = features.z_columns(rows)[0]
+    return stages_of(spark, rows.withColumn(z, F.when(F.col("community_area") != 3, F.col(z))))
+
+
+def stages_of(spark, df):
+    return stages.write_and_read(df, f"{run_folder(spark, 'model-test')}/panel")
+
+
+def plain_features(panel) -> tuple[pd.DataFrame, list[str]]:
+    names = features.feature_names(panel)
+    frame = panel.toPandas().sort_values(["community_area", "month_start"], ignore_index=True)
+    for k in (1, 2):
+        frame[f"incident_count_lag{k}"] = frame.groupby("community_area")["incident_count"].shift(k)
+    frame[names] = frame[names].fillna(0.0).astype(float)
+    frame["high_risk"] = (frame["incident_count"] >= np.quantile(frame["incident_count"], 0.75)).astype(int)
+    return frame, names
+
+
+def plain_split(frame: pd.DataFrame, by_class: bool) -> pd.Series:
+    """Rows in the order of their MD5 keys; the first three quarters train."""
+    keys = [hashlib.md5(f"42|{a}|{m:%Y-%m-%d}".encode()).hexdigest() for a, m in zip(frame["community_area"], frame["month_start"])]
+    split = pd.Series("test", index=frame.index)
+    for _, rows in frame.assign(key=keys).groupby(frame["high_risk"] if by_class else np.zeros(len(frame))):
+        n = len(rows)
+        split[rows.sort_values("key").index[: n - math.ceil(n * 0.25) if by_class else math.floor(n * 0.75)]] = "train"
+    return split
+
+
+def test_features_splits_and_scales_equal_plain_ones(small_panel):
+    frame, names = plain_features(small_panel)
+    got = features.feature_table(small_panel)
+    rows = got.toPandas().sort_values(["community_area", "month_start"], ignore_index=True)
+    assert np.allclose(rows[names], frame[names]) and (rows["high_risk"] == frame["high_risk"]).all()
+    for split, by_class in ((features.split_random(got), False), (features.split_stratified(got), True)):
+        found = split.toPandas().sort_values(["community_area", "month_start"], ignore_index=True)["split"]
+        assert (found == plain_split(frame, by_class)).all()
+    train = frame[plain_split(frame, False) == "train"]
+    stats = features.standardize_features(features.split_random(got).where("split = 'train'"), names).toPandas().sort_values("position")
+    assert stats["feature"].tolist() == names
+    assert np.allclose(stats["mean"], train[names].mean()) and np.allclose(stats["std"], train[names].std(ddof=0))
+
+
+def test_predictions_and_rankings_equal_plain_ones(spark, small_panel):
+    frame, names = plain_features(small_panel)
+    train = frame[plain_split(frame, False) == "train"]
+    mean, sd = train[names].mean().to_numpy(), train[names].std(ddof=0).to_numpy() + 1e-9
+    x, y, w = (train[names].to_numpy() - mean) / sd, train["high_risk"].to_numpy(), np.zeros(len(names))
+    for _ in range(60):
+        w -= 0.1 * x.T @ (1 / (1 + np.exp(-x @ w)) - y) / len(y)
+    fit = risk_models.fit_logistic(small_panel, steps=60)
+    assert np.allclose(fit.weights, w)
+
+    def chance(rows: pd.DataFrame, lags: bool = True) -> np.ndarray:
+        values = rows[names].to_numpy().copy()
+        values[:, -2:] *= lags
+        return 1 / (1 + np.exp(-((values - mean) / sd) @ w))
+
+    test = frame[plain_split(frame, False) == "test"].reset_index(drop=True)
+    got = risk_models.logistic_predictions(fit).toPandas().sort_values(["community_area", "month_start"], ignore_index=True)
+    assert np.allclose(got["probability"], chance(test)) and (got["predicted"] == (chance(test) >= 0.5)).all()
+    latest = frame.groupby("community_area").tail(1)
+    for lags in ("zero", "history"):
+        want = latest.assign(score=chance(latest, lags == "history")).sort_values("score", ascending=False)
+        ranking = risk_models.logistic_ranking(small_panel, fit, lags).orderBy("rank").toPandas()
+        assert np.allclose(ranking["risk_score"], want["score"]) and set(ranking["community_area"]) == set(want["community_area"])
+        assert [r.risk_score for r in risk.top_risk_areas(risk_models.logistic_ranking(small_panel, fit, lags)).collect()] == ranking["risk_score"][:5].tolist()
+    converged = risk_models.fit_logistic(small_panel, solver="lbfgs").weights
+    assert np.abs(x.T @ (1 / (1 + np.exp(-x @ converged)) - y)).max() / len(y) < 1e-4
+
+
+def test_a_single_high_risk_row_still_trains_a_forest(small_panel):
+    """All areas but one month have equal counts, so the rarer label has one row, which tests."""
+    flat = small_panel.withColumn("incident_count", F.when((F.col("community_area") == 25) & (F.col("month_start") == "2023-05-01"), 1).otherwise(9).cast("long"))
+    accuracy = risk_models.forest_accuracy_or_null(flat).first()
+    assert accuracy.accuracy == (accuracy.test_rows - 1) / accuracy.test_rows
+    assert risk_models.forest_accuracy_or_null(small_panel.withColumn("incident_count", F.lit(9).cast("long"))).first().accuracy is None
