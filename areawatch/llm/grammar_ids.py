@@ -91,7 +91,11 @@ def compress(ids: np.ndarray, bounds: np.ndarray, least: int = LEAST_COUNT) -> t
         rare[at[~often]] = True
         if not len(chosen):
             break
-        at, keys = at[often], keys[often]
+        pairs = np.stack([chosen // known, chosen % known], axis=1)
+        lefts, rights = np.zeros(known, bool), np.zeros(known, bool)
+        lefts[pairs[:, 0]] = rights[pairs[:, 1]] = True
+        fits = np.flatnonzero(often & lefts[symbols[at]] & rights[symbols[at + 1]])
+        at, keys = at[fits], keys[fits]
         order = np.argsort(chosen)
         slot = np.minimum(np.searchsorted(chosen[order], keys), len(chosen) - 1)
         hit = chosen[order][slot] == keys
@@ -109,7 +113,6 @@ def compress(ids: np.ndarray, bounds: np.ndarray, least: int = LEAST_COUNT) -> t
         rare[changed] = last[changed]
         bounds = bounds - np.searchsorted(at + 1, bounds)
         symbols, last, rare = symbols[keep], last[keep], rare[keep]
-        pairs = np.stack([chosen // known, chosen % known], axis=1)
         lengths = np.concatenate([np.ones(first_rule, np.int64), expansion])
         expansion = np.concatenate([expansion, lengths[pairs].sum(axis=1)])
         rules.append(pairs)
