@@ -341,8 +341,45 @@ growth as (select a.d, coalesce(sum(b.n), 0) / sum(a.n) as g from known a left j
 latest as (select m as month_start, n as known_count, d from known, now where m + to_months(cast(d as integer)) = v),
 factors as (select month_start, known_count, coalesce(product(g), 1) as factor from latest left join growth on growth.d >= latest.d group by all)
 select month_start, known_count, factor, known_count * factor as estimate, final_count from factors left join final using (month_start)"""
+CONTENT = ("date, primary_type, description, location_description, arrest, domestic, beat, district, ward, "
+           "community_area, latitude, longitude")
+INCIDENT_HISTORY = BASE + f""",
+moments as (select distinct id, fetched_at as valid_from from typed),
+states as (select m.valid_from, t.* from moments m join typed t on t.id is not distinct from m.id and t.fetched_at <= m.valid_from
+  qualify row_number() over (partition by m.id, m.valid_from order by {LATEST_FIRST}) = 1),
+changes as (select *, row({CONTENT}) as content from states
+  qualify row_number() over (partition by id order by valid_from) = 1
+    or content is distinct from lag(content) over (partition by id order by valid_from))
+select id, valid_from, lead(valid_from) over (partition by id order by valid_from) as valid_to, {CONTENT},
+  cast(year(date) as integer) as year, cast(month(date) as integer) as month, cast(day(date) as integer) as day,
+  cast(hour(date) as integer) as hour, dayname(date) as day_of_week, cast(date_trunc('month', date) as date) as month_start,
+  {GUN} as gun_related from changes"""
+# Without the risk rank, which a model gives.
+AREA_BRIEFINGS = _with(CLEAN_CTE, MONTHLY_CTE) + """,
+last as (select max(month_start) as m from monthly),
+year as (select f.*, cast(floor(latitude / 0.01) as bigint) as y, cast(floor(longitude / 0.01) as bigint) as x
+  from flagged f, last where month_start > m - interval 12 months),
+sums as (select community_area,
+    coalesce(sum(incident_count) filter (where month_start > m - interval 12 months), 0) as incidents,
+    coalesce(sum(incident_count) filter (where month_start <= m - interval 12 months and month_start > m - interval 24 months), 0) as incidents_before,
+    coalesce(sum(arrests) filter (where month_start > m - interval 12 months), 0) as arrests,
+    coalesce(sum(domestic) filter (where month_start > m - interval 12 months), 0) as domestic,
+    coalesce(sum(fatalities) filter (where month_start > m - interval 12 months), 0) as fatalities,
+    coalesce(sum(injuries) filter (where month_start > m - interval 12 months), 0) as injuries
+  from monthly, last group by community_area)
+select s.*,
+  (select primary_type from year y where y.community_area = s.community_area and primary_type is not null
+    group by primary_type order by count(*) desc, primary_type limit 1) as top_type,
+  (select day_of_week from year y where y.community_area = s.community_area group by day_of_week order by count(*) desc, day_of_week limit 1) as busiest_day,
+  (select hour from year y where y.community_area = s.community_area group by hour order by count(*) desc, hour limit 1) as busiest_hour,
+  (select y.y from year y where y.community_area = s.community_area and y.y is not null and y.x is not null
+    group by y.y, y.x order by count(*) desc, y.y, y.x limit 1) as lat_cell,
+  (select y.x from year y where y.community_area = s.community_area and y.y is not null and y.x is not null
+    group by y.y, y.x order by count(*) desc, y.y, y.x limit 1) as lon_cell
+from sums s"""
 
 QUERIES = {
+    "incident_history": INCIDENT_HISTORY,
     "smoothed_hotspots": SMOOTHED_HOTSPOTS,
     "zoom_level_hotspots": ZOOM_LEVEL_HOTSPOTS,
     "estimate_incomplete_months": ESTIMATE_INCOMPLETE_MONTHS,

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areawatch.operators import (area_series, boundaries, calibration, cleaning, clusters, dashboard, features, filters, hotspot_maps, intake, logistic, near_repeats,
+from areawatch.operators import (area_series, boundaries, briefings, calibration, cleaning, clusters, dashboard, features, filters, history,
+                                 hotspot_maps, intake, logistic, near_repeats,
                                  panel as panel_ops, risk, sketches, spatial, summaries)
 from areawatch.plans import refresh, report, risk_models
 from areawatch.session import cut_lineage, run_folder, stage_folder
@@ -540,6 +541,26 @@ def area_forecast(spark, tables_dir):
     return area_series.area_forecast(stored_monthly_metrics(spark, tables_dir))
 
 
+def incident_history(spark, tables_dir, folder: str | None = None):
+    """Every state of the clean incident table, stored in place of the earlier history."""
+    return stages.replace_stage(history.incident_history(records(spark, tables_dir)), folder or stage_folder(spark, "incident_history"))
+
+
+def area_briefings(spark, tables_dir):
+    """The last year of each area for its community partners."""
+    out = run_folder(spark, "area_briefings")
+    c = stages.write_and_read(clean(spark, tables_dir), f"{out}/clean", partition_by="month_start")
+    p = stages.write_and_read(panel_ops.area_month_panel(c, indicators(spark, tables_dir)), f"{out}/panel")
+    monthly = stages.write_and_read(panel_ops.monthly_area_metrics(c), f"{out}/monthly")
+    ranking = risk_models.logistic_ranking(p, risk_models.fit_logistic(p))
+    return briefings.area_briefings(monthly, cleaning.filter_gun_related(c), ranking)
+
+
+def indicator_effects(spark, tables_dir):
+    """How strongly each indicator goes with gun-related incidents, alone and beside the others."""
+    return briefings.indicator_effects(stored_panel(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- sketches, charts and report
 
 def approx_distinct_ids_by_area_month(spark, tables_dir):
