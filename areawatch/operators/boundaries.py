@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areawatch.operators.spatial import feature_areas
-from areawatch.session import broadcast_if_small
+from areawatch.session import broadcast_if_small, cut_lineage
 
 #: The fixed spot of a cell, as a share of its width; no written coordinate lies exactly there.
 SPOT = 0.5123456789012345
@@ -88,7 +88,7 @@ def areas_around(points: DataFrame, docs: DataFrame, cell: float = 0.01) -> Data
     holes does. Cells hold edges of limited length, so their table stays small
     beside the points; it is broadcast if its size allows.
     """
-    cells = broadcast_if_small(boundary_cells(docs, cell))
+    cells = broadcast_if_small(cut_lineage(boundary_cells(docs, cell)))
     # From the cell's spot go level to the point's longitude, then straight to the point.
     level = "e.x1 + (spot_y - e.y1) * (e.x2 - e.x1) / nullif(e.y2 - e.y1, 0)"
     upright = "e.y1 + (longitude - e.x1) * (e.y2 - e.y1) / nullif(e.x2 - e.x1, 0)"
