@@ -68,13 +68,26 @@ def replace_stage(df: DataFrame, folder: str, partition_by: str | None = None) -
     return write_and_read(df, f"{folder.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}", partition_by)
 
 
-def current_stage(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame | None:
-    """The table that the last complete :func:`replace_stage` has left in ``folder``, or None."""
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """The path of the table that the last complete :func:`replace_stage` has left in ``folder``, or None."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
     versions = [v.getPath() for v in files.listStatus(path)] if files.exists(path) else []
     complete = [v.toString() for v in versions if files.exists(spark._jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS"))]
-    return read_stage(spark, max(complete), schema) if complete else None
+    return max(complete, default=None)
+
+
+def current_stage(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame | None:
+    """The table that the last complete :func:`replace_stage` has left in ``folder``, or None."""
+    path = current_version(spark, folder)
+    return read_stage(spark, path, schema) if path else None
+
+
+def has_many_small_files(spark: SparkSession, path: str, many: int, small_bytes: int = 1 << 20) -> bool:
+    """True when more than ``many`` files lie under ``path`` and are smaller than ``small_bytes`` on average."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(folder)
+    return found.getFileCount() > many and found.getLength() < found.getFileCount() * small_bytes
 
 
 def is_stored(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:

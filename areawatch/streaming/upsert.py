@@ -6,27 +6,36 @@ date ties. A merge has two steps:
 
 1. :func:`prepare_merge` cleans the new records, finds the stored versions of
    the same ids, keeps the winner of each id, and saves the new contents of all
-   months that lose or gain a version. The clean table is only read.
+   months that lose or gain a version. The clean table's months are only read.
 2. :func:`apply_merge` puts the saved months in place of the stored ones. It
    reads nothing but the saved merge, so it can be repeated after a stop at any
    point and always ends with the same table.
 
 A month left with no rows is overwritten with an empty file.
+
+Beside its months, in ``_ids``, the clean table keeps a list of the months in which each id
+has had a version, ordered by id. A merge looks its own ids up there and reads only the
+months that it finds. The list may name a month that an id has left, but never misses one:
+it grows before the months are put in place. Overwriting the whole table removes the list, and
+the next merge builds it anew.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from areawatch.operators import cleaning
 from areawatch.operators.panel import COUNT_COLUMNS, KEYS, add_zscores, join_indicators, monthly_area_metrics
 from areawatch.session import drop_folder, run_folder
-from areawatch.sources.stages import read_stage, stage_has_rows
+from areawatch.sources.stages import current_version, has_many_small_files, read_stage, replace_stage, stage_has_rows
 
 STORED_CLEAN_COLUMNS = (*cleaning.CLEAN_COLUMNS, "_fetched_at")
 
+ID_MONTHS = StructType([StructField("id", StringType()), StructField("month_start", DateType())])
+MOST_SMALL_LISTS = 500
+
 
 def latest_fetched(versions: DataFrame) -> DataFrame:
     """One version per id: the later date, then the later fetch, then a fixed order of the values."""
@@ -61,6 +70,14 @@ def overwrite_months(new_rows: DataFrame, path: str, months: list) -> None:
         nothing.write.mode("overwrite").parquet(f"{path}/month_start={month.isoformat()}")
 
 
+def listed_months(spark: SparkSession, table_path: str, stored: DataFrame) -> DataFrame:
+    """The clean table's list of ids and months; built from ``stored`` if there is none or it lies in many small files."""
+    path = current_version(spark, f"{table_path}/_ids")
+    if path is None or has_many_small_files(spark, path, MOST_SMALL_LISTS):
+        return replace_stage(stored.select(*ID_MONTHS.names).sort("id"), f"{table_path}/_ids")
+    return read_stage(spark, path, ID_MONTHS)
+
+
 def prepare_merge(spark: SparkSession, table_path: str, batch_records: DataFrame, saved: str) -> None:
     """Saves under ``saved`` what merging the records into the clean table changes.
 
@@ -72,10 +89,16 @@ def prepare_merge(spark: SparkSession, table_path: str, batch_records: DataFrame
     batch = read_stage(spark, f"{saved}/batch", schema)
     stored = read_stage(spark, table_path, schema)
     ids = batch.select(F.col("id").alias("_id")).distinct()
+    first, last = ids.agg(F.min("_id"), F.max("_id")).first()
+    near = listed_months(spark, table_path, stored).where(F.col("id").isNull() | F.col("id").between(first, last))
+    near.join(ids, near["id"].eqNullSafe(ids["_id"]), "left_semi").write.mode("overwrite").parquet(f"{saved}/listed")
+    listed = read_stage(spark, f"{saved}/listed", ID_MONTHS)
+    to_search = [r.month_start for r in listed.select("month_start").distinct().collect()]
     same_id = stored["id"].eqNullSafe(ids["_id"])
-    stored.join(ids, same_id, "left_semi").write.mode("overwrite").parquet(f"{saved}/replaced")
+    stored.where(F.col("month_start").isin(to_search)).join(ids, same_id, "left_semi").write.mode("overwrite").parquet(f"{saved}/replaced")
     replaced = read_stage(spark, f"{saved}/replaced", schema)
     winners = latest_fetched(replaced.unionByName(batch))
+    winners.select(*ID_MONTHS.names).subtract(listed).write.mode("overwrite").parquet(f"{saved}/newly_listed")
     months = [r.month_start for r in replaced.select("month_start").union(winners.select("month_start")).distinct().collect()]
     kept = stored.where(F.col("month_start").isin(months)).join(ids, same_id, "left_anti")
     write_clean_table(kept.unionByName(winners), f"{saved}/rows")
@@ -91,6 +114,8 @@ def apply_merge(spark: SparkSession, table_path: str, saved: str) -> list:
     """Puts the saved months into the clean table; returns the months. Can be repeated."""
     months = [r.month_start for r in spark.read.parquet(f"{saved}/months").collect()]
     if months:
+        newly_listed = read_stage(spark, f"{saved}/newly_listed", ID_MONTHS)
+        newly_listed.write.mode("append").parquet(current_version(spark, f"{table_path}/_ids"))
         schema = spark.read.parquet(f"{saved}/batch").select(*STORED_CLEAN_COLUMNS).schema
         overwrite_months(read_stage(spark, f"{saved}/rows", schema), table_path, months)
     return months
