@@ -291,12 +291,15 @@ def one_of_each_group(docs: DataFrame, width: int = 4, distance: int = 4) -> Dat
     Every group keeps one row. One without doc_id stays only if no row of its group
     has one; among such rows, and among those with equal doc_id, a hash decides.
     """
-    keyed = docs.select("doc_id", "text", row_key().alias("row_key"))
-    prints = store(fingerprints(keyed, width, ("doc_id", "row_key")), "fingerprints")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
+    # Two hashes of 64 bits tell rows apart, however many there are.
+    hashes = {"row_key": row_key(), "second_key": F.xxhash64("text", "doc_id")}
+    keyed = docs.select("doc_id", "text", *(h.alias(name) for name, h in hashes.items()))
+    prints = store(fingerprints(keyed, width, ("doc_id", *hashes)), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *hashes))
     distinct = store(prints.groupBy("fp").agg(first.alias("first_doc")), "distinct-fingerprints")
     firsts = with_roots(distinct, distance).groupBy("root").agg(F.min("first_doc").alias("first_doc"))
-    key = free_name(docs, "row_key")
-    kept = firsts.select(F.col("first_doc.row_key").alias(key))
-    # Both steps go by the same key, so that the texts are shuffled once.
-    return docs.withColumn(key, row_key()).join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
+    free = {name: free_name(docs, name) for name in hashes}
+    kept = firsts.select(*(F.col(f"first_doc.{name}").alias(key) for name, key in free.items()))
+    # Both steps go by the same keys, so that the texts are shuffled once.
+    keys = list(free.values())
+    return docs.withColumns({free[n]: h for n, h in hashes.items()}).join(kept, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)
