@@ -46,7 +46,9 @@ def near_pairs(incidents: DataFrame, cases: DataFrame) -> DataFrame:
 
     Every incident has its place in one block of space and time, every case is
     known in all blocks that it reaches, so each pair meets once. A busy corner
-    costs what happens there within half an hour, not its whole history.
+    costs what happens there within half an hour, not its whole history. The cases
+    are sorted, never sent whole to all workers: in their blocks they are many times
+    as many rows as they are stored in.
     """
     minute = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("date")) / 60
     axes = {"t": (minute, MINUTES), "y": (F.col("latitude"), DEGREES), "x": (F.col("longitude"), DEGREES)}
@@ -55,7 +57,7 @@ def near_pairs(incidents: DataFrame, cases: DataFrame) -> DataFrame:
         home = home.withColumn(name, F.floor(at / (2 * reach)))
         known = known.withColumn(name, F.explode(F.sequence(F.floor((at - reach) / (2 * reach)), F.floor((at + reach) / (2 * reach)))))
     a = home.select("id", "date", "primary_type", "latitude", "longitude", *axes).alias("a")
-    pairs = a.join(known.alias("b"), [*axes])
+    pairs = a.join(known.alias("b").hint("merge"), [*axes])
     apart = [F.abs(F.col(f"a.{c}") - F.col(f"b.{c}")) for c in ("latitude", "longitude")]
     late = F.abs(F.timestamp_diff("SECOND", F.col("a.date"), F.col("b.date")))
     return pairs.where((late <= 60 * MINUTES) & (F.greatest(*apart) <= DEGREES)).select(

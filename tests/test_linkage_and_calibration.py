@@ -51,6 +51,15 @@ def test_nothing_matches_empty_sources(spark):
     assert linkage.match_incidents(feed, bulk).count() == 0
 
 
+def test_cases_are_not_sent_whole_to_all_workers(spark, capsys):
+    """Each case is known in several blocks, so a small table can hide very many rows."""
+    cases = linkage.bulk_cases(spark.createDataFrame([case("c", dt.datetime(2023, 1, 1), "THEFT", 41.9, -87.6)], CASE))
+    capsys.readouterr()
+    linkage.near_pairs(spark.createDataFrame(incidents(20, random.Random(4)), INCIDENT), cases).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def pooled(scores: list[float], labels: list[int]) -> dict[float, float]:
     """Neighbouring groups are joined while they fall."""
     groups = []
