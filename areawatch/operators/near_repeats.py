@@ -1,13 +1,15 @@
 """Incidents that follow others close by within days.
 
-Incidents are not paired with each other. Places are linked to the places near
-them, once per period of ``days``; then every place sees the moments of its
-neighbours in order of time, and running totals tell how many came before each
-of its own. A corner with very many incidents thus costs a sort, not its square.
+Incidents of the same place are not paired with each other: running totals in order
+of time tell how many came before each. A corner with very many incidents thus costs
+a sort, not its square. Incidents of different places meet in small blocks of space
+and time, where they are counted at once.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,26 +24,47 @@ def great_circle_m(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.sqrt(square), F.lit(1.0)))
 
 
-def near_places(places: DataFrame, metres: float) -> DataFrame:
-    """Each place of a period with all places at most ``metres`` away in that period or the one before.
+def earlier_here(moments: DataFrame, days: int) -> DataFrame:
+    """What came before each moment at the very same place, by running totals."""
+    heard = moments.select(
+        "latitude", "longitude", "date", "n", F.posexplode(F.array("period", F.col("period") + 1)).alias("later", "period"))
+    until = ("over (partition by latitude, longitude, period order by date "
+             "range between unbounded preceding and interval '{} 00:00:00.000001' day to second preceding)")
+    before, too_early = until.format(0), until.format(days)
+    return heard.select(
+        "latitude", "longitude", "date", "later",
+        F.expr(f"coalesce(sum(n) {before}, 0) - coalesce(sum(n) {too_early}, 0)").alias("predecessors"),
+        F.expr(f"max(date) {before}").alias("last_before"),
+    ).where("later = 0 and predecessors > 0").drop("later")
+
 
-    ``places`` are distinct rows of latitude, longitude and period. Space is cut
-    into cubes around the earth's centre, so that neither the poles nor the date
-    line need care: a place is at home in one cube and known in all it reaches.
+def earlier_nearby(moments: DataFrame, days: int, metres: float) -> DataFrame:
+    """What came before each moment at other places at most ``metres`` away.
+
+    Space is cut into cubes around the earth's centre, so that neither the poles nor
+    the date line need care: a moment is at home in one cube and period and known in
+    all it reaches. The totals are made where the pairs meet, as all pairs of a moment
+    do so in its cube, and no pair is ever sent on or stored.
     """
     lat, lon = F.radians("latitude"), F.radians("longitude")
     axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    edge, reach = 2 * metres, 1.001 * metres + 0.01
-    home, known = places, places
+    edge, reach = 3 * metres, 1.001 * metres + 0.01
+    home, known = moments.drop("n"), moments
     for name, unit in axes.items():
         at = unit * EARTH_RADIUS_M
         home = home.withColumn(name, F.floor(at / edge))
         known = known.withColumn(name, F.explode(F.sequence(F.floor((at - reach) / edge), F.floor((at + reach) / edge))))
     known = known.select(
-        *axes, *(F.col(c).alias(f"from_{c}") for c in places.columns),
+        *axes, *(F.col(c).alias(f"from_{c}") for c in ("latitude", "longitude", "date")), "n",
         F.explode(F.array("period", F.col("period") + 1)).alias("period"))
+    within = F.col("from_date").between(F.col("date") - F.expr(f"interval {days} days"), F.col("date")) & (F.col("from_date") < F.col("date"))
+    elsewhere = (F.col("latitude") != F.col("from_latitude")) | (F.col("longitude") != F.col("from_longitude"))
+    in_band = F.abs(F.col("latitude") - F.col("from_latitude")) <= math.degrees(reach / EARTH_RADIUS_M)
     near = great_circle_m("latitude", "longitude", "from_latitude", "from_longitude") <= metres
-    return home.join(known, [*axes, "period"]).where(near).drop(*axes)
+    # In their cubes the moments are many times as many rows as stored, so they are sorted, not sent whole to all workers.
+    pairs = home.join(known.hint("merge"), [*axes, "period"]).where(within & in_band & elsewhere & near)
+    return pairs.groupBy(*axes, "period", "latitude", "longitude", "date").agg(
+        F.sum("n").alias("predecessors"), F.max("from_date").alias("last_before")).drop(*axes, "period")
 
 
 def near_repeats(points: DataFrame, days: int = 14, metres: float = 400) -> DataFrame:
@@ -53,17 +76,7 @@ def near_repeats(points: DataFrame, days: int = 14, metres: float = 400) -> Data
     """
     period = F.floor(F.datediff("date", F.lit("1970-01-01")) / days)
     moments = points.groupBy("latitude", "longitude", period.alias("period"), "date").agg(F.count("*").alias("n"))
-    places = moments.select("latitude", "longitude", "period").distinct()
-    heard = moments.select(*(F.col(c).alias(f"from_{c}") for c in places.columns), "date", "n")
-    seen = near_places(places, metres).join(heard, [f"from_{c}" for c in places.columns])
-    until = ("over (partition by latitude, longitude, period order by date "
-             "range between unbounded preceding and interval '{} 00:00:00.000001' day to second preceding)")
-    before, too_early = until.format(0), until.format(days)
-    own = " and ".join(f"{c} = from_{c}" for c in places.columns)
-    counted = seen.select(
-        "latitude", "longitude", "date", F.expr(own).alias("own"),
-        F.expr(f"coalesce(sum(n) {before}, 0) - coalesce(sum(n) {too_early}, 0)").alias("predecessors"),
-        F.expr(f"max(date) {before}").alias("last_before"),
-    ).where("own and predecessors > 0")
+    counted = earlier_here(moments, days).unionByName(earlier_nearby(moments, days, metres)).groupBy("latitude", "longitude", "date").agg(
+        F.sum("predecessors").alias("predecessors"), F.max("last_before").alias("last_before"))
     return points.join(counted, ["latitude", "longitude", "date"]).select(
         "id", "community_area", "date", "predecessors", "last_before")
