@@ -58,7 +58,9 @@ def run_feed_stream(spark: SparkSession, source_dir: str, clean_path: str, check
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         saved = f"{checkpoint_path}/merges/{batch_id}"
         if not upsert.is_prepared(spark, saved):
-            upsert.prepare_merge(spark, clean_path, batch, saved)
+            # Few tasks read a feed file, however large it is; all workers share in cleaning its records.
+            spread = batch.repartition(spark.sparkContext.defaultParallelism)
+            upsert.prepare_merge(spark, clean_path, spread, saved)
             finished.append(saved)
         months = upsert.apply_merge(spark, clean_path, saved)
         if counts_path:

@@ -53,3 +53,17 @@ def test_restarted_stream_equals_rebuild(spark, tmp_path, monkeypatch, stop):
     want = panel.monthly_area_metrics(rebuilt)
     assert as_multiset(feed_stream.read_clean(spark, clean).collect()) == as_multiset(rebuilt.collect())
     assert as_multiset(feed_stream.read_counts(spark, counts).select(want.columns).collect()) == as_multiset(want.collect())
+
+
+def test_all_workers_clean_a_feed_file(spark, tmp_path, monkeypatch):
+    source, clean, progress = (f"{tmp_path}/{n}" for n in ("source", "clean", "progress"))
+    jobs.records(spark, data_dir("sf0.001")).coalesce(1).write.parquet(source)
+    prepare, tasks = upsert.prepare_merge, []
+
+    def prepare_and_note(session, table, batch, saved):
+        tasks.append(batch.rdd.getNumPartitions())
+        prepare(session, table, batch, saved)
+
+    monkeypatch.setattr(upsert, "prepare_merge", prepare_and_note)
+    feed_stream.run_feed_stream(spark, source, clean, progress)
+    assert tasks == [spark.sparkContext.defaultParallelism]
