@@ -124,7 +124,8 @@ def apply_merge(spark: SparkSession, table_path: str, saved: str) -> list:
 def merge_clean_batch(spark: SparkSession, table_path: str, batch_records: DataFrame) -> list:
     """Merges new feed records into the stored clean table; returns the months rewritten."""
     saved = run_folder(spark, "merge")
-    prepare_merge(spark, table_path, batch_records, saved)
+    # New records often lie together at the end of a file, which few tasks read; all workers share in cleaning them.
+    prepare_merge(spark, table_path, batch_records.repartition(spark.sparkContext.defaultParallelism), saved)
     months = apply_merge(spark, table_path, saved)
     drop_folder(spark, saved)
     return months

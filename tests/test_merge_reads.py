@@ -51,3 +51,17 @@ def test_overwritten_table_gets_a_new_list_of_months(spark, tmp_path):
     upsert.write_clean_table(upsert.clean_versions(feed(spark, ("b", "2023-05-06", "2023-06-01"))), table)
     upsert.merge_clean_batch(spark, table, feed(spark, ("b", "2023-07-06", "2023-08-01")))
     assert [(r.id, r.month) for r in feed_stream.read_clean(spark, table).collect()] == [("b", 7)]
+
+
+def test_all_workers_clean_a_merged_batch(spark, tmp_path, monkeypatch):
+    table = f"{tmp_path}/clean"
+    upsert.write_clean_table(upsert.clean_versions(feed(spark, ("a", "2023-01-05", "2023-02-01"))), table)
+    prepare, tasks = upsert.prepare_merge, []
+
+    def prepare_and_note(session, path, batch, saved):
+        tasks.append(batch.rdd.getNumPartitions())
+        prepare(session, path, batch, saved)
+
+    monkeypatch.setattr(upsert, "prepare_merge", prepare_and_note)
+    upsert.merge_clean_batch(spark, table, feed(spark, ("b", "2023-01-06", "2023-02-02")).coalesce(1))
+    assert tasks == [spark.sparkContext.defaultParallelism]
