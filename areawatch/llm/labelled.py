@@ -1,19 +1,33 @@
-"""Bounded samples of labelled documents for training, and what they share."""
+"""Learning from all labelled documents, on all workers, and what the models share.
+
+The labelled texts are measured once and stored in bundles. In each round, every
+bundle improves the model of the round before on its own, and the mean of all
+changes makes the next model.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areawatch.llm.tables import store, text_column
+from areawatch.llm.tables import batches_of, store, text_column
+from areawatch.session import broadcast_if_small
 
-#: Characters that a sample holds before no further text is added.
-SAMPLE_CHARACTERS = 60_000_000
+#: Documents and bytes of text in a bundle, about and at most.
+BUNDLE_DOCUMENTS = 5_000
+BUNDLE_BYTES = 16 << 20
+#: One document in so many does not change the model but tunes its thresholds.
+TUNING = 5
+#: Changes are rounded to this fraction, so that their sum is exact and does not depend on its order.
+FRACTION = 2.0**-36
+#: Logits are counted in steps of this size.
+LOGIT_STEP = 0.01
 
 
 def held_out(doc_id: str, folds: int, fold: int) -> Column:
@@ -21,32 +35,96 @@ def held_out(doc_id: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(folds)) == fold, F.lit(False))
 
 
-def training_sample(
-    docs: DataFrame, labels: DataFrame, label: str, learn: Column, size: int, characters: int = SAMPLE_CHARACTERS
-) -> pd.DataFrame:
-    """At most ``size`` labelled texts, as many of either class where there are enough.
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, learn: Column) -> DataFrame:
+    """The text and label of every labelled document, and ``tuning``, true for a fifth of them.
 
     ``docs`` needs doc_id and text, ``labels`` doc_id and the 0/1 column ``label``;
     rows with a null in them are not used, nor rows for which ``learn`` is false.
-    The ids with the smallest hashes are chosen, however many there are, and texts of
-    any length. If the texts together exceed ``characters``, those with the greatest
-    hashes are left out again.
-    Returns text, label and weight: how many labelled rows each one stands for.
+    ``place`` is a hash of the id. Where a class would be missing on either side, no row is for tuning.
     """
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
     known = known.where(learn & F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)).dropDuplicates(["doc_id"])
-    counts = {r.label: r.n for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    known = known.withColumn("place", F.xxhash64("doc_id"))
-    halves = [known.where(F.col("label") == k).orderBy("place", "doc_id").limit(max(1, size // 2)) for k in (0, 1)]
+    known = known.withColumn("place", F.xxhash64("doc_id")).withColumn("tuning", F.pmod("place", F.lit(TUNING)) == 0)
+    if known.select("label", "tuning").distinct().count() < 4:
+        known = known.withColumn("tuning", F.lit(False))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_column().alias("text"))
-    # ``size`` bounds the chosen ids, so they are broadcast and the texts stay where they are.
-    rows = store(texts.join(F.broadcast(halves[0].unionByName(halves[1])), "doc_id"), "labelled-sample")
-    before = F.sum(F.length("text")).over(Window.orderBy("place", "doc_id", "text").rowsBetween(Window.unboundedPreceding, -1))
-    fitting = rows.withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < characters)
-    sample = fitting.select("doc_id", "text", "label").toPandas().sort_values(["doc_id", "text"], ignore_index=True)
-    chosen = sample.groupby("label")["doc_id"].nunique()
-    sample["weight"] = sample["label"].map({k: counts[k] / n for k, n in chosen.items()}).astype(float)
-    return sample.drop(columns="doc_id")
+    return texts.join(broadcast_if_small(known), "doc_id").select("text", "label", "tuning", "place")
+
+
+def bundles_of(texts: DataFrame, measure: Callable[[pa.Array], tuple[np.ndarray, ...]]) -> DataFrame | None:
+    """Every text of :func:`labelled_texts`, measured and stored in bundles; None unless both labels occur.
+
+    A bundle holds the labels, the tuning marks and the results of ``measure``, each as a list of numbers.
+    """
+    counts = {r.label: r["count"] for r in texts.groupBy("label").count().collect()}
+    if len(counts) < 2:
+        return None
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches_of(batches, BUNDLE_BYTES):
+            marks = [batch[c].cast(pa.int32()).to_numpy() for c in ("label", "tuning")]
+            found = [m.ravel().astype(np.int32) for m in in_parts(batch["text"].to_pandas(), measure)]
+            yield pa.RecordBatch.from_arrays([pa.array([[*marks, *found]], pa.list_(pa.list_(pa.int32())))], ["measures"])
+
+    dealt = texts.repartition(1 + sum(counts.values()) // BUNDLE_DOCUMENTS, "place").sortWithinPartitions("place", "text")
+    return store(dealt.mapInArrow(measured, "measures array<array<int>>"), "labelled-bundles")
+
+
+def from_bundles(bundles: DataFrame, work: Callable[..., dict[str, np.ndarray]], schema: str) -> DataFrame:
+    """The rows that ``work`` makes of each bundle's lists, by column."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bundle in batch["measures"]:
+                yield pa.RecordBatch.from_pydict(work(*(m.values.to_numpy() for m in bundle)))
+
+    return bundles.mapInArrow(rows, schema)
+
+
+def next_model(bundles: DataFrame, model: Any, improve: Callable[..., Any]) -> Any:
+    """``model`` after each bundle has improved it on its own: each row of its numbers changes by the mean of its changes.
+
+    ``improve`` gets the model and a bundle's lists and returns a new model.
+    """
+    shared = bundles.sparkSession.sparkContext.broadcast(model)
+    before = model.numbers()
+    columns = [f"c{k}" for k in range(before.shape[1])]
+
+    def changes(*lists: np.ndarray) -> dict[str, np.ndarray]:
+        change = improve(shared.value, *lists).numbers().astype(np.float64) - shared.value.numbers()
+        rows = np.flatnonzero(change.any(axis=1))
+        return {"row": rows.astype(np.int32), **dict(zip(columns, (np.rint(change[rows] / FRACTION) * FRACTION).T))}
+
+    changed = from_bundles(bundles, changes, "row int, " + ", ".join(f"{c} double" for c in columns))
+    means = changed.groupBy("row").agg(*(F.avg(c).alias(c) for c in columns)).toPandas()
+    before[means["row"].to_numpy()] += means[columns].to_numpy().astype(before.dtype)
+    shared.destroy()
+    return model.with_numbers(before)
+
+
+def counted_logits(bundles: DataFrame, model: Any, judge: Callable[..., dict[str, np.ndarray]]) -> pd.DataFrame:
+    """How many documents of each label, group and tuning mark have which logit, over all bundles.
+
+    ``judge`` gets the model and a bundle's lists and returns each document's logit and group.
+    """
+    shared = bundles.sparkSession.sparkContext.broadcast(model)
+
+    def counts(labels: np.ndarray, tuning: np.ndarray, *lists: np.ndarray) -> dict[str, np.ndarray]:
+        logits, groups = judge(shared.value, *lists)
+        cells = np.stack([labels, tuning, groups, np.rint(logits / LOGIT_STEP)]).astype(np.int64)
+        found, weights = np.unique(cells, axis=1, return_counts=True)
+        return dict(zip(("label", "tuning", "group", "cell", "weight"), [*found, weights]))
+
+    keys = ["label", "tuning", "group", "cell"]
+    found = from_bundles(bundles, counts, "label long, tuning long, group long, cell long, weight long")
+    table = found.groupBy(*keys).agg(F.sum("weight").alias("weight")).toPandas().sort_values(keys, ignore_index=True)
+    shared.destroy()
+    return table.assign(logit=table["cell"] * LOGIT_STEP)
+
+
+def balance(labels: np.ndarray) -> np.ndarray:
+    """A weight for each document, so that both labels weigh the same."""
+    return (len(labels) / (2 * np.maximum(np.bincount(labels, minlength=2), 1)))[labels]
 
 
 def in_parts(texts: pd.Series, measure: Callable[[pa.Array], tuple[np.ndarray, ...]], size: int = 400) -> list[np.ndarray]:

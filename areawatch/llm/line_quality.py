@@ -8,7 +8,7 @@ their mean, weighted by the lines' lengths.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -16,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areawatch.llm.labelled import in_parts, sigmoid, training_sample
+from areawatch.llm import labelled
+from areawatch.llm.labelled import balance, in_parts, sigmoid
 from areawatch.llm.tables import text_column, text_slices
 from areawatch.llm.words import text_bytes
 
-#: Labelled documents that are trained on at most.
-TRAINING_DOCUMENTS = 6_000
+#: Steps of the training, and how often models are averaged meanwhile if workers share it.
 STEPS = 200
+ROUNDS = 5
 #: Bounds between the levels that each measure of a line is sorted into.
 LEVELS = {
     "upper case": (0.02, 0.1, 0.3, 0.6),
@@ -108,15 +109,19 @@ class LineField:
     slope: float = 1.0
     offset: float = 0.0
 
-    def line_chances(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each line's probability of being good, its length, and where each text's lines start."""
-        levels, lengths, at = line_measures(texts)
+    def numbers(self) -> np.ndarray:
+        """The weights and moves, one a row."""
+        return np.concatenate([self.weights, self.moves.ravel()])[:, None]
+
+    def with_numbers(self, numbers: np.ndarray) -> LineField:
+        """This field with other :meth:`numbers`."""
+        return replace(self, weights=numbers[:-4, 0], moves=numbers[-4:, 0].reshape(2, 2))
+
+    def logits(self, levels: np.ndarray, lengths: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Each text's logit from its :func:`line_measures`."""
         evidence = self.weights[line_features(levels, at)].sum(axis=1)
         forward, backward = messages(evidence, self.moves, at)
-        return sigmoid(forward + backward), lengths, at
-
-    def logits(self, texts: pa.Array) -> np.ndarray:
-        chances, lengths, at = self.line_chances(texts)
+        chances = sigmoid(forward + backward)
         weight = np.maximum(lengths, 1)
         mean = np.add.reduceat(chances * weight, at[:-1]) / np.add.reduceat(weight, at[:-1])
         mean = np.clip(mean, 1e-6, 1 - 1e-6)
@@ -124,7 +129,7 @@ class LineField:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """0 to 1 for each text, higher for better ones."""
-        return sigmoid(self.slope * self.logits(texts) + self.offset)
+        return sigmoid(self.slope * self.logits(*line_measures(texts)) + self.offset)
 
 
 def messages(evidence: np.ndarray, moves: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,25 +154,26 @@ def messages(evidence: np.ndarray, moves: np.ndarray, at: np.ndarray) -> tuple[n
     return forward, backward
 
 
-def train(sample: pd.DataFrame) -> LineField | None:
-    """Fit the field to ``sample`` (text, label, weight); None unless both labels occur.
+def first_field() -> LineField:
+    """The field before any step."""
+    return LineField(np.zeros(3 * len(LEVELS) * (max(map(len, LEVELS.values())) + 1) + 1), np.zeros((2, 2)))
+
 
-    Lines start with their document's label. The weights follow the gradient of
-    the labels' likelihood; then documents' scores are calibrated.
+def improved(field: LineField, labels: np.ndarray, levels: np.ndarray, lengths: np.ndarray, at: np.ndarray, steps: int) -> LineField:
+    """A new field after some steps along the gradient of the labels' likelihood.
+
+    Lines start with their document's label; both labels weigh the same.
     """
-    if sample["label"].nunique() < 2:
-        return None
-    labels, weights = sample["label"].to_numpy(np.float64), sample["weight"].to_numpy(np.float64)
-    levels, lengths, at = in_parts(sample["text"], line_measures)
+    field = replace(field, weights=field.weights.copy(), moves=field.moves.copy())
     rows = line_features(levels, at)
     doc = np.repeat(np.arange(len(labels)), np.diff(at))
-    target, share = labels[doc], np.maximum(lengths, 1) / np.add.reduceat(np.maximum(lengths, 1), at[:-1])[doc]
+    target, share = labels[doc].astype(np.float64), np.maximum(lengths, 1) / np.add.reduceat(np.maximum(lengths, 1), at[:-1])[doc]
+    share *= balance(labels)[doc]
     inner = np.setdiff1d(np.arange(len(doc)), at[:-1])
     seen = np.zeros((2, 2))
-    np.add.at(seen, (target[inner - 1].astype(int), target[inner].astype(int)), share[inner])
-    field = LineField(np.zeros(rows.max() + 2), np.zeros((2, 2)))
+    np.add.at(seen, (labels[doc[inner - 1]], labels[doc[inner]]), share[inner])
     speed_w, speed_m = np.zeros(len(field.weights)), np.zeros((2, 2))
-    for _ in range(STEPS):
+    for _ in range(steps):
         evidence = field.weights[rows].sum(axis=1)
         forward, backward = messages(evidence, field.moves, at)
         error = (target - sigmoid(forward + backward)) * share / len(labels)
@@ -181,8 +187,13 @@ def train(sample: pd.DataFrame) -> LineField | None:
         speed_w, speed_m = 0.9 * speed_w + slope_w, 0.9 * speed_m + slope_m
         field.weights += 0.3 * speed_w
         field.moves += 0.1 * speed_m
-        field.weights[3 * (len(LEVELS) * (max(map(len, LEVELS.values())) + 1))] = 0
-    logits = np.concatenate([field.logits(pa.array(sample["text"].iloc[k : k + 400], pa.string())) for k in range(0, len(labels), 400)])
+        field.weights[-1] = 0
+    return field
+
+
+def calibrated(field: LineField, judged: pd.DataFrame) -> LineField:
+    """The field with the slope and offset that fit ``judged`` (logit, label, weight) best."""
+    logits, labels, weights = (judged[c].to_numpy(np.float64) for c in ("logit", "label", "weight"))
     slope, offset = 1.0, 0.0
     for _ in range(50):  # Newton steps of a logistic fit
         p = sigmoid(slope * logits + offset)
@@ -190,13 +201,29 @@ def train(sample: pd.DataFrame) -> LineField | None:
         curve = (inputs * (weights * p * (1 - p))) @ inputs.T + 1e-3 * np.eye(2)
         change = np.linalg.solve(curve, inputs @ (weights * (labels - p)) - 1e-3 * np.array([slope - 1, offset]))
         slope, offset = slope + np.clip(change[0], -1, 1), offset + np.clip(change[1], -1, 1)
-    field.slope, field.offset = float(slope), float(offset)
-    return field
+    return replace(field, slope=float(slope), offset=float(offset))
 
 
-def train_on(docs: DataFrame, labels: DataFrame, learn: Column, size: int = TRAINING_DOCUMENTS) -> LineField | None:
-    """Train on at most about ``size`` of the labelled documents for which ``learn`` holds."""
-    return train(training_sample(docs, labels, "quality", learn, size))
+def train(sample: pd.DataFrame) -> LineField | None:
+    """Fit the field to texts in memory (text, label, weight), then calibrate it; None unless both labels occur."""
+    if sample["label"].nunique() < 2:
+        return None
+    measures = in_parts(sample["text"], line_measures)
+    field = improved(first_field(), sample["label"].to_numpy(), *measures, STEPS)
+    return calibrated(field, sample.assign(logit=field.logits(*measures)))
+
+
+def train_on(docs: DataFrame, labels: DataFrame, learn: Column) -> LineField | None:
+    """:func:`train` on all labelled documents for which ``learn`` holds, spread over all workers."""
+    bundles = labelled.bundles_of(labelled.labelled_texts(docs, labels, "quality", learn), line_measures)
+    if bundles is None:
+        return None
+    field = first_field()
+    for _ in range(ROUNDS):
+        field = labelled.next_model(bundles, field, lambda field, labels, tuning, levels, lengths, at: improved(
+            field, labels, levels.reshape(-1, len(LEVELS)), lengths, at, STEPS // ROUNDS))
+    return calibrated(field, labelled.counted_logits(bundles, field, lambda field, levels, lengths, at: (
+        field.logits(levels.reshape(-1, len(LEVELS)), lengths, at), np.zeros(len(at) - 1))))
 
 
 def with_quality(docs: DataFrame, field: LineField | None, column: str = "quality_score") -> DataFrame:

@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from areawatch.llm.labelled import SAMPLE_CHARACTERS
 from areawatch.llm.tables import batches_of, store, text_column
 from areawatch.llm.words import text_bytes
 
+#: Characters that the training texts hold before no further text is added.
+SAMPLE_CHARACTERS = 60_000_000
 #: Documents of known language that the text model is trained on at most.
 TRAINING_DOCUMENTS = 4_000
 SLOTS = 1 << 15

@@ -1,4 +1,4 @@
-"""A convolutional text classifier for toxic documents, trained in NumPy.
+"""A convolutional text classifier for toxic documents, trained on all labelled ones.
 
 Words are hashed to embeddings. Filters of several widths slide over them, each
 filter's greatest response in the text counts, and a linear layer weighs these.
@@ -8,7 +8,7 @@ The threshold is calibrated for each language, which common words tell.
 from __future__ import annotations
 
 import zlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -16,16 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areawatch.llm.labelled import best_threshold, in_parts, sigmoid, training_sample
+from areawatch.llm import labelled
+from areawatch.llm.labelled import balance, best_threshold, in_parts, sigmoid
 from areawatch.llm.tables import text_column, text_slices
 from areawatch.llm.words import byte_strings, split_words
 
 BUCKETS = 1 << 20
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
-FILTERS = 8
-#: Labelled documents that are trained on at most.
-TRAINING_DOCUMENTS = 9_000
+FILTERS = DIMENSIONS
 EPOCHS = 8
 #: Words that fewer training documents hold have no embedding of their own.
 LEAST_DOCUMENTS = 3
@@ -69,6 +68,20 @@ class TextConvolution:
     offset: float
     thresholds: np.ndarray
 
+    def numbers(self) -> np.ndarray:
+        """All that is learnt by steps, as rows of equal width: embeddings, filters, biases, head and offset."""
+        last = np.full((1, FILTERS), self.offset, np.float32)
+        parts = [self.embeddings, *self.filters.values(), *self.biases.values(), self.head, last]
+        return np.concatenate([p.reshape(-1, FILTERS) for p in parts])
+
+    def with_numbers(self, numbers: np.ndarray) -> TextConvolution:
+        """This network with other :meth:`numbers`."""
+        sizes = [len(self.embeddings), *(w * DIMENSIONS for w in WIDTHS), *(1 for _ in WIDTHS), len(WIDTHS)]
+        embeddings, *rest, head, last = np.split(numbers, np.cumsum(sizes))
+        filters = {w: f.reshape(w, DIMENSIONS, FILTERS) for w, f in zip(WIDTHS, rest)}
+        biases = {w: b[0] for w, b in zip(WIDTHS, rest[len(WIDTHS) :])}
+        return replace(self, embeddings=embeddings, filters=filters, biases=biases, head=head.ravel(), offset=float(last[0, 0]))
+
     def responses(self, ids: np.ndarray, width: int) -> np.ndarray:
         """Each filter's response at each place; ``ids`` are embedding rows."""
         vectors, n = self.embeddings[ids], len(ids) - width + 1
@@ -114,27 +127,23 @@ def spaced(ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return out, starts
 
 
-def train(sample: pd.DataFrame, seed: int = 7) -> TextConvolution | None:
-    """Fit the network to ``sample`` (text, label, weight); None unless both labels occur.
+def documents_with(buckets: np.ndarray, at: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """How many texts of either label hold a word of each bucket."""
+    text = np.repeat(np.arange(len(labels)), np.diff(at))
+    once = np.unique(text * BUCKETS + buckets)
+    return np.bincount(labels[once // BUCKETS] * BUCKETS + once % BUCKETS, minlength=2 * BUCKETS).reshape(2, BUCKETS)
+
+
+def first_network(kept: np.ndarray, held: np.ndarray, documents: np.ndarray, seed: int = 7) -> TextConvolution:
+    """The network before any step, for the buckets ``kept``.
 
-    Four fifths are learnt from, the rest calibrates the thresholds. Embeddings
+    ``held`` says how many of the ``documents`` of either label hold each of them. Embeddings
     begin with how much more often toxic texts hold the word.
     """
-    if sample["label"].nunique() < 2:
-        return None
     rng = np.random.default_rng(seed)
-    buckets, language, at = in_parts(sample["text"], hashed_words)
-    labels, weights = sample["label"].to_numpy(), sample["weight"].to_numpy()
-    tuning = rng.permutation(len(labels)) % 5 == 0
-    if len(set(labels[tuning])) < 2 or len(set(labels[~tuning])) < 2:
-        tuning = np.zeros(len(labels), bool)
-    held = np.zeros((2, BUCKETS), np.int32)
-    for k in np.flatnonzero(~tuning):
-        held[labels[k], np.unique(buckets[at[k] : at[k + 1]])] += 1
-    kept = np.flatnonzero(held[0] + held[1] >= LEAST_DOCUMENTS)
     slots = np.zeros(BUCKETS, np.int32)
     slots[kept] = np.arange(1, len(kept) + 1)
-    share = [(h[kept] + 2.0) / ((labels[~tuning] == k).sum() + 4.0) for k, h in enumerate(held)]
+    share = [(h + 2.0) / (n + 4.0) for h, n in zip(held, documents)]
     embeddings = rng.normal(0, 0.1, (len(kept) + 1, DIMENSIONS)).astype(np.float32)
     embeddings[1:, 0] = np.log(share[1] / share[0])
     embeddings[0] = 0
@@ -142,24 +151,66 @@ def train(sample: pd.DataFrame, seed: int = 7) -> TextConvolution | None:
     for w in WIDTHS:
         filters[w][:, 0] = np.abs(filters[w][:, 0]) + 0.3
     biases = {w: np.zeros(FILTERS, np.float32) for w in WIDTHS}
-    net = TextConvolution(slots, embeddings, filters, biases, np.full(len(WIDTHS) * FILTERS, 0.1, np.float32), -2.0, np.zeros(len(COMMON_WORDS)))
-    learnt = np.flatnonzero(~tuning)
-    for epoch in range(EPOCHS):
-        rate = 0.1 / (1 + epoch)
-        for group in np.array_split(rng.permutation(learnt), max(1, len(learnt) // 32)):
-            _step(net, [slots[buckets[at[k] : at[k + 1]]] for k in group], labels[group], rate)
-    parts = [at[k : k + 401] for k in range(0, len(labels), 400)]
-    logits = np.concatenate([net.logits(buckets[p[0] : p[-1]], p - p[0]) for p in parts])
-    judged = tuning if tuning.any() else ~tuning
-    overall = best_threshold(logits[judged], labels[judged], weights[judged])
-    for k in range(len(COMMON_WORDS)):
-        own = judged & (language == k)
-        enough = min((labels[own] == 1).sum(), (labels[own] == 0).sum()) >= 10
-        net.thresholds[k] = best_threshold(logits[own], labels[own], weights[own]) if enough else overall
+    return TextConvolution(slots, embeddings, filters, biases, np.full(len(WIDTHS) * FILTERS, 0.1, np.float32), -2.0, np.zeros(len(COMMON_WORDS)))
+
+
+def improved(net: TextConvolution, labels: np.ndarray, tuning: np.ndarray, buckets: np.ndarray, at: np.ndarray, epoch: int) -> TextConvolution:
+    """A new network after one pass over the texts that are not for tuning."""
+    net = net.with_numbers(net.numbers())
+    ids, weights, learnt = net.slots[buckets], np.zeros(len(labels)), np.flatnonzero(tuning == 0)
+    weights[learnt] = balance(labels[learnt])
+    for group in np.array_split(np.random.default_rng(epoch).permutation(learnt), max(1, len(learnt) // 32)):
+        if len(group):
+            _step(net, [ids[at[k] : at[k + 1]] for k in group], labels[group], weights[group], 0.1 / (1 + epoch))
     return net
 
 
-def _step(net: TextConvolution, docs: list[np.ndarray], labels: np.ndarray, rate: float) -> None:
+def all_logits(net: TextConvolution, buckets: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Each text's logit, some texts at a time."""
+    parts = [at[k : k + 401] for k in range(0, len(at) - 1, 400)]
+    return np.concatenate([net.logits(buckets[p[0] : p[-1]], p - p[0]) for p in parts])
+
+
+def with_thresholds(net: TextConvolution, judged: pd.DataFrame) -> TextConvolution:
+    """The network with each language's best threshold for ``judged`` (logit, label, group, tuning, weight).
+
+    Only rows for tuning count if there are any. A language with few documents of a label gets the threshold of all.
+    """
+    if judged["tuning"].any():
+        judged = judged[judged["tuning"] != 0]
+
+    def best(rows: pd.DataFrame) -> float:
+        return best_threshold(*(rows[c].to_numpy() for c in ("logit", "label", "weight")))
+
+    thresholds = np.full(len(COMMON_WORDS), best(judged))
+    for k, own in judged.groupby("group"):
+        if own.groupby("label")["weight"].sum().reindex([0, 1], fill_value=0).min() >= 10:
+            thresholds[k] = best(own)
+    return replace(net, thresholds=thresholds)
+
+
+def train(sample: pd.DataFrame, seed: int = 7) -> TextConvolution | None:
+    """Fit the network to texts in memory (text, label, weight); None unless both labels occur.
+
+    Four fifths are learnt from, the rest calibrates the thresholds.
+    """
+    if sample["label"].nunique() < 2:
+        return None
+    buckets, language, at = in_parts(sample["text"], hashed_words)
+    labels = sample["label"].to_numpy()
+    tuning = np.random.default_rng(seed).permutation(len(labels)) % labelled.TUNING == 0
+    if len(set(labels[tuning])) < 2 or len(set(labels[~tuning])) < 2:
+        tuning = np.zeros(len(labels), bool)
+    held = documents_with(buckets[np.repeat(~tuning, np.diff(at))], np.append(0, np.cumsum(np.diff(at)[~tuning])), labels[~tuning])
+    kept = np.flatnonzero(held.sum(axis=0) >= LEAST_DOCUMENTS)
+    net = first_network(kept, held[:, kept], np.bincount(labels[~tuning], minlength=2), seed)
+    for epoch in range(EPOCHS):
+        net = improved(net, labels, tuning, buckets, at, epoch)
+    logits = all_logits(net, buckets, at)
+    return with_thresholds(net, pd.DataFrame({"logit": logits, "label": labels, "group": language, "tuning": tuning, "weight": sample["weight"]}))
+
+
+def _step(net: TextConvolution, docs: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, rate: float) -> None:
     """One gradient step on a few documents; only the places of greatest response take part."""
     at = np.concatenate([[0], np.cumsum([len(d) for d in docs])])
     ids, starts = spaced(np.concatenate(docs), at)
@@ -170,7 +221,7 @@ def _step(net: TextConvolution, docs: list[np.ndarray], labels: np.ndarray, rate
         places[w] = np.stack([a + out[a:b].argmax(axis=0) for a, b in zip(starts, ends)])
         values.append(np.take_along_axis(out, places[w], axis=0))
     pooled = np.maximum(np.concatenate(values, axis=1), 0)
-    error = (sigmoid(pooled @ net.head + net.offset) - labels).astype(np.float32) / len(docs)
+    error = (sigmoid(pooled @ net.head + net.offset) - labels).astype(np.float32) * weights.astype(np.float32) / len(docs)
     back = error[:, None] * net.head * (pooled > 0)
     net.head -= rate * (error @ pooled + 1e-4 * net.head)
     net.offset -= rate * float(error.sum())
@@ -185,9 +236,33 @@ def _step(net: TextConvolution, docs: list[np.ndarray], labels: np.ndarray, rate
     net.embeddings[0] = 0
 
 
-def train_on(docs: DataFrame, labels: DataFrame, learn: Column, size: int = TRAINING_DOCUMENTS) -> TextConvolution | None:
-    """Train on at most about ``size`` of the labelled documents for which ``learn`` holds."""
-    return train(training_sample(docs, labels, "toxic", learn, size))
+def train_on(docs: DataFrame, labels: DataFrame, learn: Column) -> TextConvolution | None:
+    """Train on all labelled documents for which ``learn`` holds; None unless both labels occur.
+
+    Word counts, steps and thresholds are those of :func:`train`, with the documents spread over all workers.
+    """
+    bundles = labelled.bundles_of(labelled.labelled_texts(docs, labels, "toxic", learn), hashed_words)
+    if bundles is None:
+        return None
+
+    def words(labels: np.ndarray, tuning: np.ndarray, buckets: np.ndarray, language: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
+        own = tuning == 0
+        starts = np.append(0, np.cumsum(np.diff(at)[own]))
+        held = documents_with(buckets[np.repeat(own, np.diff(at))], starts, labels[own])
+        found = np.flatnonzero(held.any(axis=0))
+        # The last row counts the documents themselves.
+        counts = np.concatenate([held[:, found], np.bincount(labels[own], minlength=2)[:, None]], axis=1)
+        return {"bucket": np.append(found, BUCKETS), "clean": counts[0], "toxic": counts[1]}
+
+    held = labelled.from_bundles(bundles, words, "bucket long, clean long, toxic long").groupBy("bucket").agg(
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    held = held.where((F.col("clean") + F.col("toxic") >= LEAST_DOCUMENTS) | (F.col("bucket") == BUCKETS)).toPandas().sort_values("bucket")
+    counts = held[["clean", "toxic"]].to_numpy().T
+    net = first_network(held["bucket"].to_numpy()[:-1], counts[:, :-1], counts[:, -1])
+    for epoch in range(EPOCHS):
+        net = labelled.next_model(bundles, net, lambda net, labels, tuning, buckets, language, at, epoch=epoch: improved(
+            net, labels, tuning, buckets, at, epoch))
+    return with_thresholds(net, labelled.counted_logits(bundles, net, lambda net, buckets, language, at: (all_logits(net, buckets, at), language)))
 
 
 def with_toxicity(docs: DataFrame, net: TextConvolution | None, column: str = "toxicity") -> DataFrame:

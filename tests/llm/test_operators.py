@@ -315,13 +315,30 @@ def test_samples_are_full_and_bounded(spark):
     labels = spark.createDataFrame([(k, int(k % 100 == 3)) for k in range(3000)], "doc_id long, toxic int")
     learn = ~labelled.held_out("doc_id", folds=5, fold=0)
     known = {r.doc_id: r.toxic for r in labels.where(learn).collect()}
-    sample = labelled.training_sample(docs, labels, "toxic", learn, size=100)
+    sample = labelled.labelled_texts(docs, labels, "toxic", learn).toPandas()
     ones = sum(known.values())
-    assert sample["label"].value_counts().to_dict() == {0: 50, 1: ones}
-    assert sample.groupby("label")["weight"].sum().round(6).to_dict() == {0: len(known) - ones, 1: ones}
+    assert sample["label"].value_counts().to_dict() == {0: len(known) - ones, 1: ones}
     assert (sample["text"].str.len().max() == 300_000) == (3 in known)
-    few = labelled.training_sample(docs, labels, "toxic", learn, size=100, characters=95)
-    assert few["text"].str.len().iloc[:-1].sum() < 95 or len(few) == 1
+    assert sample["text"].str.len().sum() == sum(300_000 if k == 3 else 10 for k in known)
+    assert sample.groupby("label")["tuning"].nunique().to_dict() == {0: 2, 1: 2} and 0.15 < sample["tuning"].mean() < 0.25
+    bundles = labelled.bundles_of(labelled.labelled_texts(docs, labels, "toxic", learn), toxicity.hashed_words)
+    counts = labelled.from_bundles(bundles, lambda labels, *_: {"n": np.array([len(labels)])}, "n long").collect()
+    assert sum(r.n for r in counts) == len(known)
+
+
+def test_models_learn_from_all_labelled_texts_on_all_workers(spark, monkeypatch):
+    monkeypatch.setattr(labelled, "BUNDLE_DOCUMENTS", 100)
+    # Texts and labels are made up for the test.
+    texts = [t if k % 3 else t.upper().replace(" ", "!! ") + " vile" for k, t in enumerate(invented(600))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 3 == 0), int(k % 3 > 0)) for k in range(600)], "doc_id long, toxic int, quality int")
+    learn = F.col("doc_id") < 450
+    for model, label in ((toxicity, "toxic"), (line_quality, "quality")):
+        found = [model.train_on(docs.repartition(n), labels, learn) for n in (1, 5)]
+        scores = [m.score(pa.array(texts[450:])) for m in found]
+        want = np.array([(k % 3 == 0) == (label == "toxic") for k in range(450, 600)])
+        assert ((scores[0] >= 0.5) == want).mean() > 0.95 and (scores[0] == scores[1]).all()
+        assert model.train_on(docs, labels.where(f"{label} = 1"), learn) is None
 
 
 def test_quality_is_learnt_from_lines():
