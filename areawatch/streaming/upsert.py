@@ -29,7 +29,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from areawatch.operators import cleaning
 from areawatch.operators.panel import COUNT_COLUMNS, KEYS, add_zscores, join_indicators, monthly_area_metrics
 from areawatch.session import drop_folder, run_folder
-from areawatch.sources.stages import current_version, has_many_small_files, read_stage, replace_stage, stage_has_rows
+from areawatch.sources.stages import current_version, has_many_small_files, read_stage, replace_stage, stage_has_rows, write_stage
 
 STORED_CLEAN_COLUMNS = (*cleaning.CLEAN_COLUMNS, "_fetched_at")
 
@@ -50,8 +50,8 @@ def clean_versions(records: DataFrame) -> DataFrame:
 
 
 def write_clean_table(df: DataFrame, path: str) -> None:
-    """Stores clean versions as the month-partitioned clean table."""
-    df.select(*STORED_CLEAN_COLUMNS).write.mode("overwrite").partitionBy("month_start").parquet(path)
+    """Stores clean versions as the month-partitioned clean table, in few files a month however many tasks write."""
+    write_stage(df.select(*STORED_CLEAN_COLUMNS), path, partition_by="month_start")
 
 
 def overwrite_months(new_rows: DataFrame, path: str, months: list) -> None:

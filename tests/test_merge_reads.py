@@ -65,3 +65,11 @@ def test_all_workers_clean_a_merged_batch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upsert, "prepare_merge", prepare_and_note)
     upsert.merge_clean_batch(spark, table, feed(spark, ("b", "2023-01-06", "2023-02-02")).coalesce(1))
     assert tasks == [spark.sparkContext.defaultParallelism]
+
+
+def test_many_tasks_leave_few_files_a_month(spark, tmp_path):
+    records = feed(spark, *((str(k), f"2024-0{k % 3 + 1}-05", "2024-04-01") for k in range(120)))
+    table = f"{tmp_path}/clean"
+    upsert.write_clean_table(upsert.clean_versions(records).repartition(8), table)
+    assert len(list(pathlib.Path(table).glob("month_start=*/*.parquet"))) == 3
+    assert spark.read.parquet(table).count() == 120
