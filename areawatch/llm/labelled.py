@@ -28,6 +28,8 @@ TUNING = 5
 FRACTION = 2.0**-36
 #: Logits are counted in steps of this size.
 LOGIT_STEP = 0.01
+#: Tables as large as a model are fetched in so many parts.
+FETCHES = 8
 
 
 def held_out(doc_id: str, folds: int, fold: int) -> Column:
@@ -81,6 +83,20 @@ def from_bundles(bundles: DataFrame, work: Callable[..., dict[str, np.ndarray]],
     return bundles.mapInArrow(rows, schema)
 
 
+def fetched(rows: DataFrame) -> Iterator[pa.RecordBatch]:
+    """The rows, computed on all workers and fetched part by part, so that a large model's numbers are never here all at once."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema) as stream:
+                stream.write_batch(batch)
+            yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["packed"])
+
+    for row in rows.mapInArrow(packed, "packed binary").repartition(FETCHES).toLocalIterator():
+        yield from pa.ipc.open_stream(row.packed)
+
+
 def next_model(bundles: DataFrame, model: Any, improve: Callable[..., Any]) -> Any:
     """``model`` after each bundle has improved it on its own: each row of its numbers changes by the mean of its changes.
 
@@ -96,8 +112,9 @@ def next_model(bundles: DataFrame, model: Any, improve: Callable[..., Any]) -> A
         return {"row": rows.astype(np.int32), **dict(zip(columns, (np.rint(change[rows] / FRACTION) * FRACTION).T))}
 
     changed = from_bundles(bundles, changes, "row int, " + ", ".join(f"{c} double" for c in columns))
-    means = changed.groupBy("row").agg(*(F.avg(c).alias(c) for c in columns)).toPandas()
-    before[means["row"].to_numpy()] += means[columns].to_numpy().astype(before.dtype)
+    kind = "float" if before.dtype == np.float32 else "double"
+    for means in fetched(changed.groupBy("row").agg(*(F.avg(c).cast(kind).alias(c) for c in columns))):
+        before[means["row"].to_numpy()] += np.stack([means[c].to_numpy() for c in columns], axis=1)
     shared.destroy()
     return model.with_numbers(before)
 

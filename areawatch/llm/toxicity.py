@@ -144,7 +144,9 @@ def first_network(kept: np.ndarray, held: np.ndarray, documents: np.ndarray, see
     slots = np.zeros(BUCKETS, np.int32)
     slots[kept] = np.arange(1, len(kept) + 1)
     share = [(h + 2.0) / (n + 4.0) for h, n in zip(held, documents)]
-    embeddings = rng.normal(0, 0.1, (len(kept) + 1, DIMENSIONS)).astype(np.float32)
+    embeddings = np.empty((len(kept) + 1, DIMENSIONS), np.float32)
+    for k in range(0, len(embeddings), 10_000):
+        embeddings[k : k + 10_000] = rng.normal(0, 0.1, embeddings[k : k + 10_000].shape)
     embeddings[1:, 0] = np.log(share[1] / share[0])
     embeddings[0] = 0
     filters = {w: rng.normal(0, 0.2, (w, DIMENSIONS, FILTERS)).astype(np.float32) for w in WIDTHS}
@@ -256,9 +258,11 @@ def train_on(docs: DataFrame, labels: DataFrame, learn: Column) -> TextConvoluti
 
     held = labelled.from_bundles(bundles, words, "bucket long, clean long, toxic long").groupBy("bucket").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    held = held.where((F.col("clean") + F.col("toxic") >= LEAST_DOCUMENTS) | (F.col("bucket") == BUCKETS)).toPandas().sort_values("bucket")
-    counts = held[["clean", "toxic"]].to_numpy().T
-    net = first_network(held["bucket"].to_numpy()[:-1], counts[:, :-1], counts[:, -1])
+    counts = np.zeros((2, BUCKETS + 1), np.int64)
+    for part in labelled.fetched(held.where((F.col("clean") + F.col("toxic") >= LEAST_DOCUMENTS) | (F.col("bucket") == BUCKETS))):
+        counts[:, part["bucket"].to_numpy()] = part["clean"].to_numpy(), part["toxic"].to_numpy()
+    kept = np.flatnonzero(counts[:, :-1].any(axis=0))
+    net = first_network(kept, counts[:, kept], counts[:, -1])
     for epoch in range(EPOCHS):
         net = labelled.next_model(bundles, net, lambda net, labels, tuning, buckets, language, at, epoch=epoch: improved(
             net, labels, tuning, buckets, at, epoch))

@@ -7,6 +7,7 @@ import glob
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -341,6 +342,18 @@ def test_models_learn_from_all_labelled_texts_on_all_workers(spark, monkeypatch)
         assert model.train_on(docs, labels.where(f"{label} = 1"), learn) is None
 
 
+def test_a_large_model_takes_little_memory_between_rounds(spark):
+    n = 300_000
+    net = toxicity.first_network(np.arange(n), np.ones((2, n), np.int64), np.array([n, n]))
+    bundles = spark.createDataFrame([([[1], [0]],), ([[3], [0]],)], "measures array<array<int>>")
+    tracemalloc.start()
+    after = labelled.next_model(bundles, net, lambda net, a, b: net.with_numbers(net.numbers() + np.float32(a[0])))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(after.numbers(), net.numbers() + 2, atol=1e-5)
+    assert most < 3 * net.numbers().nbytes
+
+
 def test_quality_is_learnt_from_lines():
     good = invented(300)
     frame = pd.DataFrame({"text": [t if k % 3 else t.upper().replace(" ", "!! ") for k, t in enumerate(good)], "label": [int(k % 3 > 0) for k in range(300)], "weight": 1.0})
