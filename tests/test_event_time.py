@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from areawatch.functions.time import parse_event_time
+from areawatch.constants import FEED_COLUMNS
+from areawatch.functions.time import ISO_TEXT, parse_event_time
+from areawatch.operators.cleaning import extract_incident_window
 
 TEXTS = {
     "2023-05-01T13:45:00.250": dt.datetime(2023, 5, 1, 13, 45, 0, 250_000),
@@ -29,3 +31,13 @@ def test_a_text_is_matched_once_for_each_layout(spark, capsys):
     spark.range(1).selectExpr("cast(id as string) date").select(parse_event_time("date").alias("time")).explain()
     plan = capsys.readouterr().out
     assert plan.count("RLIKE") <= 2 and "regexp_extract" not in plan
+
+
+def test_a_window_parses_times_once_for_each_bound(spark, capsys):
+    records = spark.createDataFrame([(t,) for t in TEXTS], "date string")
+    records = records.selectExpr("date", *(f"cast(null as string) {c}" for c in FEED_COLUMNS if c != "date"))
+    found = extract_incident_window(records, "2023-05-01", "2023-05-01T13:45:00")
+    assert {r.date for r in found.collect()} == {t for t, time in TEXTS.items() if time and dt.datetime(2023, 5, 1) <= time <= dt.datetime(2023, 5, 1, 13, 45)}
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count(ISO_TEXT) == 2
