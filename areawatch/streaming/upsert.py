@@ -6,7 +6,7 @@ date ties. A merge has two steps:
 
 1. :func:`prepare_merge` cleans the new records, finds the stored versions of
    the same ids, keeps the winner of each id, and saves the new contents of all
-   months that lose or gain a version. The clean table's months are only read.
+   months in which a new or stored version lies. The clean table's months are only read.
 2. :func:`apply_merge` puts the saved months in place of the stored ones. It
    reads nothing but the saved merge, so it can be repeated after a stop at any
    point and always ends with the same table.
@@ -15,7 +15,7 @@ A month left with no rows is overwritten with an empty file.
 
 Beside its months, in ``_ids``, the clean table keeps a list of the months in which each id
 has had a version, ordered by id. A merge looks its own ids up there and reads only the
-months that it finds. The list may name a month that an id has left, but never misses one:
+months that it finds. The list may name a month without a version of the id, but never misses one:
 it grows before the months are put in place. Overwriting the whole table removes the list, and
 the next merge builds it anew.
 """
@@ -81,27 +81,28 @@ def listed_months(spark: SparkSession, table_path: str, stored: DataFrame) -> Da
 def prepare_merge(spark: SparkSession, table_path: str, batch_records: DataFrame, saved: str) -> None:
     """Saves under ``saved`` what merging the records into the clean table changes.
 
-    The list of touched months is written last, as one file: once it is there, the saved
-    merge is complete (see :func:`is_prepared`).
+    The months are known from the new and the stored versions before the winners are, so
+    that the winners are found only once, while the months' new contents are written. The list
+    of these months is written last, as one file: once it is there, the saved merge is
+    complete (see :func:`is_prepared`).
     """
     write_clean_table(clean_versions(batch_records), f"{saved}/batch")
     schema = spark.read.parquet(f"{saved}/batch").select(*STORED_CLEAN_COLUMNS).schema
     batch = read_stage(spark, f"{saved}/batch", schema)
     stored = read_stage(spark, table_path, schema)
     ids = batch.select(F.col("id").alias("_id")).distinct()
-    first, last = ids.agg(F.min("_id"), F.max("_id")).first()
+    first, last, new_months = batch.agg(F.min("id"), F.max("id"), F.collect_set("month_start")).first()
     near = listed_months(spark, table_path, stored).where(F.col("id").isNull() | F.col("id").between(first, last))
     near.join(ids, near["id"].eqNullSafe(ids["_id"]), "left_semi").write.mode("overwrite").parquet(f"{saved}/listed")
     listed = read_stage(spark, f"{saved}/listed", ID_MONTHS)
+    batch.select(*ID_MONTHS.names).subtract(listed).write.mode("overwrite").parquet(f"{saved}/newly_listed")
     to_search = [r.month_start for r in listed.select("month_start").distinct().collect()]
     same_id = stored["id"].eqNullSafe(ids["_id"])
     stored.where(F.col("month_start").isin(to_search)).join(ids, same_id, "left_semi").write.mode("overwrite").parquet(f"{saved}/replaced")
     replaced = read_stage(spark, f"{saved}/replaced", schema)
-    winners = latest_fetched(replaced.unionByName(batch))
-    winners.select(*ID_MONTHS.names).subtract(listed).write.mode("overwrite").parquet(f"{saved}/newly_listed")
-    months = [r.month_start for r in replaced.select("month_start").union(winners.select("month_start")).distinct().collect()]
+    months = sorted({*new_months, *(r.month_start for r in replaced.select("month_start").distinct().collect())})
     kept = stored.where(F.col("month_start").isin(months)).join(ids, same_id, "left_anti")
-    write_clean_table(kept.unionByName(winners), f"{saved}/rows")
+    write_clean_table(kept.unionByName(latest_fetched(replaced.unionByName(batch))), f"{saved}/rows")
     spark.createDataFrame([(m,) for m in months], "month_start date").coalesce(1).write.mode("overwrite").parquet(f"{saved}/months")
 
 

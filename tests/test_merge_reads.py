@@ -73,3 +73,25 @@ def test_many_tasks_leave_few_files_a_month(spark, tmp_path):
     upsert.write_clean_table(upsert.clean_versions(records).repartition(8), table)
     assert len(list(pathlib.Path(table).glob("month_start=*/*.parquet"))) == 3
     assert spark.read.parquet(table).count() == 120
+
+
+def test_a_merge_finds_its_winners_once(spark, tmp_path, monkeypatch):
+    table = f"{tmp_path}/clean"
+    upsert.write_clean_table(upsert.clean_versions(feed(spark, ("a", "2023-01-05", "2023-02-01"), (None, "2023-01-07", "2023-02-01"))), table)
+    latest, found = upsert.latest_fetched, spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for some in rows:
+            found.add(some.num_rows)
+            yield some
+
+    def latest_and_count(versions):
+        winners = latest(versions)
+        return winners.mapInArrow(counted, winners.schema)
+
+    monkeypatch.setattr(upsert, "latest_fetched", latest_and_count)
+    batch = feed(spark, ("a", "2023-02-09", "2023-05-01"), ("b", "2023-02-09", "2023-05-01"), (None, "2023-01-01", "2023-05-01"))
+    upsert.merge_clean_batch(spark, table, batch)
+    assert found.value == 3 + 3  # once when the batch is cleaned, once when it meets the stored versions
+    stored = feed_stream.read_clean(spark, table).select("id", "month", "day").collect()
+    assert as_multiset(stored) == as_multiset([("a", 2, 9), ("b", 2, 9), (None, 1, 7)])
