stream_clean_incidents: look only for known ids in the stored months

Symptom: a merge read the ids of the whole new batch four times and shuffled them to make them distinct, although the batch has one row per id and most of its ids may be new.
Evidence: over 0.16 million feed records in six merges the query read 3.15 million rows in 212 stages and shuffled 1.60 million records, 122 MB.
Fix: the batch's ids are looked up in the list of ids and months once; the stored months are then searched for the listed ids only, and copied without the versions found there. The cleaned batch is no longer sorted into months, as it is always read whole. A batch without readable records used to fail and now changes nothing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1627 -> 1485 s, shuffle 16.34 -> 10.76 GB, spill 0.00 -> 0.00 GB, read 7.78 -> 6.88 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 1040 -> 1040 MB; at 6 GB of input CPU 7752 -> 6293 s, shuffle 106.80 -> 64.98 GB, spill 8.85 -> 8.86 GB, read 49.50 -> 41.05 GB, longest task 74 -> 88 s, peak JVM execution memory of a task 3657 -> 3657 MB; with hot keys, at 1 GB of input CPU 1704 -> 1465 s, shuffle 17.56 -> 11.47 GB, spill 0.00 -> 0.00 GB, read 7.82 -> 6.85 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 1342 -> 1376 MB.

@@ -78,30 +78,36 @@ def listed_months(spark: SparkSession, table_path: str, stored: DataFrame) -> Da
     return read_stage(spark, path, ID_MONTHS)
 
 
+def with_ids_of(others: DataFrame, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose id, null included, is among those of ``others``; with ``left_anti`` the rows whose id is not."""
+    ids = others.select(F.col("id").alias("_id"))
+    return rows.join(ids, rows["id"].eqNullSafe(ids["_id"]), how)
+
+
 def prepare_merge(spark: SparkSession, table_path: str, batch_records: DataFrame, saved: str) -> None:
     """Saves under ``saved`` what merging the records into the clean table changes.
 
+    The new versions have one row per id. Only those ids that the list knows are looked for in
+    the stored months, and only the versions found there are left out when the months are copied.
     The months are known from the new and the stored versions before the winners are, so
     that the winners are found only once, while the months' new contents are written. The list
     of these months is written last, as one file: once it is there, the saved merge is
     complete (see :func:`is_prepared`).
     """
-    write_clean_table(clean_versions(batch_records), f"{saved}/batch")
+    write_stage(clean_versions(batch_records), f"{saved}/batch")
     schema = spark.read.parquet(f"{saved}/batch").select(*STORED_CLEAN_COLUMNS).schema
     batch = read_stage(spark, f"{saved}/batch", schema)
     stored = read_stage(spark, table_path, schema)
-    ids = batch.select(F.col("id").alias("_id")).distinct()
     first, last, new_months = batch.agg(F.min("id"), F.max("id"), F.collect_set("month_start")).first()
     near = listed_months(spark, table_path, stored).where(F.col("id").isNull() | F.col("id").between(first, last))
-    near.join(ids, near["id"].eqNullSafe(ids["_id"]), "left_semi").write.mode("overwrite").parquet(f"{saved}/listed")
+    with_ids_of(batch, near).write.mode("overwrite").parquet(f"{saved}/listed")
     listed = read_stage(spark, f"{saved}/listed", ID_MONTHS)
     batch.select(*ID_MONTHS.names).subtract(listed).write.mode("overwrite").parquet(f"{saved}/newly_listed")
     to_search = [r.month_start for r in listed.select("month_start").distinct().collect()]
-    same_id = stored["id"].eqNullSafe(ids["_id"])
-    stored.where(F.col("month_start").isin(to_search)).join(ids, same_id, "left_semi").write.mode("overwrite").parquet(f"{saved}/replaced")
+    with_ids_of(listed, stored.where(F.col("month_start").isin(to_search))).write.mode("overwrite").parquet(f"{saved}/replaced")
     replaced = read_stage(spark, f"{saved}/replaced", schema)
     months = sorted({*new_months, *(r.month_start for r in replaced.select("month_start").distinct().collect())})
-    kept = stored.where(F.col("month_start").isin(months)).join(ids, same_id, "left_anti")
+    kept = with_ids_of(replaced, stored.where(F.col("month_start").isin(months)), "left_anti")
     write_clean_table(kept.unionByName(latest_fetched(replaced.unionByName(batch))), f"{saved}/rows")
     spark.createDataFrame([(m,) for m in months], "month_start date").coalesce(1).write.mode("overwrite").parquet(f"{saved}/months")
 

@@ -95,3 +95,26 @@ def test_a_merge_finds_its_winners_once(spark, tmp_path, monkeypatch):
     assert found.value == 3 + 3  # once when the batch is cleaned, once when it meets the stored versions
     stored = feed_stream.read_clean(spark, table).select("id", "month", "day").collect()
     assert as_multiset(stored) == as_multiset([("a", 2, 9), ("b", 2, 9), (None, 1, 7)])
+
+
+def test_a_batch_without_readable_records_changes_nothing(spark, tmp_path):
+    table = f"{tmp_path}/clean"
+    upsert.write_clean_table(upsert.clean_versions(feed(spark, ("a", "2023-01-05", "2023-02-01"))), table)
+    assert upsert.merge_clean_batch(spark, table, feed(spark, ("a", "no day", "2023-03-01"))) == []
+    assert [(r.id, r.day) for r in feed_stream.read_clean(spark, table).collect()] == [("a", 5)]
+
+
+def test_stored_months_are_searched_for_listed_ids_only(spark, tmp_path, monkeypatch):
+    table = f"{tmp_path}/clean"
+    upsert.write_clean_table(upsert.clean_versions(feed(spark, ("a", "2023-01-05", "2023-02-01"), (None, "2023-01-07", "2023-02-01"))), table)
+    look_up, sought = upsert.with_ids_of, []
+
+    def look_up_and_note(others, rows, how="left_semi"):
+        sought.append(others.count())
+        return look_up(others, rows, how)
+
+    monkeypatch.setattr(upsert, "with_ids_of", look_up_and_note)
+    new = [(str(k), "2023-01-09", "2023-05-01") for k in range(20)]
+    upsert.merge_clean_batch(spark, table, feed(spark, *new, ("a", "2023-01-08", "2023-05-01"), (None, "2023-01-01", "2023-05-01")))
+    assert sought == [22, 2, 2]  # the whole batch in the list, then the two known ids in the stored months
+    assert feed_stream.read_clean(spark, table).count() == 22
