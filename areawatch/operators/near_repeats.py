@@ -38,33 +38,52 @@ def earlier_here(moments: DataFrame, days: int) -> DataFrame:
     ).where("later = 0 and predecessors > 0").drop("later")
 
 
+def cells_round(y: Column, edge: float) -> Column:
+    """How many cells, about ``edge`` metres long, go round the earth in the band of latitude ``y``; next to a pole one."""
+    middle = F.cos((y + 0.5) * edge / EARTH_RADIUS_M)
+    return F.greatest(F.lit(1), F.floor(2 * math.pi * EARTH_RADIUS_M / edge * F.abs(middle)))
+
+
+def with_home_cell(moments: DataFrame, edge: float) -> DataFrame:
+    """Adds the cell in which each moment lies: ``y`` counts bands of latitude, ``x`` the cells round the earth in a band."""
+    north = F.radians("latitude") * EARTH_RADIUS_M
+    around = cells_round(F.col("y"), edge)
+    return moments.withColumn("y", F.floor(north / edge)).withColumn("x", F.pmod(F.floor(F.col("longitude") / 360 * around), around))
+
+
+def with_cells_in_reach(moments: DataFrame, edge: float, reach: float) -> DataFrame:
+    """Each moment once for every cell that has places at most ``reach`` metres away, also across the date line or a pole."""
+    north, turn = F.radians("latitude") * EARTH_RADIUS_M, F.col("longitude") / 360
+    # Places in reach are at most this part of a turn further east or west.
+    narrowest = F.greatest(F.abs(F.cos(F.radians("latitude"))) - reach / EARTH_RADIUS_M, F.lit(1e-12))
+    aside = F.asin(F.least(math.sin(reach / 2 / EARTH_RADIUS_M) / narrowest, F.lit(1.0))) / math.pi
+    around = cells_round(F.col("y"), edge)
+    first = F.floor((turn - aside) * around)
+    last = F.least(F.floor((turn + aside) * around), first + around - 1)  # once round at most
+    bands = F.sequence(F.floor((north - reach) / edge), F.floor((north + reach) / edge))
+    return moments.withColumn("y", F.explode(bands)).withColumn("x", F.explode(F.sequence(first, last))).withColumn("x", F.pmod("x", around))
+
+
 def earlier_nearby(moments: DataFrame, days: int, metres: float) -> DataFrame:
     """What came before each moment at other places at most ``metres`` away.
 
-    Space is cut into cubes around the earth's centre, so that neither the poles nor
-    the date line need care: a moment is at home in one cube and period and known in
-    all it reaches. The totals are made where the pairs meet, as all pairs of a moment
-    do so in its cube, and no pair is ever sent on or stored.
+    A moment is at home in one cell and known in all that it reaches. It is known in its
+    own period only and looks back into the one before, because it is at home in fewer
+    cells than it is known in. The totals of a period are made where the pairs meet, as all
+    pairs of a moment and a period do so in its cell, and no pair is ever sent on or stored.
     """
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
     edge, reach = 3 * metres, 1.001 * metres + 0.01
-    home, known = moments.drop("n"), moments
-    for name, unit in axes.items():
-        at = unit * EARTH_RADIUS_M
-        home = home.withColumn(name, F.floor(at / edge))
-        known = known.withColumn(name, F.explode(F.sequence(F.floor((at - reach) / edge), F.floor((at + reach) / edge))))
-    known = known.select(
-        *axes, *(F.col(c).alias(f"from_{c}") for c in ("latitude", "longitude", "date")), "n",
-        F.explode(F.array("period", F.col("period") + 1)).alias("period"))
+    home = with_home_cell(moments.select(
+        "latitude", "longitude", "date", F.explode(F.array("period", F.col("period") - 1)).alias("period")), edge)
+    known = with_cells_in_reach(moments, edge, reach).withColumnsRenamed({c: f"from_{c}" for c in ("latitude", "longitude", "date")})
     within = F.col("from_date").between(F.col("date") - F.expr(f"interval {days} days"), F.col("date")) & (F.col("from_date") < F.col("date"))
     elsewhere = (F.col("latitude") != F.col("from_latitude")) | (F.col("longitude") != F.col("from_longitude"))
     in_band = F.abs(F.col("latitude") - F.col("from_latitude")) <= math.degrees(reach / EARTH_RADIUS_M)
     near = great_circle_m("latitude", "longitude", "from_latitude", "from_longitude") <= metres
-    # In their cubes the moments are many times as many rows as stored, so they are sorted, not sent whole to all workers.
-    pairs = home.join(known.hint("merge"), [*axes, "period"]).where(within & in_band & elsewhere & near)
-    return pairs.groupBy(*axes, "period", "latitude", "longitude", "date").agg(
-        F.sum("n").alias("predecessors"), F.max("from_date").alias("last_before")).drop(*axes, "period")
+    # In their cells the moments are several times as many rows as stored, so they are sorted, not sent whole to all workers.
+    pairs = home.join(known.hint("merge"), ["x", "y", "period"]).where(within & in_band & elsewhere & near)
+    return pairs.groupBy("x", "y", "period", "latitude", "longitude", "date").agg(
+        F.sum("n").alias("predecessors"), F.max("from_date").alias("last_before")).drop("x", "y", "period")
 
 
 def near_repeats(points: DataFrame, days: int = 14, metres: float = 400) -> DataFrame:

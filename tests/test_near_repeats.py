@@ -25,8 +25,8 @@ def metres(a: tuple, b: tuple) -> float:
     return 2 * near_repeats.EARTH_RADIUS_M * math.asin(min(1, math.sqrt(square)))
 
 
-def test_equal_to_comparing_all_pairs(spark):
-    rows, want = points(), {}
+def equals_all_pairs(spark, rows):
+    want = {}
     for a in rows:
         earlier = [b[2] for b in rows if dt.timedelta() < a[2] - b[2] <= dt.timedelta(days=14) and metres(a, b) <= 400]
         if earlier:
@@ -35,6 +35,27 @@ def test_equal_to_comparing_all_pairs(spark):
     assert len(found) == len(want) and {r.id: tuple(r)[1:] for r in found} == want
 
 
+def test_equal_to_comparing_all_pairs(spark):
+    equals_all_pairs(spark, points())
+
+
+def test_anywhere_on_earth(spark):
+    """Around both poles, on the date line and the equator, with longitudes counted either way, and twice the same point."""
+    rng = random.Random(7)
+    places = [(rng.choice((-1, 1)) * rng.uniform(89.985, 90), rng.uniform(-180, 180)) for _ in range(150)]
+    places += [(rng.uniform(-0.01, 0.01), rng.choice((-180, 180)) + rng.uniform(-0.01, 0.01)) for _ in range(150)]
+    places += [(rng.uniform(69.99, 70.01), rng.choice((-180, 180)) + rng.uniform(-0.03, 0.03)) for _ in range(100)] + [(0.0, 0.0)] * 5
+    start = dt.datetime(1969, 12, 1)
+    rows = [(str(k), None, start + dt.timedelta(hours=rng.randrange(1500)), *p) for k, p in enumerate(places)]
+    equals_all_pairs(spark, rows + [("again", *rows[3][1:])])
+
+
+def test_moments_are_known_in_few_cells(spark):
+    rng = random.Random(9)
+    places = spark.createDataFrame([(rng.uniform(41.6, 42), rng.uniform(-87.9, -87.5)) for _ in range(2000)], "latitude double, longitude double")
+    assert near_repeats.with_cells_in_reach(places, 1200, 400).count() < 3 * 2000
+
+
 def test_pairs_are_counted_where_they_meet(spark, capsys):
     found = near_repeats.near_repeats(spark.createDataFrame(points(), POINT))
     capsys.readouterr()
